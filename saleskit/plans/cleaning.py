@@ -39,14 +39,19 @@ def stage(df: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS, seq: str = SEQ
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The cleaning plan over one staged frame (``_ingest_seq`` + 13 text columns)."""
+    """The cleaning plan over one staged frame (``_ingest_seq`` + 13 text columns).
+
+    With ``deduplicated`` set, ``raw`` already holds one row per raw id (as
+    the streaming plan delivers it) and the dedup step is skipped.
+    """
 
     raw: DataFrame
     rules: Rules = Rules()
+    deduplicated: bool = False
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return deduplicate(self.raw)
+        return self.raw if self.deduplicated else deduplicate(self.raw)
 
     @cached_property
     def typed(self) -> DataFrame:

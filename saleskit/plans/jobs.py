@@ -23,8 +23,8 @@ from saleskit.operators.repair import drop_future
 from saleskit.plans.cleaning import Cleaning
 from saleskit.plans.merge import upsert
 from saleskit.schema import CLEANED_COLUMNS, SEQ, TEXT_COLUMNS, Rules
-from saleskit.sources import sinks
-from saleskit.sources.staging import read_staging, read_table
+from saleskit.sources import csv_export, sinks
+from saleskit.sources.staging import read_parquet, read_staging, read_table
 
 STAGING = "sales_staging.parquet"
 PRIOR = "sales_cleaned_prior.parquet"
@@ -82,6 +82,62 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, out.rejects)
 
 
+# ------------------------------------------------------------ CSV export jobs
+
+
+@dataclass(frozen=True)
+class IngestOutput:
+    """Folders written by one ingest of CSV export files."""
+
+    records: str
+    malformed: str
+
+
+def ingest_csv(spark: SparkSession, export_dir: str, out_dir: str) -> IngestOutput:
+    """Stage every export file under ``export_dir`` as text records and set the
+    malformed ones aside, each with file, line and raw text."""
+    read = csv_export.read_export(spark, export_dir)
+    out = IngestOutput(f"{out_dir}/records", f"{out_dir}/malformed")
+    sinks.write_table(read.malformed, out.malformed)
+    sinks.write_table(read.records, out.records)
+    return out
+
+
+@dataclass(frozen=True)
+class CsvCleaningOutput:
+    cleaned: str
+    rejects: str
+    malformed: str
+
+
+def run_csv_cleaning(
+    spark: SparkSession, export_dir: str, out_dir: str, rules: Rules | None = None
+) -> CsvCleaningOutput:
+    """End to end: export files to the cleaned table, partitioned by month.
+
+    Records are staged with their (file_name, line_no) as load position, so
+    the first-loaded copy of a repeated id is the one in the earliest file
+    and line. Malformed records and rejected rows are stored beside the
+    cleaned table; every table is replaced as a whole on a rerun.
+    """
+    read = csv_export.read_export(spark, export_dir)
+    out = CsvCleaningOutput(f"{out_dir}/cleaned", f"{out_dir}/rejects", f"{out_dir}/malformed")
+    sinks.write_table(read.malformed, out.malformed)
+    plan = Cleaning(csv_export.staged_from_export(read.records), rules or Rules())
+    typed = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_table(plan.rejects, out.rejects)
+        sinks.write_by_month(plan.cleaned, out.cleaned)
+    finally:
+        typed.unpersist()
+    return out
+
+
+def read_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """A month-partitioned cleaned table with its 13 columns."""
+    return read_table(spark, path).select(*CLEANED_COLUMNS)
+
+
 # ------------------------------------------------------- load and profile job
 
 
@@ -152,7 +208,7 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = sinks.work_folder(spark, "incremental_upsert")
     plan = cleaning(spark, folder)
     sinks.write_table(plan.rejects, f"{out_dir}/batch_rejects")
-    merged = upsert(read_table(spark, os.path.join(folder, PRIOR)), plan.cleaned_with_seq)
+    merged = upsert(read_parquet(spark, os.path.join(folder, PRIOR)), plan.cleaned_with_seq)
     sinks.write_table(merged, f"{out_dir}/merged")
     return read_table(spark, f"{out_dir}/merged")
 
@@ -169,7 +225,7 @@ def write_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 def overwrite_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Write the earlier cleaned table, then rerun the cleaning write over it."""
     path = sinks.work_folder(spark, "overwrite_rerun")
-    earlier = read_table(spark, os.path.join(folder, PRIOR))
+    earlier = read_parquet(spark, os.path.join(folder, PRIOR))
     sinks.write_cleaned(earlier, path)
     sinks.write_cleaned(cleaning(spark, folder).cleaned, path)
     return read_table(spark, path)
@@ -449,7 +505,7 @@ def before_after_summary(spark: SparkSession, folder: str) -> DataFrame:
     metrics = ["total_rows", "duplicate_rows", "invalid_emails", "negative_quantities", "payment_values", "missing_categories"]
 
     def long_form(df: DataFrame, side: str) -> DataFrame:
-        return df.select(F.coalesce(F.col(m).cast("long"), F.lit(0)).alias(m) for m in metrics).unpivot(
+        return df.select(*[F.coalesce(F.col(m).cast("long"), F.lit(0)).alias(m) for m in metrics]).unpivot(
             [], metrics, "metric", side
         )
 
@@ -458,7 +514,7 @@ def before_after_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_prior_table(spark: SparkSession, folder: str, as_of: datetime.date | None = None) -> DataFrame:
     """The final quality checks over an existing cleaned table."""
-    prior = read_table(spark, os.path.join(folder, PRIOR))
+    prior = read_parquet(spark, os.path.join(folder, PRIOR))
     upper = F.current_date() if as_of is None else F.lit(as_of)
     label = Rules().unknown_label
     date = F.col("purchase_date")

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleskit.functions.columns import join_lines
 from saleskit.schema import SEQ, TEXT_COLUMNS
@@ -30,6 +31,19 @@ from saleskit.schema import SEQ, TEXT_COLUMNS
 _FIELD = r'("(?:[^"]+|"")*"|[^,"][^,]*|),'
 _BOM = "﻿"
 
+RECORD_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in TEXT_COLUMNS]
+)
+MALFORMED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("raw_text", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class ExportRead:
@@ -108,21 +122,26 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_export(spark: SparkSession, path: str, header: bool = True) -> ExportRead:
-    """Read every export file under ``path`` into 13 text columns.
+def parse_export_files(files: DataFrame, header: bool = True) -> ExportRead:
+    """(file_name, content) rows, one per whole file, to text records.
 
     Output records carry file_name and line_no (the line the record starts
     on). Header lines and blank lines are not data.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
-    )
     records = split_records(numbered_lines(files)).where(F.col("record") != F.lit(""))
     if header:
         records = records.where(F.col("line_no") > 1)
     return parse_records(records)
 
 
+def read_export(spark: SparkSession, path: str, header: bool = True) -> ExportRead:
+    """Read every export file under ``path`` into 13 text columns."""
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
+    )
+    return parse_export_files(files, header)
+
+
 def staged_from_export(records: DataFrame) -> DataFrame:
     """Export records as staged rows; the load position is (file_name, line_no)."""
     return records.select(F.struct("file_name", "line_no").alias(SEQ), *TEXT_COLUMNS)

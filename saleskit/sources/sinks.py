@@ -1,9 +1,9 @@
 """Writers of the cleaned table and its layouts.
 
-Every writer replaces the target folder as a whole (mode ``overwrite``), so
-a rerun never appends and a run that was stopped part-way leaves nothing a
-restart has to clean up: Spark's commit protocol only publishes a job's files
-when the job commits, and the next overwrite starts from an empty folder.
+Every writer replaces the table as a whole (see ``saleskit.sources.tables``):
+a rerun never appends, a run stopped part-way leaves nothing a restart has
+to clean up, and readers switch from the old rows to the new ones in one
+step once the new rows are fully written.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleskit.schema import CLEANED_SCHEMA
+from saleskit.sources import tables
 
 MONTH = "purchase_month"
 
@@ -32,16 +33,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def conform(df: DataFrame) -> DataFrame:
-    """Select the 13 cleaned columns in order, with their cleaned types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEANED_SCHEMA.fields])
+    """Select the 13 cleaned columns in order, with their cleaned types.
+
+    A value that does not fit its cleaned type (such as a stored 64-bit id
+    above the 32-bit range) becomes NULL instead of failing the write.
+    """
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in CLEANED_SCHEMA.fields])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet, replacing whatever the folder held."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write ``df`` as Parquet, replacing the table's earlier rows."""
+    tables.replace(df, path, partition_by)
 
 
 def write_cleaned(cleaned: DataFrame, path: str) -> None:
@@ -67,7 +69,7 @@ def read_date_range(
     the date predicate is then pushed into the Parquet scan.
     """
     month_from = date_from.replace(day=1)
-    table = spark.read.parquet(path)
+    table = tables.read(spark, path)
     return table.where(
         F.col(MONTH).between(F.lit(month_from), F.lit(date_to))
         & F.col(column).between(F.lit(date_from), F.lit(date_to))
@@ -88,4 +90,4 @@ def write_clustered(cleaned: DataFrame, path: str, column: str = "customer_id",
 
 def read_one(spark: SparkSession, path: str, value: int, column: str = "customer_id") -> DataFrame:
     """Rows of a clustered table whose ``column`` equals ``value``."""
-    return spark.read.parquet(path).where(F.col(column) == F.lit(value))
+    return tables.read(spark, path).where(F.col(column) == F.lit(value))
