@@ -375,3 +375,8 @@ FROM cleaned GROUP BY 1, 2"""
 EARLIEST_PURCHASES = STAGES + f"""
 SELECT {CLEANED_COLUMNS_SQL} FROM cleaned_seq
 ORDER BY purchase_date, transaction_id, _ingest_seq LIMIT 20"""
+
+REJECT_REASON_COUNTS = f"""
+WITH rejected AS ({REJECTED_ROWS})
+SELECT reason, count(*) AS cnt FROM (SELECT unnest(string_split(reason, ',')) AS reason FROM rejected)
+GROUP BY reason"""

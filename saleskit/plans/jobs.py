@@ -138,6 +138,15 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).select(*CLEANED_COLUMNS)
 
 
+def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per failed check: how often each required column was
+    missing and each column too long. A row failing two checks counts once
+    under each."""
+    rejected = cleaning(spark, folder).rejects
+    reasons = rejected.select(F.explode(F.split("reason", ",")).alias("reason"))
+    return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 # ------------------------------------------------------- load and profile job
 
 

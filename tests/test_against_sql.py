@@ -73,6 +73,7 @@ CASES = {
     "monthly_revenue": (jobs.monthly_revenue, sql.MONTHLY_REVENUE),
     "monthly_revenue_by_category": (jobs.monthly_revenue_by_category, sql.MONTHLY_CATEGORY_REVENUE),
     "earliest_purchases": (jobs.earliest_purchases, sql.EARLIEST_PURCHASES),
+    "reject_reason_counts": (jobs.reject_reason_counts, sql.REJECT_REASON_COUNTS),
 }
 
 FOLDERS = ["sf0.001", "odd"]
