@@ -27,6 +27,19 @@ def _sum_where(cond) -> F.Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Single-row frames (such as global aggregates) as one row.
+
+    Each frame becomes one scalar subquery returning a struct of its
+    columns; every field reads the same subquery, which Spark runs once.
+    """
+    cols = []
+    for f in frames:
+        packed = f.select(F.struct(*f.columns).alias("s")).scalar()
+        cols += [packed[c].alias(c) for c in f.columns]
+    return frames[0].sparkSession.range(1).select(*cols)
+
+
 def row_count(df: DataFrame, name: str = "total_rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
@@ -94,7 +107,7 @@ def remaining_negative(valid: DataFrame, signed: DataFrame) -> DataFrame:
     """Negative quantities among valid rows before and after the return repair."""
     before = valid.agg(_count_where(F.col("quantity") < 0).alias("negative_before"))
     after = signed.agg(_count_where(F.col("quantity") < 0).alias("remaining_negative_qty"))
-    return before.crossJoin(after)
+    return side_by_side(before, after)
 
 
 def remaining_nulls(cleaned: DataFrame) -> DataFrame:
@@ -112,9 +125,8 @@ def remaining_nulls(cleaned: DataFrame) -> DataFrame:
 
 
 def row_count_comparison(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Staged and cleaned row counts side by side; two global aggregates
-    joined as single rows."""
-    return row_count(raw, "raw_rows").crossJoin(row_count(cleaned, "cleaned_rows"))
+    """Staged and cleaned row counts side by side (two global aggregates)."""
+    return side_by_side(row_count(raw, "raw_rows"), row_count(cleaned, "cleaned_rows"))
 
 
 def out_of_range_dates(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from saleskit.functions import columns as C
 from saleskit.operators import checks, profile, reports
+from saleskit.operators import repair
 from saleskit.operators.repair import drop_future
 from saleskit.plans.cleaning import Cleaning
 from saleskit.plans.merge import upsert
@@ -54,18 +55,19 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, rules: Rules
     """Clean ``raw`` and store the cleaned table, the rejects and the typed-id
     collisions under ``out_dir``, each replacing earlier output.
 
-    The typed rows feed both the rejects and the cleaned table, so they are
-    persisted (memory, spilling to disk) to run the dedup shuffle once; a
+    The deduplicated text rows feed both the rejects and the cleaned table,
+    so they are persisted (memory, spilling to disk) to run the dedup shuffle
+    once; typing is cheap to repeat and would double the cached width. A
     lost block is recomputed from the scan.
     """
     plan = Cleaning(raw, rules or Rules())
     out = CleaningOutput(f"{out_dir}/cleaned", f"{out_dir}/rejects", f"{out_dir}/key_collisions")
-    typed = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = plan.deduped.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(plan.rejects, out.rejects)
         sinks.write_cleaned(plan.cleaned, out.cleaned)
     finally:
-        typed.unpersist()
+        deduped.unpersist()
     sinks.write_table(profile.primary_key_violations(read_table(spark, out.cleaned)), out.key_collisions)
     return out
 
@@ -124,12 +126,12 @@ def run_csv_cleaning(
     out = CsvCleaningOutput(f"{out_dir}/cleaned", f"{out_dir}/rejects", f"{out_dir}/malformed")
     sinks.write_table(read.malformed, out.malformed)
     plan = Cleaning(csv_export.staged_from_export(read.records), rules or Rules())
-    typed = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = plan.deduped.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(plan.rejects, out.rejects)
         sinks.write_by_month(plan.cleaned, out.cleaned)
     finally:
-        typed.unpersist()
+        deduped.unpersist()
     return out
 
 
@@ -183,8 +185,29 @@ def load_and_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------ validate and report job
 
 
+def _null_measures() -> list:
+    names = {
+        "null_names": "customer_name",
+        "null_emails": "email",
+        "null_category": "category",
+        "null_payment": "payment_method",
+        "null_status": "delivery_status",
+        "null_price": "price",
+        "null_total": "total_amount",
+    }
+    return [
+        F.sum(F.when(F.col(c).isNull(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias(n)
+        for n, c in names.items()
+    ]
+
+
 def validation_row(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    return profile.row_count_comparison(raw, cleaned).crossJoin(profile.remaining_nulls(cleaned))
+    """Row counts before and after, and the NULLs left: one pass over each."""
+    nulls = profile.remaining_nulls(cleaned)
+    after = cleaned.agg(F.count(F.lit(1)).alias("cleaned_rows"), *[nulls_col for nulls_col in _null_measures()])
+    return profile.side_by_side(profile.row_count(raw, "raw_rows"), after).select(
+        "raw_rows", "cleaned_rows", *nulls.columns
+    )
 
 
 def validate_and_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,22 +436,21 @@ def row_count_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def cleaning_conservation(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged row is a duplicate, a reject, a zero row or a cleaned row."""
     plan = cleaning(spark, folder)
-    counts = [
+    row = profile.side_by_side(
         profile.row_count(plan.raw, "raw_rows"),
         profile.row_count(plan.deduped, "_groups"),
         profile.row_count(plan.rejects, "rejected_rows"),
-        profile.row_count(plan.filled, "_filled"),
-        profile.row_count(plan.cleaned, "cleaned_rows"),
-    ]
-    row = counts[0]
-    for other in counts[1:]:
-        row = row.crossJoin(other)
+        plan.filled.agg(
+            F.count(F.lit(1)).alias("_filled"),
+            F.count(F.when(F.coalesce(repair.zero_row(), F.lit(False)), F.lit(1))).alias("zero_rows"),
+        ),
+    )
     return row.select(
         "raw_rows",
         (F.col("raw_rows") - F.col("_groups")).alias("duplicate_rows"),
         "rejected_rows",
-        (F.col("_filled") - F.col("cleaned_rows")).alias("zero_rows"),
-        "cleaned_rows",
+        "zero_rows",
+        (F.col("_filled") - F.col("zero_rows")).alias("cleaned_rows"),
     )
 
 
@@ -550,7 +572,7 @@ def audit_prior_table(spark: SparkSession, folder: str, as_of: datetime.date | N
     dups = profile.primary_key_violations(prior).agg(F.count(F.lit(1)).alias("duplicate_ids"))
     cols = ["total_rows", "null_names", "null_emails", "null_category", "null_payment", "null_status", "null_price",
             "null_total", "duplicate_ids", "negative_qty", "out_of_range_dates", "unknown_labels"]
-    return totals.crossJoin(dups).select(*cols)
+    return profile.side_by_side(totals, dups).select(*cols)
 
 
 # -------------------------------------------------------------- reports

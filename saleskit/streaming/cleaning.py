@@ -107,23 +107,24 @@ def new_survivors(updated: DataFrame) -> DataFrame:
 
 
 def clean_batch(deduped: DataFrame, out: StreamOutput, batch_id: int, rules: Rules) -> None:
-    """Clean one micro-batch of new survivors and append its three parts."""
-    plan = Cleaning(deduped, rules, deduplicated=True)
-    typed = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    """Clean one micro-batch of new survivors and append its three parts.
+
+    The survivors are persisted once; rejects, cleaned rows and the month
+    totals are projections and one small aggregation over them.
+    """
+    batch = str(batch_id)
+    kept = deduped.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch = str(batch_id)
+        plan = Cleaning(kept, rules, deduplicated=True)
+        cleaned = sinks.conform(plan.cleaned)
         tables.append_batch(plan.rejects, out.rejects, batch)
-        cleaned = sinks.conform(plan.cleaned).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            tables.append_batch(cleaned, out.cleaned, batch)
-            monthly = cleaned.groupBy(month_start().alias("month_start")).agg(
-                F.sum("total_amount").alias("net_revenue")
-            )
-            tables.append_batch(monthly, out.monthly, batch)
-        finally:
-            cleaned.unpersist()
+        monthly = cleaned.groupBy(month_start().alias("month_start")).agg(
+            F.sum("total_amount").alias("net_revenue")
+        )
+        tables.append_batch(monthly, out.monthly, batch)
+        tables.append_batch(cleaned, out.cleaned, batch)
     finally:
-        typed.unpersist()
+        kept.unpersist()
 
 
 def start_cleaning(
