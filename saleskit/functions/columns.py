@@ -89,20 +89,16 @@ def valid_email(c: ColumnOrName, strict: bool = False) -> Column:
 def canonical_payment(c: ColumnOrName, synonyms: Mapping[str, str] | None = None) -> Column:
     """Map payment spellings onto standard labels.
 
-    The lookup uses the trimmed, lower-cased text. Unmapped values are kept
-    trimmed in their original case; blanks become NULL.
+    The lookup uses the trimmed, lower-cased text in one map literal.
+    Unmapped values are kept trimmed in their original case; blanks become
+    NULL.
     """
     synonyms = Rules().payment_synonyms if synonyms is None else synonyms
     v = blank_to_null(c)
-    key = F.lower(v)
-    by_label: dict[str, list[str]] = {}
-    for spelling, label in synonyms.items():
-        by_label.setdefault(label, []).append(spelling)
-    out = None
-    for label, spellings in by_label.items():
-        cond = key.isin(spellings)
-        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return v if out is None else out.otherwise(v)
+    if not synonyms:
+        return v
+    mapping = F.create_map(*[F.lit(x) for pair in synonyms.items() for x in pair])
+    return F.coalesce(F.try_element_at(mapping, F.lower(v)), v)
 
 
 def sentinel_to_null(c: ColumnOrName, sentinels: Iterable[str] = ("", "NULL")) -> Column:

@@ -14,7 +14,8 @@ The order is part of the semantics: returns before the status fill (so a
 return is marked 'Returned', not 'Unknown'), totals before price imputation
 and before the zero-row filter. All of it is one lazy plan with one shuffle
 (the dedup); every other step is a projection or filter fused into the same
-codegen stages.
+codegen stages. Typing runs before the shuffle, so the exchange carries the
+typed values next to the raw text and the filters after it test columns.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from saleskit.functions import columns as C
 from saleskit.operators import repair
-from saleskit.operators.dedup import deduplicate
-from saleskit.operators.typing import rejects, type_rows, valid_rows
+from saleskit.operators.dedup import deduplicate, raw_key
+from saleskit.operators.typing import RAW, rejects, type_rows, valid_rows
 from saleskit.schema import CLEANED_COLUMNS, SEQ, TEXT_COLUMNS, Rules
 
 
@@ -50,12 +51,23 @@ class Cleaning:
     deduplicated: bool = False
 
     @cached_property
-    def deduped(self) -> DataFrame:
-        return self.raw if self.deduplicated else deduplicate(self.raw)
+    def typed(self) -> DataFrame:
+        """Survivors with typed values, raw text and constraint findings.
+
+        Rows are typed before the dedup shuffle. Typing is a per-row
+        projection, so this keeps exactly the survivors dedup would keep,
+        and every later filter then tests plain columns instead of
+        repeating the parsing.
+        """
+        rows = type_rows(self.raw, self.rules)
+        if self.deduplicated:
+            return rows
+        return deduplicate(rows, [raw_key(f"{RAW}.transaction_id")])
 
     @cached_property
-    def typed(self) -> DataFrame:
-        return type_rows(self.deduped, self.rules)
+    def deduped(self) -> DataFrame:
+        """One staged row per raw id: _ingest_seq and the 13 text columns."""
+        return self.typed.select(SEQ, *[F.col(f"{RAW}.{c}").alias(c) for c in TEXT_COLUMNS])
 
     @cached_property
     def valid(self) -> DataFrame:

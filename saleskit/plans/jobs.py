@@ -55,19 +55,18 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, rules: Rules
     """Clean ``raw`` and store the cleaned table, the rejects and the typed-id
     collisions under ``out_dir``, each replacing earlier output.
 
-    The deduplicated text rows feed both the rejects and the cleaned table,
-    so they are persisted (memory, spilling to disk) to run the dedup shuffle
-    once; typing is cheap to repeat and would double the cached width. A
-    lost block is recomputed from the scan.
+    The typed survivors feed both the rejects and the cleaned table, so they
+    are persisted (memory, spilling to disk) to run the dedup shuffle once;
+    a lost block is recomputed from the scan.
     """
     plan = Cleaning(raw, rules or Rules())
     out = CleaningOutput(f"{out_dir}/cleaned", f"{out_dir}/rejects", f"{out_dir}/key_collisions")
-    deduped = plan.deduped.persist(StorageLevel.MEMORY_AND_DISK)
+    survivors = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(plan.rejects, out.rejects)
         sinks.write_cleaned(plan.cleaned, out.cleaned)
     finally:
-        deduped.unpersist()
+        survivors.unpersist()
     sinks.write_table(profile.primary_key_violations(read_table(spark, out.cleaned)), out.key_collisions)
     return out
 
@@ -126,12 +125,12 @@ def run_csv_cleaning(
     out = CsvCleaningOutput(f"{out_dir}/cleaned", f"{out_dir}/rejects", f"{out_dir}/malformed")
     sinks.write_table(read.malformed, out.malformed)
     plan = Cleaning(csv_export.staged_from_export(read.records), rules or Rules())
-    deduped = plan.deduped.persist(StorageLevel.MEMORY_AND_DISK)
+    survivors = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(plan.rejects, out.rejects)
         sinks.write_by_month(plan.cleaned, out.cleaned)
     finally:
-        deduped.unpersist()
+        survivors.unpersist()
     return out
 
 
