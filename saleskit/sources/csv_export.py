@@ -7,12 +7,18 @@ each record starts on, which Spark's CSV source does not expose, and sets
 malformed records (any other number of fields than 13) aside with their raw
 text instead of failing the load.
 
-How it runs: each file is read as one text value (export files are small and
-are the unit of a CSV record stream), split into numbered lines, and lines
-are grouped into records by the parity of double quotes seen before them in
-the file, with a running window per file. Records are split into fields by
-one regular expression of the CSV grammar. Everything stays in built-in
-Spark expressions; the only shuffle groups lines by file.
+How it runs: files are read as lines with Spark's text source (LF ends a
+line), so a large file is split across many tasks like any other input. A
+line's number is its position in its split plus the line count of the
+file's earlier splits. A line starts a record when the number of double
+quotes before it in its file is even; that parity, like the line numbers, is
+a prefix sum computed in two levels: one row per block of lines (a file
+split, or a fixed run of line numbers) carries the block's count and parity,
+a running sum over a file's blocks gives each block its offset, and a
+window inside each block finishes the sum. No task ever holds a whole file,
+so one huge export file spreads over as many tasks as its size needs.
+Records are split into fields by one regular expression of the CSV grammar.
+Everything stays in built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -61,26 +67,83 @@ def _field_value(raw: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Group numbered lines (file_name, line_no, line) into CSV records.
+# Lines per block when numbered lines are grouped into records.
+BLOCK_LINES = 1 << 16
+
+_KEY = ["_path", "_block"]
+
+
+def _earlier_blocks():
+    return Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _quotes(line: Column) -> Column:
+    return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
 
-    A line starts a record when the number of double quotes before it in its
-    file is even. Output: file_name, line_no (first line of the record) and
-    record (its lines joined by LF, the final CR removed).
+
+def _records(lines: DataFrame, numbered: bool) -> DataFrame:
+    """Records from lines carrying _path (file key), file_name, _block,
+    _order (line order inside a block) and line, plus line_no if ``numbered``.
+
+    Blocks must follow one another in file order when sorted by _block.
+    Without ``numbered`` the line number is counted from the block sizes.
     """
-    by_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    marked = lines.withColumn("_q", quotes).withColumn(
-        "_starts", (F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2) == 0
+    lines = lines.withColumn("_q", _quotes(F.col("line")))
+    earlier = _earlier_blocks()
+    offsets = (
+        lines.groupBy(*_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_q").alias("_bq"))
+        .select(
+            *_KEY,
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_lines_before"),
+            F.coalesce(F.sum("_bq").over(earlier), F.lit(0)).alias("_quotes_before"),
+        )
+    )
+    in_block = Window.partitionBy(*_KEY).orderBy("_order")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = lines.join(offsets, _KEY)
+    if not numbered:
+        marked = marked.withColumn("line_no", F.col("_lines_before") + F.row_number().over(in_block))
+    quotes_before = F.col("_quotes_before") + F.coalesce(F.sum("_q").over(before), F.lit(0))
+    marked = marked.withColumn("_starts", quotes_before % 2 == 0)
+    start_line = F.when(F.col("_starts"), F.col("line_no"))
+    marked = marked.withColumn("_local_start", F.max(start_line).over(upto))
+    # A block whose first lines continue a record started earlier takes the
+    # last start of the blocks before it.
+    carried = (
+        marked.groupBy(*_KEY)
+        .agg(F.max(start_line).alias("_last_start"))
+        .select(*_KEY, F.max("_last_start").over(earlier).alias("_carried"))
     )
-    marked = marked.withColumn("_start", F.max(F.when(F.col("_starts"), F.col("line_no"))).over(upto))
-    records = marked.groupBy("file_name", F.col("_start").alias("line_no")).agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
+    located = marked.join(carried, _KEY).withColumn(
+        "_start", F.coalesce(F.col("_local_start"), F.col("_carried"))
+    )
+    line = F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{_BOM}", "")).otherwise(F.col("line"))
+    records = located.groupBy("_path", "file_name", "_start").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("line_no"), line.alias("line")))).alias("_lines")
     )
     text = F.array_join(F.transform("_lines", lambda x: x["line"]), "\n")
-    return records.select("file_name", "line_no", F.regexp_replace(text, "\r$", "").alias("record"))
+    return records.select("file_name", F.col("_start").alias("line_no"), F.regexp_replace(text, "\r$", "").alias("record"))
+
+
+def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Group numbered lines (file_name, line_no, line) into CSV records.
+
+    Output: file_name, line_no (first line of the record) and record (its
+    lines joined by LF, the final CR removed). Lines are handled in blocks
+    of ``block_lines`` consecutive line numbers, so a file of any length
+    spreads over many tasks.
+    """
+    blocked = lines.select(
+        F.col("file_name").alias("_path"),
+        "file_name",
+        F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("_block"),
+        F.col("line_no").alias("_order"),
+        "line_no",
+        "line",
+    )
+    return _records(blocked, numbered=True)
 
 
 def parse_records(records: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS) -> ExportRead:
@@ -115,31 +178,47 @@ def parse_records(records: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS) -
 def numbered_lines(files: DataFrame) -> DataFrame:
     """(file_name, content) to (file_name, line_no, line), 1-based, split on LF."""
     exploded = files.select("file_name", F.posexplode(F.split("content", "\n", -1)).alias("_pos", "line"))
-    return exploded.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.when(F.col("_pos") == 0, F.regexp_replace("line", f"^{_BOM}", "")).otherwise(F.col("line")).alias("line"),
-    )
+    return exploded.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def _data_records(records: DataFrame, header: bool) -> DataFrame:
+    """Header lines and blank lines are not data."""
+    records = records.where(F.col("record") != F.lit(""))
+    return records.where(F.col("line_no") > 1) if header else records
 
 
 def parse_export_files(files: DataFrame, header: bool = True) -> ExportRead:
     """(file_name, content) rows, one per whole file, to text records.
 
-    Output records carry file_name and line_no (the line the record starts
-    on). Header lines and blank lines are not data.
+    For inputs that already hold each file as one value (such as a file
+    stream); output records carry file_name and line_no (the line the
+    record starts on).
     """
-    records = split_records(numbered_lines(files)).where(F.col("record") != F.lit(""))
-    if header:
-        records = records.where(F.col("line_no") > 1)
-    return parse_records(records)
+    return parse_records(_data_records(split_records(numbered_lines(files)), header))
+
+
+def export_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every CSV record of the export files under ``path``, header included:
+    file_name, line_no (first line of the record) and record."""
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.input_file_block_start().alias("_block"),
+            # Rows of one split are read in file order, so this id orders
+            # the lines inside a block.
+            F.monotonically_increasing_id().alias("_order"),
+            F.col("value").alias("line"),
+        )
+    )
+    return _records(lines, numbered=False)
 
 
 def read_export(spark: SparkSession, path: str, header: bool = True) -> ExportRead:
     """Read every export file under ``path`` into 13 text columns."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
-    )
-    return parse_export_files(files, header)
+    return parse_records(_data_records(export_records(spark, path), header))
 
 
 def staged_from_export(records: DataFrame) -> DataFrame:

@@ -87,3 +87,42 @@ def test_joined_address_has_no_line_breaks(spark, scratch):
     assert rows[("a.csv", 3)] == "1 Main St, Apt 2"
     assert rows[("b.csv", 3)] == "2 High St, Flat 3"
     assert all("\n" not in v and "\r" not in v for v in rows.values() if v is not None)
+
+
+def _want_all():
+    want, bad = {}, set()
+    for name, text in FILES.items():
+        records, malformed = _expected(name, text)
+        want.update(records)
+        bad |= malformed
+    return want, bad
+
+
+def test_reader_is_the_same_when_files_split_into_many_tasks(spark, scratch):
+    folder = scratch.removeprefix("file:")
+    _write(folder)
+    keep = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        read = csv_export.read_export(spark, folder)
+        assert read.records.rdd.getNumPartitions() >= 1
+        got = {(r.file_name, r.line_no): tuple(r[c] for c in TEXT_COLUMNS) for r in read.records.collect()}
+        bad = {(r.file_name, r.line_no) for r in read.malformed.collect()}
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+    want, want_bad = _want_all()
+    assert got == want
+    assert bad == want_bad
+
+
+def test_small_blocks_give_the_same_records(spark):
+    files = spark.createDataFrame(list(FILES.items()), "file_name string, content string")
+    lines = csv_export.numbered_lines(files)
+    want = sorted(csv_export.split_records(lines).collect())
+    for block_lines in (1, 2, 3):
+        assert sorted(csv_export.split_records(lines, block_lines).collect()) == want
+    read = csv_export.parse_export_files(files)
+    got = {(r.file_name, r.line_no): tuple(r[c] for c in TEXT_COLUMNS) for r in read.records.collect()}
+    assert got == _want_all()[0]
