@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from saleskit.llm.common import small_batches
 
@@ -108,19 +109,20 @@ def learn_languages(labelled: DataFrame, documents: int = 3000, grams: int = 300
 
 
 def identify_languages(df: DataFrame, model: LanguageFilters | None) -> DataFrame:
-    """(doc_id, lang_pred, score) for every row over its whole text.
+    """Add ``lang_pred`` and ``score`` to every row, from its whole text.
 
     Texts that are NULL or hold no letter get ``und`` and score 0, as does
-    every text if there is no model. Rows that repeat an id each get a row.
+    every text if there is no model. Columns that already have these names
+    are replaced; all others stay.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)  # a few MB, whatever the tables' size
+    kept = [f for f in df.schema.fields if f.name not in ("lang_pred", "score")]
+    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             texts = batch.column("text").to_pylist()
             languages, score = sent.value.predict(texts) if sent.value else ([UNDETERMINED] * len(texts), np.zeros(len(texts)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], pa.array(languages, pa.string()), pa.array(score)], names=schema.names)
 
-    return df.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, lang_pred string, score double"
-    )
+    return df.mapInArrow(run, schema)

@@ -156,3 +156,11 @@ def near_duplicate_groups(df: DataFrame, words: int = 3, radius: int = 3) -> Dat
     return marked.join(groups.select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
+
+
+def one_of_each_group(df: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns: the first in the order of the stored rows."""
+    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, radius)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").drop("_row")

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleskit.llm import bpe, language_id, language_model, near_duplicates, token_files, toxicity
+from saleskit.llm import (
+    bpe,
+    decontamination,
+    document_sketches,
+    language_id,
+    language_model,
+    near_duplicates,
+    repeated_passages,
+    token_files,
+    toxicity,
+    warc,
+)
 from saleskit.llm.common import crc32_bucket
 from saleskit.sources.sinks import work_folder
 
@@ -69,5 +80,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = crc32_bucket("doc_id", 3) == 1
     model = language_id.learn_languages(docs.where(~held_out))
-    predicted = language_id.identify_languages(docs, model)
+    predicted = language_id.identify_languages(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and where it stands."""
+    return decontamination.find_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they and the next document are."""
+    return document_sketches.compare_with_edited(_read(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier are removed."""
+    kept = repeated_passages.remove_repeats(_read(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and report length, digest and record type of each."""
+    files = warc.write_archives(_read(spark, folder, "pages"), work_folder(spark, "archives"))
+    return warc.read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
