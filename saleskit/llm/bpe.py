@@ -1,11 +1,10 @@
 """Byte-pair encoding and decoding with a pair occurrence index.
 
-The texts of a partition are cut at spaces, and every distinct piece that has
-not been seen is encoded once, all new pieces together: an index maps each
-mergeable pair to all its positions in them, the lowest active rank is applied
-at every position, and the lists of the neighbouring pairs are updated. The
-results equal those of encoding every text on its own, because no merge of
-such a vocabulary crosses white space.
+Every distinct word of a partition is encoded once, all new words together: an
+index maps each mergeable pair to all its positions in them, the lowest active
+rank is applied at every position, and the lists of the neighbouring pairs are
+updated. The results equal those of encoding every text on its own, because no
+merge of such a vocabulary crosses the end of a word.
 """
 
 from __future__ import annotations
@@ -13,10 +12,14 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +27,8 @@ from pyspark.sql import types as T
 
 from saleskit.llm.common import small_batches
 
-#: Distinct pieces a worker remembers; past it the memory starts anew, which costs time only.
-REMEMBERED_PIECES = 400_000
+#: Distinct strings of each kind that a worker remembers; past it the later half is forgotten, which costs time only.
+REMEMBERED = 800_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -35,46 +38,111 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class WordBpe:
-    """A lower-casing BPE vocabulary whose words end in a suffix, read from a tokenizer JSON file."""
+class IdTable:
+    """Token ids of numbered strings. Frequent strings come early, so they have low numbers."""
+
+    def __init__(self, strings: Iterable[str] = ()):
+        self.number: defaultdict[str, int] = defaultdict(None, zip(strings, range(REMEMBERED), strict=False))
+        self.number.default_factory = self.number.__len__
+        self.ids, self.bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def numbers(self, strings: Iterable[str]) -> np.ndarray:
+        """Number of every string; new strings get the next ones."""
+        return np.fromiter(map(self.number.__getitem__, strings), np.int64)
+
+    def new(self) -> list[str]:
+        """Strings that have a number but no ids yet."""
+        return [*islice(reversed(self.number), len(self.number) - len(self.bounds) + 1)][::-1]
+
+    def add(self, ids: np.ndarray, ends: np.ndarray) -> None:
+        """Store the ids of all new strings, given in a row with each string's end."""
+        self.bounds = np.append(self.bounds, ends + self.bounds[-1])
+        self.ids = np.append(self.ids, ids.astype("<u4"))
+
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of numbered strings in a row, and each string's end in them."""
+        starts = self.bounds[numbers]
+        sizes = self.bounds[numbers + 1] - starts
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)], ends
+
+    def trimmed(self) -> IdTable:
+        """This table, or its first half if it is full."""
+        if len(self.number) < REMEMBERED:
+            return self
+        half = IdTable(islice(self.number, REMEMBERED // 2))
+        half.bounds = self.bounds[: len(half.number) + 1]
+        half.ids = self.ids[: half.bounds[-1]]
+        return half
+
+
+class WordEncoder(ABC):
+    """Encodes whole texts through their distinct words, for a lower-casing vocabulary whose words end in a suffix."""
+
+    def __init__(self, spec: dict):
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        #: Words as the vocabulary cuts them, and the line feed that keeps two pieces apart here.
+        self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
+        self.pieces, self.words = IdTable(), IdTable("\n")
+        self.words.add(np.empty(0, "<u4"), np.zeros(1, np.int64))
+
+    @abstractmethod
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and each word's end in them."""
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers; NULL and empty texts have none."""
+        parts = [self.cut.split(t) if t and any(s in t for s in self.special) else [t or ""] for t in texts]
+        found = iter(self._between_special([p for own in parts for p in own[::2]]))
+        special = lambda token: self.special[token].to_bytes(4, "little")
+        return [b"".join(special(p) if i % 2 else next(found) for i, p in enumerate(own)) for own in parts]
+
+    def _between_special(self, texts: list[str]) -> list[bytes]:
+        self.pieces, self.words = self.pieces.trimmed(), self.words.trimmed()
+        cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        pieces = cut.flatten().dictionary_encode()
+        numbers = self.pieces.numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        if new := self.pieces.new():
+            self.pieces.add(*self._encode_pieces(new))
+        ids, ends = self.pieces.of(numbers)
+        packed, bounds = ids.tobytes(), (4 * np.append(0, ends)[cut.offsets.to_numpy()]).tolist()
+        return [packed[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces without spaces in a row, and each piece's end in them."""
+        joined = "\n".join(pieces) + "\n"
+        if not joined.isascii():
+            joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
+        numbers = self.words.numbers(self.word.findall(joined.lower()))
+        if new := self.words.new():
+            self.words.add(*self.encode_words(new))
+        ids, ends = self.words.of(numbers)
+        return ids, ends[numbers == 0]
+
+
+class WordBpe(WordEncoder):
+    """Byte-pair encoding by a vocabulary read from a tokenizer JSON file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
+        super().__init__(spec)
         model = spec["model"]
-        self.vocab: dict[str, int] = model["vocab"]
-        self.suffix: str = model["end_of_word_suffix"] or ""
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        steps = spec["pre_tokenizer"]["pretokenizers"]
-        #: Words as the vocabulary cuts them, and the line feed that keeps two pieces apart here.
-        self.word = regex.compile(steps[0]["pattern"]["Regex"] + "|\n")
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        letters = byte_letters()
-        self.first_ids = np.array([self.vocab[letters[b]] for b in range(256)])
-        self.last_ids = np.array([self.vocab[letters[b] + self.suffix] for b in range(256)])
+        vocab: dict[str, int] = model["vocab"]
+        letters, suffix = byte_letters(), model["end_of_word_suffix"] or ""
+        self.first_ids = np.array([vocab[letters[b]] for b in range(256)])
+        self.last_ids = np.array([vocab[letters[b] + suffix] for b in range(256)])
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.left, self.right, self.merged = (
-            np.array(x) for x in zip(*((self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs), strict=True)
-        )
-        made = np.full(max(self.vocab.values()) + 1, -1)
+        self.left, self.right, self.merged = (np.array(x) for x in zip(*((vocab[a], vocab[b], vocab[a + b]) for a, b in pairs), strict=True))
+        made = np.full(max(vocab.values()) + 1, -1)
         made[self.merged] = np.arange(len(pairs))
         if len(np.unique(self.merged)) < len(pairs) or (np.maximum(made[self.left], made[self.right]) >= np.arange(len(pairs))).any():
             raise ValueError("every merge must make a token of its own, from tokens that earlier merges made")
         keys = self.left << 32 | self.right
         self.rank_of_key = np.argsort(keys)
         self.keys = keys[self.rank_of_key]
-        self.strings = {i: s for s, i in self.vocab.items()} | {i: s for s, i in self.special.items()}
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of every text as little-endian unsigned 32-bit integers; NULL and empty texts have none."""
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = {piece for pieces in cut for piece in pieces if piece not in self.known}
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known = {}
-            new = {piece for pieces in cut for piece in pieces}
-        self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+        self.strings = {i: s for s, i in vocab.items()} | {i: s for s, i in self.special.items()}
 
     def decode(self, ids: bytes) -> str:
         """Token texts joined by spaces, special tokens included; unknown ids have no text."""
@@ -85,42 +153,16 @@ class WordBpe:
         except KeyError:
             return " ".join([strings[i] for i in found if i in strings])
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode all pieces at once through the pair occurrence index."""
-        special = [p for p in pieces if "<" in p and self.cut.search(p)] if self.special else []
-        if special:
-            parts = {p: self.cut.split(p) for p in special}
-            pieces = list({*pieces, *(x for own in parts.values() for x in own[::2])} - {*special})
-        joined = "\n".join(pieces) + "\n"
-        if not joined.isascii():
-            joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
-        numbers: dict[str, int] = {"\n": 0}
-        stream = np.array([numbers.setdefault(w, len(numbers)) for w in self.word.findall(joined.lower())])
-        words = [w.encode() for w in numbers][1:]
-        ids, ends = self._merge(words)
-        starts, ends = np.append(0, ends[:-1]), np.append(0, ends[1:])  # word 0, the line feed, has no ids
-        starts[0] = 0
-        sizes = (ends - starts)[stream]
-        to = np.cumsum(sizes)
-        packed = ids[np.arange(sizes.sum()) + np.repeat(starts[stream] - to + sizes, sizes)].astype("<u4").tobytes()
-        bounds = [0, *(4 * to[stream == 0]).tolist()]
-        self.known.update(zip(pieces, (packed[a:b] for a, b in zip(bounds, bounds[1:], strict=False)), strict=True))
-        for piece in special:
-            self.known[piece] = b"".join(
-                self.special[x].to_bytes(4, "little") if i % 2 else self.known[x] for i, x in enumerate(parts[piece])
-            )
-
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or -1 where the vocabulary doesn't merge it."""
         keys = left << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.rank_of_key[at], -1)
 
-    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and the word bounds in them (0 first)."""
-        sizes = np.array([len(w) for w in words], np.int64)
-        raw = np.frombuffer(b"\n".join([*words, b""]), np.uint8)
-        ends = np.cumsum(sizes + 1) - 1  # each word is followed by a place that keeps it apart
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode all words at once through the pair occurrence index."""
+        raw = np.frombuffer("\n".join([*words, ""]).encode(), np.uint8)
+        ends = np.flatnonzero(raw == ord("\n"))  # each word is followed by a place that keeps it apart
         symbol = self.first_ids[raw]
         symbol[ends - 1] = self.last_ids[raw[ends - 1]]
         symbol[ends] = -1
@@ -160,7 +202,7 @@ class WordBpe:
             both = np.concatenate([left, at])
             add(both, self._ranks(symbol[both], symbol[after[both]]))
         kept = symbol >= 0
-        return symbol[kept], np.append(0, np.cumsum(kept)[ends])
+        return symbol[kept], np.cumsum(kept)[ends]
 
 
 _LOADED: dict[str, WordBpe] = {}

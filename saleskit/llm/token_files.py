@@ -14,6 +14,7 @@ numpy, so any stretch of ids can be read without the rest of the file.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from saleskit.llm.bpe import WordEncoder
 from saleskit.llm.common import open_store, small_batches, write_whole
 
 MAGIC = 0x314E454B4F54  # "TOKEN1"
 FOOTER = 8
 #: Ids per block; a multiple of 64, so that a block is a whole number of 64-bit words at any width.
 BLOCK = 8192
-REMEMBERED_PIECES = 400_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -114,43 +115,34 @@ class TokenFile:
         return unpack(packed, self.bits)[start - first * self.block : stop - first * self.block]
 
 
-class PieceEncoder:
-    """Encodes whole texts with a tokenizer that drops white space, piece by piece.
-
-    Such a tokenizer gives a text the ids of its pieces between spaces in a
-    row, so every distinct piece is encoded once.
-    """
+class LibraryEncoder(WordEncoder):
+    """Encodes with the tokenizers library, which sees every distinct word once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != self._ids(["a", "b"]):
-            raise ValueError("this tokenizer keeps white space; its texts can't be encoded piece by piece")
-
-    def _ids(self, pieces: list[str]) -> list[int]:
-        return [i for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False) for i in e.ids]
+        spec = json.loads(self.tokenizer.to_str())
+        super().__init__(spec)
+        vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.closes[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({p for pieces in cut for p in pieces if p not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known = {}
-            new = list({p for pieces in cut for p in pieces})
-        for i in range(0, len(new), 20_000):
-            own = new[i : i + 20_000]
-            for piece, e in zip(own, self.tokenizer.encode_batch_fast(own, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(e.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in cut]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lines = [" ".join(words[i : i + 5000]) for i in range(0, len(words), 5000)]
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("this tokenizer doesn't mark the ends of words; its texts can't be encoded word by word")
+        return ids, ends
 
 
-_LOADED: dict[str, PieceEncoder] = {}
+_LOADED: dict[str, LibraryEncoder] = {}
 
 
-def _encoder(path: str) -> PieceEncoder:
+def _encoder(path: str) -> LibraryEncoder:
     if path not in _LOADED:
-        _LOADED[path] = PieceEncoder(path)
+        _LOADED[path] = LibraryEncoder(path)
     return _LOADED[path]
 
 
@@ -174,7 +166,7 @@ def write_tokens(df: DataFrame, tokenizer_file: str, folder: str, end_id: int, f
             for batch in small_batches(batches, "text"):
                 ids = encoder.encode(batch.column("text").to_pylist())
                 for doc_id, own in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
-                    yield doc_id, np.concatenate([own, end])
+                    yield doc_id, np.append(np.frombuffer(own, "<u4"), end)
 
         uri, totals = f"{folder}/part-{task.partitionId():06d}.tok", []
         write_whole(uri, file_parts(documents(), bits, totals), task.taskAttemptId())
