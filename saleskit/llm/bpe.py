@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 from saleskit.llm.common import small_batches
 
-#: Distinct strings of each kind that a worker remembers; past it the later half is forgotten, which costs time only.
-REMEMBERED = 800_000
+#: Distinct pieces and words that a worker remembers; past it the later half is forgotten, which costs time only.
+REMEMBERED_PIECES, REMEMBERED_WORDS = 150_000, 450_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -42,7 +42,7 @@ class IdTable:
     """Token ids of numbered strings. Frequent strings come early, so they have low numbers."""
 
     def __init__(self, strings: Iterable[str] = ()):
-        self.number: defaultdict[str, int] = defaultdict(None, zip(strings, range(REMEMBERED), strict=False))
+        self.number: defaultdict[str, int] = defaultdict(None, {s: i for i, s in enumerate(strings)})
         self.number.default_factory = self.number.__len__
         self.ids, self.bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
@@ -66,11 +66,11 @@ class IdTable:
         ends = np.cumsum(sizes)
         return self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)], ends
 
-    def trimmed(self) -> IdTable:
-        """This table, or its first half if it is full."""
-        if len(self.number) < REMEMBERED:
+    def trimmed(self, most: int) -> IdTable:
+        """This table, or its first ``most`` / 2 strings if it has more than ``most``."""
+        if len(self.number) <= most:
             return self
-        half = IdTable(islice(self.number, REMEMBERED // 2))
+        half = IdTable(islice(self.number, most // 2))
         half.bounds = self.bounds[: len(half.number) + 1]
         half.ids = self.ids[: half.bounds[-1]]
         return half
@@ -99,7 +99,7 @@ class WordEncoder(ABC):
         return [b"".join(special(p) if i % 2 else next(found) for i, p in enumerate(own)) for own in parts]
 
     def _between_special(self, texts: list[str]) -> list[bytes]:
-        self.pieces, self.words = self.pieces.trimmed(), self.words.trimmed()
+        self.pieces, self.words = self.pieces.trimmed(REMEMBERED_PIECES), self.words.trimmed(REMEMBERED_WORDS)
         cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
         pieces = cut.flatten().dictionary_encode()
         numbers = self.pieces.numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
