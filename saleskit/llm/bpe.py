@@ -14,7 +14,7 @@ import json
 import unicodedata
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 from saleskit.llm.common import small_batches
 
-#: Distinct pieces and words that a worker remembers; past it the later half is forgotten, which costs time only.
-REMEMBERED_PIECES, REMEMBERED_WORDS = 150_000, 450_000
+#: Distinct words that a worker remembers; past it the later half is forgotten, which costs time only.
+REMEMBERED_WORDS = 500_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -38,42 +38,12 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class IdTable:
-    """Token ids of numbered strings. Frequent strings come early, so they have low numbers."""
-
-    def __init__(self, strings: Iterable[str] = ()):
-        self.number: defaultdict[str, int] = defaultdict(None, {s: i for i, s in enumerate(strings)})
-        self.number.default_factory = self.number.__len__
-        self.ids, self.bounds = np.empty(0, "<u4"), np.zeros(1, np.int64)
-
-    def numbers(self, strings: Iterable[str]) -> np.ndarray:
-        """Number of every string; new strings get the next ones."""
-        return np.fromiter(map(self.number.__getitem__, strings), np.int64)
-
-    def new(self) -> list[str]:
-        """Strings that have a number but no ids yet."""
-        return [*islice(reversed(self.number), len(self.number) - len(self.bounds) + 1)][::-1]
-
-    def add(self, ids: np.ndarray, ends: np.ndarray) -> None:
-        """Store the ids of all new strings, given in a row with each string's end."""
-        self.bounds = np.append(self.bounds, ends + self.bounds[-1])
-        self.ids = np.append(self.ids, ids.astype("<u4"))
-
-    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of numbered strings in a row, and each string's end in them."""
-        starts = self.bounds[numbers]
-        sizes = self.bounds[numbers + 1] - starts
-        ends = np.cumsum(sizes)
-        return self.ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)], ends
-
-    def trimmed(self, most: int) -> IdTable:
-        """This table, or its first ``most`` / 2 strings if it has more than ``most``."""
-        if len(self.number) <= most:
-            return self
-        half = IdTable(islice(self.number, most // 2))
-        half.bounds = self.bounds[: len(half.number) + 1]
-        half.ids = self.ids[: half.bounds[-1]]
-        return half
+def joined_ids(ids: np.ndarray, bounds: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of numbered strings in a row, and each string's end in them; ``bounds`` says where in ``ids`` each number's lie."""
+    starts = bounds[numbers]
+    sizes = bounds[numbers + 1] - starts
+    ends = np.cumsum(sizes)
+    return ids[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)], ends
 
 
 class WordEncoder(ABC):
@@ -82,10 +52,9 @@ class WordEncoder(ABC):
     def __init__(self, spec: dict):
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        #: Words as the vocabulary cuts them, and the line feed that keeps two pieces apart here.
+        #: Words as the vocabulary cuts them, and the line feed that keeps two pieces of text apart here.
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
-        self.pieces, self.words = IdTable(), IdTable("\n")
-        self.words.add(np.empty(0, "<u4"), np.zeros(1, np.int64))
+        self._remember(["\n"], np.empty(0, "<u4"), np.zeros(2, np.int64))
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,27 +68,35 @@ class WordEncoder(ABC):
         return [b"".join(special(p) if i % 2 else next(found) for i, p in enumerate(own)) for own in parts]
 
     def _between_special(self, texts: list[str]) -> list[bytes]:
-        self.pieces, self.words = self.pieces.trimmed(REMEMBERED_PIECES), self.words.trimmed(REMEMBERED_WORDS)
         cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
         pieces = cut.flatten().dictionary_encode()
-        numbers = self.pieces.numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
-        if new := self.pieces.new():
-            self.pieces.add(*self._encode_pieces(new))
-        ids, ends = self.pieces.of(numbers)
+        ids, ends = self._encode_pieces(pieces.dictionary.to_pylist())
+        ids, ends = joined_ids(ids, np.append(0, ends), pieces.indices.to_numpy())
         packed, bounds = ids.tobytes(), (4 * np.append(0, ends)[cut.offsets.to_numpy()]).tolist()
         return [packed[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces without spaces in a row, and each piece's end in them."""
-        joined = "\n".join(pieces) + "\n"
+        joined = "\n".join([*pieces, ""])
         if not joined.isascii():
             joined = unicodedata.normalize("NFC", joined).replace("Σ", "σ")
-        numbers = self.words.numbers(self.word.findall(joined.lower()))
-        if new := self.words.new():
-            self.words.add(*self.encode_words(new))
-        ids, ends = self.words.of(numbers)
+        if len(self.number) > REMEMBERED_WORDS:  # frequent words came early
+            kept = REMEMBERED_WORDS // 2
+            self._remember(islice(self.number, kept), self.ids[: self.bounds[kept]], self.bounds[: kept + 1])
+        known = len(self.number)
+        numbers = np.fromiter(map(self.number.__getitem__, self.word.findall(joined.lower())), np.int64)
+        if new := [*islice(reversed(self.number), len(self.number) - known)][::-1]:
+            ids, ends = self.encode_words(new)
+            self.ids, self.bounds = np.append(self.ids, ids.astype("<u4")), np.append(self.bounds, ends + len(self.ids))
+        ids, ends = joined_ids(self.ids, self.bounds, numbers)
         return ids, ends[numbers == 0]
 
+    def _remember(self, words: Iterable[str], ids: np.ndarray, bounds: np.ndarray) -> None:
+        """Set the known words; new ones get the next numbers."""
+        self.number: defaultdict[str, int] = defaultdict(None, {w: i for i, w in enumerate(words)})
+        self.number.default_factory = self.number.__len__
+        self.ids, self.bounds = ids, bounds
+
 
 class WordBpe(WordEncoder):
     """Byte-pair encoding by a vocabulary read from a tokenizer JSON file."""
@@ -215,35 +192,44 @@ def vocabulary(path: str) -> WordBpe:
     return _LOADED[path]
 
 
-def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def _with_columns(df: DataFrame, source: str, added: dict[str, T.DataType], values: Callable[[list], list[pa.Array]]) -> DataFrame:
+    """Add columns that come from ``source`` alone; columns already named so are replaced."""
+    kept = [f.name for f in df.schema.fields if f.name not in added]
+    schema = T.StructType([*[df.schema[c] for c in kept], *[T.StructField(c, kind) for c, kind in added.items()]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, source):
+            found = values(batch.column(source).to_pylist())
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *found], names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of every whole text as a binary column of little-endian 32-bit integers.
 
-    ``tokenizer_file`` must be readable at the same path on every executor.
-    NULL and empty texts have no ids (empty binary). Other columns stay; a
-    column already named ``ids`` is replaced. An empty table stays empty.
+    ``decoded`` names a column for the text that the ids stand for, made in
+    the same pass. ``tokenizer_file`` must be readable at the same path on
+    every executor. NULL and empty texts have no ids (empty binary). Other
+    columns stay; columns that already have the new names are replaced. An
+    empty table stays empty.
     """
-    schema = T.StructType([*[f for f in df.schema.fields if f.name != ids], T.StructField(ids, T.BinaryType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def values(texts: list[str | None]) -> list[pa.Array]:
         bpe = vocabulary(tokenizer_file)
-        for batch in small_batches(batches, text):
-            found = pa.array(bpe.encode(batch.column(text).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in schema.fields[:-1]], found], names=schema.names)
+        found = bpe.encode(texts)
+        return [pa.array(found, pa.binary()), *([pa.array(map(bpe.decode, found), pa.string())] if decoded else [])]
 
-    return df.mapInArrow(run, schema)
+    return _with_columns(df, text, {ids: T.BinaryType()} | ({decoded: T.StringType()} if decoded else {}), values)
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
     """Add the text that a binary column of token ids stands for; NULL ids give NULL."""
-    schema = T.StructType([*[f for f in df.schema.fields if f.name != decoded], T.StructField(decoded, T.StringType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = vocabulary(tokenizer_file)
-        for batch in small_batches(batches, ids):
-            found = pa.array([None if x is None else bpe.decode(x) for x in batch.column(ids).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in schema.fields[:-1]], found], names=schema.names)
+    def values(found: list[bytes | None]) -> list[pa.Array]:
+        return [pa.array([None if x is None else vocabulary(tokenizer_file).decode(x) for x in found], pa.string())]
 
-    return df.mapInArrow(run, schema)
+    return _with_columns(df, ids, {decoded: T.StringType()}, values)
 
 
 def token_digests(encoded: DataFrame, ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:

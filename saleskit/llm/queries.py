@@ -39,8 +39,8 @@ def vocabulary_file() -> str:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of ids and decoded text of every document."""
-    encoded = bpe.encode(_read(spark, folder, "documents").select("doc_id", "text"), vocabulary_file()).drop("text")
-    return bpe.token_digests(bpe.decode(encoded, vocabulary_file()))
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    return bpe.token_digests(bpe.encode(documents, vocabulary_file(), decoded="text"), decoded="text")
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from saleskit.llm.bpe import WordEncoder
 from saleskit.llm.common import open_store, small_batches, write_whole
@@ -124,6 +124,9 @@ class LibraryEncoder(WordEncoder):
         self.tokenizer.no_padding()
         spec = json.loads(self.tokenizer.to_str())
         super().__init__(spec)
+        # words arrive in lower case and cut, so the library only has to merge their bytes
+        self.tokenizer.normalizer = normalizers.Sequence([])
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocab, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.closes = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.closes[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
@@ -163,7 +166,7 @@ def write_tokens(df: DataFrame, tokenizer_file: str, folder: str, end_id: int, f
         task = TaskContext.get()
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:
-            for batch in small_batches(batches, "text"):
+            for batch in small_batches(batches, "text", 8 << 20):
                 ids = encoder.encode(batch.column("text").to_pylist())
                 for doc_id, own in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
                     yield doc_id, np.append(np.frombuffer(own, "<u4"), end)
