@@ -25,7 +25,7 @@ _PLAIN_DECIMAL = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
 # Day and month of one or two digits, a four-digit year, slashes between.
 _DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{4})$"
 # local@domain.tld with no white space and a single '@'.
-_STRICT_EMAIL = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+_STRICT_EMAIL = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

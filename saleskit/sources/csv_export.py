@@ -124,7 +124,7 @@ def _records(lines: DataFrame, numbered: bool) -> DataFrame:
         F.array_sort(F.collect_list(F.struct(F.col("line_no"), line.alias("line")))).alias("_lines")
     )
     text = F.array_join(F.transform("_lines", lambda x: x["line"]), "\n")
-    return records.select("file_name", F.col("_start").alias("line_no"), F.regexp_replace(text, "\r$", "").alias("record"))
+    return records.select("file_name", F.col("_start").alias("line_no"), F.regexp_replace(text, r"\r\z", "").alias("record"))
 
 
 def split_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:

@@ -54,10 +54,11 @@ def write_cleaned(cleaned: DataFrame, path: str) -> None:
 def write_by_month(cleaned: DataFrame, path: str, column: str = "purchase_date") -> None:
     """Store cleaned rows with one folder per purchase month (its first day).
 
-    No extra shuffle: each task writes its rows of each month it holds, and
-    Spark's writer sorts by the partition column within the task.
+    Rows of a month are brought together first, so the number of files follows
+    the data's size and not the number of tasks; Spark splits large months.
     """
-    write_table(conform(cleaned).withColumn(MONTH, F.trunc(F.col(column), "month")), path, [MONTH])
+    dated = conform(cleaned).withColumn(MONTH, F.trunc(F.col(column), "month"))
+    write_table(dated.hint("rebalance", MONTH), path, [MONTH])
 
 
 def read_date_range(

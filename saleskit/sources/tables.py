@@ -40,7 +40,9 @@ def _records(spark: SparkSession, table: str) -> list:
     """Commit records of ``table``, oldest first (one small row per write)."""
     try:
         rows = spark.read.schema(_RECORD).json(f"{table}/{COMMITS}/*").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted((r for r in rows if r.commit), key=lambda r: r.commit)
 

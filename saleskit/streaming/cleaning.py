@@ -79,11 +79,17 @@ class StreamOutput:
         return f"{self.root}/_checkpoint"
 
 
+#: Files dated further back than this from the newest one are skipped, and their names forgotten;
+#: far above any real delay, so late files are read and no file is read twice.
+MAX_FILE_AGE = "36500d"
+
+
 def read_staged_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """Staged Parquet files under ``path`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(STAGED_STREAM_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(path)
     )
 
@@ -216,6 +222,7 @@ def start_csv_ingest(
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(landing)
         .select(
             F.col("_metadata.file_name").alias("file_name"),

@@ -52,8 +52,8 @@ def test_valid_email_needs_an_at_sign(spark):
 
 
 def test_strict_email(spark):
-    values = [" ann@x.com ", "ann@", "@x.y", "ann@host", "a b@x.y", "a@b@c.d", "a@b.c.d"]
-    want = ["ann@x.com", None, None, None, None, None, "a@b.c.d"]
+    values = [" ann@x.com ", "ann@", "@x.y", "ann@host", "a b@x.y", "a@b@c.d", "a@b.c.d", "a@b.c\n"]
+    want = ["ann@x.com", None, None, None, None, None, "a@b.c.d", None]
     assert _apply(spark, lambda c: C.valid_email(c, strict=True), values) == want
 
 

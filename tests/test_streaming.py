@@ -1,6 +1,7 @@
 """Streaming cleaning against the batch plan, including a restart."""
 
 import os
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -70,6 +71,22 @@ def test_stream_equals_batch_across_a_restart(spark, scratch):
     assert streams.stream_rejects(spark, out).count() == batch.rejects.count() == 2
 
 
+def test_files_dated_long_before_others_are_cleaned(spark, scratch):
+    frames = _arrivals(spark, *BATCHES[:2])
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(frames[:1], landing)
+    streams.start_cleaning(streams.read_staged_stream(spark, landing), out).awaitTermination()
+    folder = landing.removeprefix("file:")
+    known = set(os.listdir(folder))
+    _land(frames[1:], landing)
+    month_ago = time.time() - 30 * 86400
+    for name in set(os.listdir(folder)) - known:
+        os.utime(f"{folder}/{name}", (month_ago, month_ago))
+    streams.start_cleaning(streams.read_staged_stream(spark, landing), out).awaitTermination()
+    whole = frames[0].unionByName(frames[1]).drop("source_file", "loaded_at")
+    assert _multiset(streams.cleaned_rows(spark, out)) == _multiset(Cleaning(whole).cleaned)
+
+
 def test_csv_files_are_read_once(spark, scratch):
     landing, out = f"{scratch}/landing".removeprefix("file:"), f"{scratch}/out"
     os.makedirs(landing)
