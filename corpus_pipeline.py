@@ -15,8 +15,10 @@ from saleskit.llm.queries import vocabulary_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; texts without letters go."""
+    """Documents with letters, the only ones whose language can be told; without any labelled text they stay all the same."""
     model = language_id.learn_languages(docs)
+    if model is None:
+        return language_id.with_letters(docs)
     return language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

@@ -126,3 +126,13 @@ def identify_languages(df: DataFrame, model: LanguageFilters | None) -> DataFram
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], pa.array(languages, pa.string()), pa.array(score)], names=schema.names)
 
     return df.mapInArrow(run, schema)
+
+
+def with_letters(df: DataFrame) -> DataFrame:
+    """Rows whose text holds a letter of any script."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            yield batch.filter(pa.array([bool(t and LETTER.search(t)) for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

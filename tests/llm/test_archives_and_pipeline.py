@@ -55,3 +55,9 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert found[1].text == texts[1]
     assert passage in found[43].text and passage not in found[44].text
     assert all(len(np.frombuffer(r.token_ids, "<u4")) == r.n_tokens > 0 for r in found.values())
+
+
+def test_documents_without_any_language_label_stay(spark):
+    texts = {1: "some words", 2: "слова", 3: None, 4: "", 5: "12 34 !?"}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.text for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1: "some words", 2: "слова"}
