@@ -6,18 +6,19 @@ if its next-word distribution diverges enough from what its own suffix
 predicts. Every distribution keeps part of its mass for words it has not seen
 often and hands it to the next shorter state, down to the word counts of the
 whole corpus, where one symbol stands for all unknown words.
+
+The tree grows with the corpus, so it stays in tables. Texts are scored in
+blocks: the runs of words in a block meet their entries of the tree in a join.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,223 +28,190 @@ from saleskit.llm.common import ascii_lower_words, small_batches, stored
 DEPTH = 3
 #: Symbol that ends a text. Words never hold it.
 END = b"\n"
-#: Tokens that are counted together before n-grams leave a task.
-TOGETHER = 8_000_000
+#: Runs that are counted together before they leave a task.
+TOGETHER = 4_000_000
+#: Bits of a key that choose its place in a filter.
+FILTER_BITS = 27
 U = np.uint64
 
 
-def sequence_keys(ids: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For runs of 1 to DEPTH + 1 ids: whether the run that ends at each place is within one text and has no id below 0, and its key."""
-    own = (ids + 2).astype(U) * U(0x9E3779B97F4A7C15)
-    own ^= own >> U(29)
-    valid, key, levels = ids >= 0, own * U(0xBF58476D1CE4E5B9), []
-    levels.append((valid, key))
+def sequence_keys(own: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1 to DEPTH + 1 words: whether the run that ends at each place is within one text, and its key."""
+    levels = [(np.ones(len(own), bool), own * U(0xBF58476D1CE4E5B9))]
     for _ in range(DEPTH):
         before_valid, before = np.roll(levels[-1][0], 1), np.roll(levels[-1][1], 1)
         key = (before ^ before >> U(31)) * U(0x94D049BB133111EB) + own
         key ^= key >> U(30)
-        levels.append((before_valid & (ids >= 0) & ~first, key))
+        levels.append((before_valid & ~first, key))
     return levels
 
 
-def tokens_of(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
-    """All words of the texts in a row, each text followed by ``END``, and each text's number of tokens."""
+def runs_of(texts: list[str | None]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """``sequence_keys`` of all words of the texts in a row, each text followed by ``END``, and each text's number of tokens."""
     cut = [[*ascii_lower_words(t), END] for t in texts]
-    return [w for words in cut for w in words], np.array([len(words) for words in cut], np.int64)
+    sizes = np.array([len(words) for words in cut], np.int64)
+    coded = pa.array([w for words in cut for w in words], pa.binary()).dictionary_encode()
+    digests = b"".join(blake2b(w, digest_size=8).digest() for w in coded.dictionary.to_pylist())
+    own = np.frombuffer(digests, U)[coded.indices.to_numpy()]
+    first = np.zeros(len(own), bool)
+    first[np.cumsum(sizes) - sizes] = True
+    return sequence_keys(own, first), sizes
 
 
-@dataclass
-class SuffixTree:
-    """Frequent words, and log10 probabilities by key of a state's words with the next one.
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits at the places of all keys. Its size is fixed: more keys make it let more others pass, and none is ever held back."""
+    place = F.call_function("shiftrightunsigned", "key", F.lit(64 - FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    found = keys.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(U)
 
-    ``states`` and ``fall_back`` hold the log10 weight with which a state
-    hands over to its suffix.
-    """
 
-    words: list[bytes]
-    keys: np.ndarray
-    log_p: np.ndarray
-    states: np.ndarray
-    fall_back: np.ndarray
-
-    @classmethod
-    def grown(cls, words: list[bytes], root: np.ndarray, runs: pd.DataFrame, divergence: float) -> SuffixTree:
-        """Retain states by their divergence from their suffix, in nats over all their occurrences.
-
-        ``root`` holds each frequent word's probability without context, and
-        ``runs`` the frequent sequences: length, key, the key of the words
-        before the last, the key without the first word, and count.
-        """
-        single = sequence_keys(np.arange(len(words)), np.ones(len(words), bool))[0][1]
-        p, counts, kept, weight = dict(zip(single.tolist(), root.tolist(), strict=True)), {}, {}, {}
-        for length, level in runs.groupby("length", sort=True):
-            counts.update(zip(level["key"].tolist(), level["n"].tolist(), strict=True))
-            if length == 1:
-                continue
-            shorter = np.array([p.get(k, 0.0) for k in level["suffix"].tolist()])
-            # where the suffix was not retained, its own suffix predicts; keys of dropped states hold that value
-            total = np.array([counts[k] for k in level["context"].tolist()], float)
-            own = (level["n"].to_numpy() - 0.5) / total
-            table = pd.DataFrame({"context": level["context"].to_numpy(), "key": level["key"].to_numpy(), "own": own, "shorter": shorter, "total": total})
-            table["nats"] = table["total"] * table["own"] * np.log(table["own"] / table["shorter"])
-            sums = table.groupby("context")[["own", "shorter", "total", "nats"]].agg({"own": "sum", "shorter": "sum", "total": "first", "nats": "sum"})
-            rest, rest_shorter = 1 - sums["own"], np.maximum(1 - sums["shorter"], 1e-9)
-            sums["nats"] += sums["total"] * rest * np.log(rest / rest_shorter)
-            retained = sums["nats"] >= divergence
-            weight.update(zip(sums.index[retained].tolist(), np.log10(rest / rest_shorter)[retained].tolist(), strict=True))
-            stays = table["context"].map(retained).to_numpy()
-            p.update(zip(table["key"].tolist(), np.where(stays, own, shorter).tolist(), strict=True))
-            kept.update(zip(table["key"][stays].tolist(), own[stays].tolist(), strict=True))
-        order = lambda d: (np.array(sorted(d), U), np.array([d[k] for k in sorted(d)], float))
-        (keys, chance), (states, fall_back) = order(kept), order(weight)
-        return cls(words, keys, np.log10(chance), states, fall_back)
-
-    def score(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every token: log10 of its probability or of what falls to the root, and whether the root must add its own."""
-        first = np.zeros(len(ids), bool)
-        first[np.cumsum(sizes) - sizes] = True
-        levels = sequence_keys(ids, first)
-        result, to_root = np.zeros(len(ids)), np.ones(len(ids), bool)
-        for depth in range(DEPTH, 0, -1) if len(self.states) else ():
-            has = np.roll(levels[depth - 1][0], 1) & ~first & to_root
-            at = np.flatnonzero(has)
-            state = levels[depth - 1][1][at - 1]
-            i = np.minimum(np.searchsorted(self.states, state), len(self.states) - 1)
-            known = self.states[i] == state
-            at, i = at[known], i[known]
-            wanted = levels[depth][1][at]
-            j = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-            hit = (self.keys[j] == wanted) & (ids[at] >= 0)
-            result[at] += np.where(hit, self.log_p[j], self.fall_back[i])
-            to_root[at[hit]] = False
-        return result, to_root
-
-
-def count_words(df: DataFrame) -> DataFrame:
-    """(word, n) over whole texts: lower-cased words, and ``END`` once per row."""
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> U(64 - FILTER_BITS)
+    return (bits[place >> U(6)] >> (place & U(63)) & U(1)).astype(bool)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
 
-        def out() -> pa.RecordBatch:
-            rows = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
-            counts.clear()
-            return rows
+def count_runs(train: DataFrame, length: int, shorter: Broadcast | None = None) -> DataFrame:
+    """(key, context, suffix, n) of the runs of ``length`` words in whole texts.
 
-        for batch in small_batches(batches, "text"):
-            counts.update(tokens_of(batch.column("text").to_pylist())[0])
-            if len(counts) > 500_000:
-                yield out()
-        yield out()
+    ``context`` is the key without the last word and ``suffix`` the one without
+    the first. Runs of which either is not in the filter ``shorter`` are left out.
+    """
 
-    return df.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        rows = np.concatenate(held, axis=1)
+        _, where, n = np.unique(rows[0], return_index=True, return_counts=True)
+        for i in range(0, len(n), 1 << 17):
+            part = slice(i, i + (1 << 17))
+            columns = [*rows[:, where[part]].view(np.int64), n[part].astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "context", "suffix", "n"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in small_batches(batches, "text"):
+            levels, _ = runs_of(batch.column("text").to_pylist())
+            valid, key = levels[length - 1]
+            at = np.flatnonzero(valid)
+            if length == 1:
+                rows = np.stack([key, key, key])
+            else:
+                before = levels[length - 2][1]
+                at = at[may_hold(shorter.value, before[at])]
+                at = at[may_hold(shorter.value, before[at - 1])]
+                rows = np.stack([key[at], before[at - 1], before[at]])
+            held.append(rows)
+            size += rows.shape[1]
+            if size >= TOGETHER:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
+
+    found = train.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, context long, suffix long, n long")
+    return found.groupBy("key").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.sum("n").alias("n"))
+
+
+def retained_states(runs: DataFrame, shorter: DataFrame, divergence: float, length: int) -> tuple[DataFrame, DataFrame]:
+    """Runs of one length with the probability ``p`` of their last word, and the contexts that are retained as states.
+
+    A context is retained by its divergence from its suffix, in nats over all
+    its occurrences; otherwise ``p`` is what the suffix predicts. ``log_p`` is
+    set for the words of retained states only. ``fall_back`` is the log10
+    weight with which a state hands over to its suffix.
+    """
+    table = (
+        runs.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+        .join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("shorter")), "suffix")
+        .select("key", "context", "n", "total", "shorter", ((F.col("n") - 0.5) / F.col("total")).alias("own"))
+    )
+    table = stored(table, f"runs-of-{length}")
+    sums = table.groupBy("context").agg(
+        F.first("total").alias("total"),
+        (1 - F.sum("own")).alias("rest"),
+        F.greatest(1 - F.sum("shorter"), F.lit(1e-9)).alias("rest_shorter"),
+        F.sum(F.expr("total * own * ln(own / shorter)")).alias("nats"),
+    )
+    kept = sums.where(F.expr("nats + total * rest * ln(rest / rest_shorter)") >= divergence)
+    states = stored(kept.select(F.col("context").alias("key"), F.expr("log10(rest / rest_shorter)").alias("fall_back")), f"states-of-{length - 1}")
+    known = table.join(states.withColumnRenamed("key", "context"), "context", "left")
+    p = F.when(F.col("fall_back").isNotNull(), F.col("own"))
+    return stored(known.select("key", "n", F.coalesce(p, "shorter").alias("p"), F.log10(p).alias("log_p")), f"chances-of-{length}"), states
 
-def frequent_runs(train: DataFrame, words: Broadcast, rarest: float, least: int) -> DataFrame:
-    """(length, key, context, suffix, n) of every run of words that occurs ``least`` times in all texts.
 
-    A run that makes up ``rarest`` of all tokens does so in one part of the
-    texts at least, so a first pass takes the candidates of each part, and a
-    second one counts the candidates everywhere.
-    """
-    texts = train.select(F.col("text").cast("string").alias("text"))
-    schema = "length int, key long, context long, suffix long, n long"
-
-    def counted(wanted: Broadcast | None):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number, held, size = {w: i for i, w in enumerate(words.value)}, [], 0
-            for batch in small_batches(batches, "text"):
-                flat, sizes = tokens_of(batch.column("text").to_pylist())
-                first = np.zeros(len(flat), bool)
-                first[np.cumsum(sizes) - sizes] = True
-                held.append((np.array([number.get(w, -1) for w in flat], np.int32), first))
-                size += len(flat)
-                if size >= TOGETHER:
-                    yield from tables(*map(np.concatenate, zip(*held, strict=True)))
-                    held, size = [], 0
-            if held:
-                yield from tables(*map(np.concatenate, zip(*held, strict=True)))
-
-        def tables(ids: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
-            levels = sequence_keys(ids, first)
-            for depth, (valid, keys) in enumerate(levels):
-                at = np.flatnonzero(valid)
-                if wanted is not None:
-                    i = np.minimum(np.searchsorted(wanted.value, keys[at]), len(wanted.value) - 1)
-                    at = at[wanted.value[i] == keys[at]]
-                found, where, n = np.unique(keys[at], return_index=True, return_counts=True)
-                if wanted is None:
-                    often = n >= max(2, rarest * len(ids))
-                    found, where, n = found[often], where[often], n[often]
-                where = at[where]
-                context, suffix = (levels[depth - 1][1][where - 1], levels[depth - 1][1][where]) if depth else (found, found)
-                columns = [np.full(len(found), depth + 1, np.int32), found.view(np.int64), context.view(np.int64), suffix.view(np.int64), n.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["length", "key", "context", "suffix", "n"])
-
-        return texts.mapInArrow(run, schema).groupBy("key").agg(*[F.first(c).alias(c) for c in ("length", "context", "suffix")], F.sum("n").alias("n"))
-
-    found = counted(None).select("key").toPandas()["key"].to_numpy(np.int64).view(U)
-    return counted(train.sparkSession.sparkContext.broadcast(np.sort(found))).where(F.col("n") >= least) if len(found) else counted(None)
-
-
-def score_texts(df: DataFrame, train: DataFrame, rarest: float = 4e-6, divergence: float = 20.0) -> DataFrame:
+def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: float = 20.0) -> DataFrame:
     """Score whole texts of ``df`` by a tree and word counts learned from all of ``train``.
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (log10 probability by smoothed word
-    counts alone) and score (by the tree). Words and contexts that make up
-    ``rarest`` of all tokens form the tree, so it holds 1 / ``rarest`` of each
-    length at most and can travel to every task. A text's other words meet
-    their counts in a join, so no vocabulary has to fit one machine. NULL
-    texts count as empty: one end. Rows that repeat a doc_id each get a row.
+    counts alone) and score (by the tree). Runs of words that occur ``least``
+    times form the tree, however large the corpus is. NULL texts count as
+    empty: one end. Rows that repeat a doc_id each get a row.
     """
-    spark = df.sparkSession
-    counts = stored(count_words(train), "word-counts")
-    tokens, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first()
+    send = df.sparkSession.sparkContext.broadcast
+    words = stored(count_runs(train, 1).select("key", "n"), "word-counts")
+    tokens, distinct, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first()
     divisor = float(np.log10(tokens + 0.5 * (distinct + 1)))
     # absolute discounting: each known word gives up a part of one count to the unknown
     discount = once / (once + 2 * twice) if once and twice else 0.5
     unknown = max(discount * distinct, 0.5) / max(tokens, 1)
-    least = max(2, int(rarest * tokens))
-    top = counts.where(F.col("n") >= least).toPandas()
-    head, n = [bytes(w) for w in top["word"]], top["n"].to_numpy(float)
-    root = (n - discount) / max(tokens, 1)
-    runs = frequent_runs(train, spark.sparkContext.broadcast(head), rarest, least).toPandas() if head else pd.DataFrame({"length": []})
-    for c in ("key", "context", "suffix") if len(runs) else ():
-        runs[c] = runs[c].to_numpy(np.int64).view(U)
-    sent = spark.sparkContext.broadcast((SuffixTree.grown(head, root, runs, divergence), np.log10(root), np.log10(n + 0.5)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, root, base = sent.value
-        number = {w: i for i, w in enumerate(tree.words)}
-        root, base = np.append(root, 0.0), np.append(base, 0.0)
-        for batch in small_batches(batches, "text"):
-            flat, sizes = tokens_of(batch.column("text").to_pylist())
-            ids = np.array([number.get(w, -1) for w in flat], np.int32)
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            log_p, to_root = tree.score(ids, sizes)
-            log_p[to_root] += root[ids[to_root]]
-            rare = np.flatnonzero(ids < 0)
-            cuts = np.searchsorted(doc[rare], np.arange(len(sizes) + 1))
-            values = {"n_tokens": sizes, "base": np.bincount(doc, base[ids], len(sizes)), "tree": np.bincount(doc, log_p, len(sizes))}
-            rest = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array([flat[i] for i in rare.tolist()], pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), *map(pa.array, values.values()), rest], names=["doc_id", "row", *values, "rare"])
-
-    schema = "doc_id long, row long, n_tokens long, base double, tree double, rare array<binary>"
-    rows = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string").alias("text"))
-    marked = stored(rows.mapInArrow(run, schema), "scored-texts")
-    each = marked.select("row", F.explode("rare").alias("word"))
-    found = each.join(counts.where(F.col("n") < least), "word").groupBy("row").agg(
-        F.count("*").alias("n_rare"),
-        F.sum(F.log10(F.col("n") + 0.5)).alias("base_rare"),
-        F.sum(F.log10((F.col("n") - discount) / float(max(tokens, 1)))).alias("tree_rare"),
-    )
-    rare, unseen = F.coalesce("n_rare", F.lit(0)), F.size("rare") - F.coalesce("n_rare", F.lit(0))
-    return marked.join(found, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + rare).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("base_rare", F.lit(0.0)) + unseen * float(np.log10(0.5)) - F.col("n_tokens") * divisor).alias("base_score"),
-        (F.col("tree") + F.coalesce("tree_rare", F.lit(0.0)) + unseen * float(np.log10(unknown))).alias("score"),
-    )
+    entry = lambda kind, value: (F.lit(kind).alias("kind"), "key", F.col(value).cast("double").alias("value"))
+    tree = words.select(*entry("n", "n"))
+    shorter = words.where(F.col("n") >= least).withColumn("p", (F.col("n") - discount) / float(max(tokens, 1)))
+    filters = [send(key_filter(shorter))]
+    for length in range(2, DEPTH + 2):
+        runs = count_runs(train, length, filters[-1]).where(F.col("n") >= least)
+        shorter, states = retained_states(runs, shorter, divergence, length)
+        filters.append(send(key_filter(shorter)))
+        tree = tree.union(shorter.where("log_p IS NOT NULL").select(*entry("log_p", "log_p"))).union(states.select(*entry("fall_back", "fall_back")))
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, batch in enumerate(small_batches(batches, "text")):
+            block = np.full(batch.num_rows, TaskContext.get().partitionId() << 32 | i, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(block), *batch.columns], names=["block", "doc_id", "text"])
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, texts = batch.column("block").to_numpy(), batch.column("text")
+            for block in np.unique(blocks):
+                levels, _ = runs_of(texts.filter(pa.array(blocks == block)).to_pylist())
+                for depth, (valid, keys) in enumerate(levels):
+                    keys = np.unique(keys[valid])
+                    keys = keys[may_hold(filters[depth].value, keys)] if depth else keys
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys.view(np.int64))], names=["block", "key"])
+
+    def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        levels, sizes = runs_of(texts["text"].to_pylist())
+        kinds, keys, values = entries["kind"].to_numpy(), entries["key"].to_numpy().view(U), entries["value"].to_numpy()
+
+        def found(kind: str, wanted: np.ndarray) -> np.ndarray:
+            """The tree's value for each key, NaN where it has none."""
+            own = np.flatnonzero(kinds == kind)
+            if not len(own):
+                return np.full(len(wanted), np.nan)
+            own = own[np.argsort(keys[own])]
+            i = np.minimum(np.searchsorted(keys[own], wanted), len(own) - 1)
+            return np.where(keys[own][i] == wanted, values[own][i], np.nan)
+
+        n = np.nan_to_num(found("n", levels[0][1]))
+        log_p, to_root = np.zeros(len(n)), np.ones(len(n), bool)
+        for depth in range(DEPTH, 0, -1):
+            at = np.flatnonzero(levels[depth][0] & to_root)
+            fall_back = found("fall_back", levels[depth - 1][1][at - 1])
+            at, fall_back = at[~np.isnan(fall_back)], fall_back[~np.isnan(fall_back)]
+            own = found("log_p", levels[depth][1][at])
+            log_p[at] += np.where(np.isnan(own), fall_back, own)
+            to_root[at[~np.isnan(own)]] = False
+        log_p[to_root] += np.log10(np.where(n > 0, (n - discount) / max(tokens, 1), unknown))[to_root]
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+        total = lambda each: np.bincount(doc, each, len(sizes))
+        columns = [texts["doc_id"], sizes, total(n > 0).astype(np.int64), np.full(len(sizes), tokens), total(np.log10(n + 0.5)) - sizes * divisor, total(log_p)]
+        return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    rows = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    blocks = stored(rows.mapInArrow(in_blocks, "block long, doc_id long, text string"), "text-blocks")
+    entries = blocks.mapInArrow(wanted, "block long, key long").join(tree, "key").select("block", "kind", "key", "value")
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, schema)

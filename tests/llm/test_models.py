@@ -98,3 +98,12 @@ def test_scores_without_training_rows(spark):
     rows = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(rows, rows.where("false")).collect()}
     assert {i: (r.n_tokens, r.n_known, r.train_tokens) for i, r in found.items()} == {1: (3, 0, 0), 2: (1, 0, 0)}
+
+
+def test_runs_count_however_large_and_scattered_the_corpus_is(spark):
+    # made up: a run of words that occurs six times, each time in another part of two million tokens
+    texts = [f"{'filler ' * 330_000}" if i % 2 else "seldom seen words" for i in range(12)]
+    train = spark.createDataFrame(spark.sparkContext.parallelize([(i, t) for i, t in enumerate(texts)], 12), "doc_id long, text string")
+    [row] = language_model.score_texts(spark.createDataFrame([(1, "seldom seen words")], "doc_id long, text string"), train).collect()
+    p_seldom = math.log10((6 - 0.5) / row.train_tokens)
+    assert row.score == pytest.approx(p_seldom + 3 * math.log10(5.5 / 6), abs=0.01)
