@@ -7,7 +7,8 @@ wherever they stand. Equal segments are one suffix class and need no further
 comparison. All other segments that share a gram meet in one task, which sorts
 their suffixes with a difference cover: triples at two of three places are
 sorted and named, the names are ranked by recursion, the remaining suffixes
-are merged in, and neighbours in that order are compared.
+are merged in, and neighbours in that order are compared. Where a gram has more
+segments than one array takes, its strings are dealt out and compared one by one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +29,12 @@ WINDOW = 100
 GRAM = 32
 #: Bytes of a text that are cut into segments at a time.
 PIECE = 4 << 20
-#: Segments that share a gram and are sorted together at most; more are dealt out by their strings.
-TOGETHER = 4000
-#: Bytes of segments that one suffix array covers, unless a single gram has more.
+#: Bytes of segments that share a gram and are sorted together at most; more are dealt out by their strings.
+TOGETHER = 1 << 19
+#: Bytes of segments from which on a suffix array takes no further gram.
 ARRAY_BYTES = 1 << 19
+#: Symbols that a suffix array has fewer than, so that three names fit 64 bits.
+MOST_SYMBOLS = 1 << 20
 NO_ID = -(2**63)
 U = np.uint64
 
@@ -89,9 +92,11 @@ def prefix_ranks(symbols: np.ndarray, reach: int) -> np.ndarray:
 
     Suffixes that differ in these symbols have ranks in their order; those
     that don't have ranks next to each other. Symbols are positive, 0 ends
-    a string, and there are fewer than 2**20.
+    a string, and there are fewer than MOST_SYMBOLS.
     """
     n = len(symbols)
+    if n >= MOST_SYMBOLS:
+        raise ValueError(f"{n} symbols are too many for one suffix array")
     if n < 4:
         padded = [tuple(symbols[i:].tolist()) for i in range(n)]
         return np.array([sorted(padded).index(s) for s in padded], np.int64)
@@ -130,12 +135,11 @@ def prefix_ranks(symbols: np.ndarray, reach: int) -> np.ndarray:
     return result
 
 
-def repeated_strings(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, judged: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def repeated_strings(pieces: list[bytes], order: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Strings of the pieces that also start earlier in them: the piece and the place in its text of each.
 
-    ``ids`` and ``starts`` say where each piece stands; an earlier start has a
-    smaller id, or the same id and a smaller start. ``judged`` limits the
-    strings that are looked at, in order of pieces and places.
+    ``order`` and ``starts`` say where each piece stands: its text's place among
+    all texts and its place in that text. No two pieces share a start.
     """
     raw = np.frombuffer(b"\0".join([*pieces, b"\0" * 8]), np.uint8)
     sizes = np.array([len(p) for p in pieces]) + 1
@@ -145,65 +149,49 @@ def repeated_strings(pieces: list[bytes], ids: np.ndarray, starts: np.ndarray, j
     counts = sizes - WINDOW
     piece = np.repeat(np.arange(len(pieces)), counts)
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    if judged is not None:
-        piece, offset = piece[judged], offset[judged]
     at = begins[piece] + offset
-    order = np.argsort(prefix_ranks(symbols, WINDOW)[at], kind="stable")
-    piece, offset, at = piece[order], offset[order], at[order]
+    ranked = np.argsort(prefix_ranks(symbols, WINDOW)[at], kind="stable")
+    piece, offset, at = piece[ranked], offset[ranked], at[ranked]
     words = np.zeros(len(symbols), U)  # 8 bytes from each place on
     for i in range(8):
         words |= raw[i : i + len(symbols)].astype(U) << U(8 * i)
-    same = np.ones(len(at) - 1, bool) if len(at) else np.empty(0, bool)
+    same = np.ones(len(at) - 1, bool)
     for i in [*range(0, WINDOW - 8, 8), WINDOW - 8]:
         left = np.flatnonzero(same)
         same[left] = words[at[left] + i] == words[at[left + 1] + i]
-    run = np.cumsum(np.append(True, ~same))[: len(at)]
-    own, start = ids[piece], starts[piece] + offset
-    order = np.lexsort((start, own, run))
-    first = np.flatnonzero(np.append(True, np.diff(run[order]) > 0))[: len(at)]
-    of = np.repeat(first, np.diff(np.append(first, len(at))))
-    later = (own[order] != own[order][of]) | (start[order] != start[order][of])
-    return piece[order][later], start[order][later]
+    run = np.cumsum(np.append(True, ~same))
+    start = starts[piece] + offset
+    placed = np.lexsort((start, order[piece], run))
+    later = np.append(False, np.diff(run[placed]) == 0)
+    return piece[placed][later], start[placed][later]
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
 
 
-def _order_id() -> Column:
-    """doc_id as a 64-bit integer, the smallest one for NULL."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-
-
-def _mark(texts: list[bytes]) -> np.ndarray:
-    """24 bits of each text's checksum, to tell rows apart that share an id."""
-    return np.array([crc32(t) & 0xFFFFFF for t in texts], np.int64)
-
-
 def _all_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments by gram; within a batch only the first of equal segments stays open, so copies meet as few rows."""
     for batch in small_batches(batches, "text", PIECE):
         texts = [t or b"" for t in batch.column("text").to_pylist()]
-        ids, marks, many = batch.column("doc_id").to_numpy(), _mark(texts), len(texts) > 1
+        ids, rows, many = batch.column("doc_id").to_numpy(), batch.column("_row").to_numpy(), len(texts) > 1
         for begin in range(0, max(len(texts[0]) - WINDOW + 1, 1), PIECE) if not many else (0,):
             text, start, count, gram, content = segments(texts if many else [texts[0][begin : begin + PIECE + WINDOW - 1]])
-            own, at = ids[text], (start + begin) << 31 | (count - 1) << 24 | marks[text]
-            order = np.lexsort((at, own, content))
-            text, own, at, gram, content = text[order], own[order], at[order], gram[order], content[order]
-            new = np.append(True, content[1:] != content[:-1])[: len(at)]
-            first = np.repeat(np.flatnonzero(new), np.diff(np.append(np.flatnonzero(new), len(at))))
-            copy = (own != own[first]) | (at >> 31 != at[first] >> 31)
-            gram = np.where(copy, _mix(own.view(U), at.view(U)), gram)  # copies go anywhere
-            yield _batch(gram=gram.view(np.int64), content=content.view(np.int64), doc_id=own, at=at, copy=copy)
+            own, row, at = ids[text], rows[text], (start + begin) << 7 | (count - 1)
+            order = np.lexsort((at, row, own, content))
+            own, row, at, gram, content = own[order], row[order], at[order], gram[order], content[order]
+            copy = np.append(False, content[1:] == content[:-1])[: len(at)]
+            gram = np.where(copy, _mix(row.view(U), at.view(U)), gram)  # copies go anywhere
+            yield _batch(gram=gram.view(np.int64), content=content.view(np.int64), doc_id=own, _row=row, at=at, copy=copy)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of segments in order of gram, content and place: copies of an earlier one, and classes that share a gram with others."""
-    names = ("gram", "content", "doc_id", "at")
+    names = ("gram", "content", "_row", "at")
     before = None  # first row of the last class, and whether its gram had another class before
 
     def out(rows: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
-        return _batch(gram=rows[0], doc_id=rows[2], at=rows[3], found=found)
+        return _batch(gram=rows[0], _row=rows[2], at=rows[3], found=found)
 
     for batch in batches:
         rows, copy = np.stack([batch.column(c).to_numpy() for c in names]), batch.column("copy").to_numpy(zero_copy_only=False)
@@ -216,9 +204,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, shared = np.concatenate([before[0], rows], axis=1), before[1]
         new = np.append(True, (rows[0, 1:] != rows[0, :-1]) | (rows[1, 1:] != rows[1, :-1]))
         heads = np.flatnonzero(new)
-        first = np.repeat(heads, np.diff(np.append(heads, rows.shape[1])))
-        later = (rows[2] != rows[2, first]) | (rows[3] >> 31 != rows[3, first] >> 31)
-        yield out(rows[:, later], np.ones(later.sum(), bool))
+        yield out(rows[:, ~new], np.ones((~new).sum(), bool))
         same = rows[0, heads[1:]] == rows[0, heads[:-1]]
         several = np.append(same, False) | np.append(shared, same)
         several[-1] = False
@@ -230,50 +216,62 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the listed segments out of their texts; one of a very common gram goes to each part that judges a string of it."""
+    """Cut the listed segments out of their texts, as part 0 of their gram; those of a very common gram string by string, each to a part of its own."""
+    kinds = {"gram": pa.int64(), "part": pa.int64(), "doc_id": pa.int64(), "_row": pa.int64(), "at": pa.int64(), "piece": pa.binary()}
+
+    def out(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
+
     for batch in small_batches(batches, "text"):
-        texts = [t or b"" for t in batch.column("text").to_pylist()]
         rows = []
-        for doc_id, text, mark, listed in zip(batch.column("doc_id").to_pylist(), texts, _mark(texts).tolist(), batch.column("listed").to_pylist(), strict=True):
+        for doc_id, row, text, listed in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "_row", "text", "listed")], strict=True):
             for x in listed:
-                if x["at"] & 0xFFFFFF == mark:
-                    start, count = x["at"] >> 31, (x["at"] >> 24 & 127) + 1
-                    piece = text[start : start + count - 1 + WINDOW]
-                    parts = {_part(piece, i, x["parts"]) for i in range(count)} if x["parts"] > 1 else (0,)
-                    rows += [(x["gram"], part, x["parts"], doc_id, x["at"], piece) for part in parts]
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["gram", "part", "parts", "doc_id", "at", "piece"])
-
-
-def _part(piece: bytes, place: int, parts: int) -> int:
-    return crc32(piece[place : place + WINDOW]) % parts
+                start, count = x["at"] >> 7, (x["at"] & 127) + 1
+                if x["common"]:
+                    strings = [(i << 7, text[i : i + WINDOW]) for i in range(start, start + count)]
+                    rows += [(x["gram"], crc32(string) + 1, doc_id, row, at, string) for at, string in strings]
+                else:
+                    rows.append((x["gram"], 0, doc_id, row, x["at"], text[start : start + count - 1 + WINDOW]))
+            if len(rows) > 50_000:
+                yield out(rows)
+                rows = []
+        yield out(rows)
 
 
 def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated strings among segments that come in order of gram and part."""
+    """Repeated strings among pieces that come in order of gram, part, content and place."""
 
     def found(rows: list[dict]) -> pa.RecordBatch:
-        at = np.array([r["at"] for r in rows], np.int64)
-        ids, judged = np.array([r["doc_id"] for r in rows], np.int64), None
-        if any(r["parts"] > 1 for r in rows):
-            judged = np.array([r["parts"] == 1 or _part(r["piece"], i, r["parts"]) == r["part"] for r in rows for i in range(len(r["piece"]) - WINDOW + 1)])
-        piece, start = repeated_strings([r["piece"] for r in rows], ids, at >> 31, judged)
-        order = np.lexsort((start, piece))
-        piece, start = piece[order], start[order]
+        own, at = np.array([r["_row"] for r in rows], np.int64), np.array([r["at"] for r in rows], np.int64)
+        order = np.empty(len(rows), np.int64)
+        order[np.lexsort((own, [r["doc_id"] for r in rows]))] = np.arange(len(rows))
+        first = {}  # pieces of one text have one place
+        order = np.array([first.setdefault(r, o) for r, o in zip(own.tolist(), order.tolist(), strict=True)])
+        piece, start = repeated_strings([r["piece"] for r in rows], order, at >> 7)
+        placed = np.lexsort((start, piece))
+        piece, start = piece[placed], start[placed]
         new = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (start[1:] != start[:-1] + 1))[: len(piece)])
         count = np.diff(np.append(new, len(piece)))
-        return _batch(doc_id=ids[piece[new]], at=start[new] << 31 | (count - 1) << 24 | at[piece[new]] & 0xFFFFFF)
+        return _batch(_row=own[piece[new]], at=start[new] << 7 | (count - 1))
 
-    held, size, last = [], 0, None
+    held, size, last, string = [], 0, None, None
     for batch in batches:
+        copies = []
         for row in batch.to_pylist():
-            if size >= ARRAY_BYTES and (row["gram"], row["part"]) != last:
+            if row["part"]:
+                if (row["gram"], row["piece"]) == string:
+                    copies.append((row["_row"], row["at"]))
+                string = row["gram"], row["piece"]
+                continue
+            if size >= ARRAY_BYTES and row["gram"] != last:
                 yield found(held)
                 held, size = [], 0
             held.append(row)
             size += len(row["piece"]) + 1
-            last = row["gram"], row["part"]
+            last = row["gram"]
+        if copies:
+            yield _batch(**dict(zip(("_row", "at"), np.array(copies, np.int64).T.copy(), strict=True)))
     if held:
         yield found(held)
 
@@ -284,10 +282,10 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         rows = []
         texts = [t or b"" for t in batch.column("text").to_pylist()]
-        for text, mark, listed in zip(texts, _mark(texts).tolist(), batch.column("listed").to_pylist(), strict=True):
-            at = np.sort(np.array([a for a in listed or () if a & 0xFFFFFF == mark], np.int64))
+        for text, listed in zip(texts, batch.column("listed").to_pylist(), strict=True):
+            at = np.sort(np.array(listed or (), np.int64))
             spans, kept, done = [], [], 0
-            for start, stop in zip((at >> 31).tolist(), ((at >> 31) + (at >> 24 & 127) + WINDOW).tolist(), strict=True):
+            for start, stop in zip((at >> 7).tolist(), ((at >> 7) + (at & 127) + WINDOW).tolist(), strict=True):
                 if spans and start <= spans[-1][1]:
                     spans[-1][1] = max(stop, spans[-1][1])
                 else:
@@ -308,23 +306,22 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     kept, the remaining UTF-8 bytes, in place of the text and of columns that
     had these names. Texts are compared as they came
     in. NULL texts count as empty. NULL ids come before all others. Rows with
-    the same id stand at the same place, so copies at the same start in them
-    don't remove each other.
+    the same id, or with none, follow each other in the order they are stored.
     """
-    rows = df.select(_order_id(), F.col(text).cast("binary").alias("text"))
-    found = rows.mapInArrow(_all_segments, "gram long, content long, doc_id long, at long, copy boolean")
-    order = ("gram", "content", "doc_id", "at")
-    compared = stored(found.repartition("gram").sortWithinPartitions(*order).mapInArrow(_compared, "gram long, doc_id long, at long, found boolean"), "segments")
+    numbered = stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    rows = numbered.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "_row", F.col(text).cast("binary").alias("text"))
+    found = rows.mapInArrow(_all_segments, "gram long, content long, doc_id long, _row long, at long, copy boolean")
+    order = ("gram", "content", "doc_id", "_row", "at")
+    compared = stored(found.repartition("gram").sortWithinPartitions(*order).mapInArrow(_compared, "gram long, _row long, at long, found boolean"), "segments")
     opened = compared.where("NOT found")
-    common = opened.groupBy("gram").count().where(F.col("count") > TOGETHER).select("gram", F.ceil(F.col("count") / TOGETHER).alias("parts"))
-    listed = opened.join(common, "gram", "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("gram", "at", F.coalesce("parts", F.lit(1)).cast("long").alias("parts"))).alias("listed")
-    )
-    pieces = rows.join(listed, "doc_id").mapInArrow(_with_bytes, "gram long, part long, parts long, doc_id long, at long, piece binary")
-    shared = pieces.repartition("gram", "part").sortWithinPartitions("gram", "part").mapInArrow(_sorted_suffixes, "doc_id long, at long")
-    repeats = compared.where("found").select("doc_id", "at").union(shared).groupBy("doc_id").agg(F.collect_list("at").alias("listed"))
+    size = F.col("at").bitwiseAND(F.lit(127)) + WINDOW + 1
+    common = opened.groupBy("gram").agg(F.sum(size).alias("size")).where(F.col("size") > TOGETHER).select("gram", F.lit(True).alias("common"))
+    listed = opened.join(common, "gram", "left").groupBy("_row").agg(F.collect_list(F.struct("gram", "at", F.coalesce("common", F.lit(False)).alias("common"))).alias("listed"))
+    pieces = rows.join(listed, "_row").mapInArrow(_with_bytes, "gram long, part long, doc_id long, _row long, at long, piece binary")
+    shared = pieces.repartition("gram", "part").sortWithinPartitions("gram", "part", "piece", "doc_id", "_row", "at").mapInArrow(_sorted_suffixes, "_row long, at long")
+    repeats = compared.where("found").select("_row", "at").union(shared).groupBy("_row").agg(F.collect_list("at").alias("listed"))
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     others = [f for f in df.schema.fields if f.name not in (text, *names)]
-    whole = df.select(_order_id(), F.col(text).cast("binary").alias("text"), F.struct(*[f.name for f in others]).alias("row"))
+    whole = numbered.select("_row", F.col(text).cast("binary").alias("text"), F.struct(*[f.name for f in others]).alias("row"))
     schema = T.StructType([T.StructField("row", T.StructType(others)), *[T.StructField(n, T.LongType()) for n in names[:3]], T.StructField("kept", T.BinaryType())])
-    return whole.join(repeats, "doc_id", "left").mapInArrow(_without, schema).select("row.*", *names)
+    return whole.join(repeats, "_row", "left").mapInArrow(_without, schema).select("row.*", *names)

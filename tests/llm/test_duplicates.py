@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from saleskit.llm import near_duplicates, repeated_passages
@@ -124,6 +125,19 @@ def test_suffix_ranks_order_prefixes():
     assert sorted(range(len(symbols)), key=lambda i: ranks[i]) == sorted(range(len(symbols)), key=lambda i: suffixes[i])
 
 
+def test_too_many_symbols_for_one_array_are_refused():
+    with pytest.raises(ValueError):
+        repeated_passages.prefix_ranks(np.ones(repeated_passages.MOST_SYMBOLS, np.int64), 1)
+
+
+def test_rows_without_an_own_id_are_told_apart(spark):
+    rng = random.Random(12)
+    one, other = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    rows = [(None, one), (None, one), (None, "x" + one), (7, other), (7, other), (8, one + other)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(bytes(r.kept).decode() for r in found if len(r.kept) > 1) == sorted([one, other])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
