@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from saleskit.llm.common import stored
 
-#: Where a paragraph ends: at a line end, and after sentences that end in a vowel, which cuts long lines by content.
-PARAGRAPH_END = r"(?<=\n|[aeiou][.!?] )"
+#: Where a paragraph ends: at a line end and after a sentence of any script.
+PARAGRAPH_END = r"(?<=\n|[.!?…؟۔।॥።։]\s|[。！？｡])"
+#: Characters from which on a paragraph is cut by its content, and of how many places one is chosen.
+LONG, EVERY = 160, 32
+#: A cut comes at least after so many characters of a paragraph, also where its content repeats.
+LONGEST = 512
 TABLES, SLOTS = 4, 16
 CHECK_BITS = 24
 ROUNDS = 12
@@ -34,9 +38,24 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(_bits(digest, CHECK_BITS, -1)).bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
 
 
+def _cut_by_content(paragraph: Column) -> Column:
+    """Cut a long paragraph where the hash of the four characters before says so, which needs no words or spaces."""
+
+    def chosen(c: Column, i: Column) -> Column:
+        return (F.pmod(F.xxhash64(*[F.get(c, i - k) for k in (4, 3, 2, 1)]), F.lit(EVERY)) == 0) | (i % LONGEST == 0)
+
+    def pieces(c: Column) -> Column:
+        ends = F.concat(F.filter(F.sequence(F.lit(4), F.size(c) - 1), lambda i: chosen(c, i)), F.array(F.size(c)))
+        piece = lambda ends: F.transform(ends, lambda end, k: F.array_join(F.slice(c, F.coalesce(F.get(ends, k - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, k - 1), F.lit(0))), ""))
+        return F.transform(F.array(ends), piece)[0]
+
+    return F.transform(F.array(F.split(paragraph, "")), pieces)[0]
+
+
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; an empty text has none."""
-    parts = F.filter(F.split(text, PARAGRAPH_END), lambda p: p != "")
+    whole = F.filter(F.split(text, PARAGRAPH_END), lambda p: p != "")
+    parts = F.flatten(F.transform(whole, lambda p: F.when(F.length(p) < LONG, F.array(p)).otherwise(_cut_by_content(p))))
     own = lambda p: F.xxhash64(p).bitwiseAND(F.lit(-1 << CHECK_BITS))
     return F.array_distinct(F.transform(F.transform(parts, own), lambda d: d.bitwiseOR(_check(d))))
 

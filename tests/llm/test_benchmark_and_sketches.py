@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from saleskit.llm import decontamination, document_sketches
 
@@ -75,5 +76,18 @@ def test_edited_texts_and_likeness(spark):
     assert len({r.fingerprint for r in found.values()}) == len({t or "" for t in texts.values()})
 
 
+def test_unchanged_parts_show_in_any_script_and_in_long_lines(spark):
+    rng = random.Random(10)
+    some = lambda letters, n: "".join(rng.choices(letters, k=n))
+    # made-up texts: sentences that end in consonants, Cyrillic and Chinese characters, and lines without any end
+    texts = {1: " ".join(some("bcdfg ", 40) + "." for _ in range(40)), 2: " ".join(some("жопланикра ", 40) + "." for _ in range(40))}
+    texts |= {3: "".join(some("天地玄黄宇宙洪荒", 30) + "。" for _ in range(40)), 4: some("天地玄黄宇宙洪荒日月", 2000), 5: some("abcdefgh ", 2000), 6: some("🙂🙃é", 900)}
+    found = document_sketches.compare_with_edited(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    assert all(r.near_edited > 0.5 for r in found)
+    pieces = spark.createDataFrame([*texts.items()], "doc_id long, text string").select("text", document_sketches._cut_by_content(F.col("text")).alias("pieces"))
+    assert all("".join(r.pieces) == r.text for r in pieces.collect())
+
+
 def test_no_documents_have_no_sketches(spark):
     assert document_sketches.compare_with_edited(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
