@@ -14,10 +14,13 @@ from saleskit.llm import (
     language_id,
     language_model,
     near_duplicates,
+    repeated_lines,
     repeated_passages,
+    source_divergence,
     token_files,
     toxicity,
     warc,
+    whitening,
 )
 from saleskit.llm.common import crc32_bucket
 from saleskit.sources.sinks import work_folder
@@ -104,3 +107,34 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, read them back, and report length, digest and record type of each."""
     files = warc.write_archives(_read(spark, folder, "pages"), work_folder(spark, "archives"))
     return warc.read_archives(spark, files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once lines that three documents or more share are removed from all but one."""
+    kept = repeated_lines.drop_repeated_lines(_read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ from each other, and the terms that mark each source."""
+    return source_divergence.source_divergence(_read(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 components of largest variance, each scaled to variance 1: one row per component."""
+    vectors = whitening.whole_vectors(_read(spark, folder, "embeddings"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        names = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], f"vec_id {vectors.schema['vec_id'].dataType.simpleString()}, {names}")
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    components = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return components.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("i")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
