@@ -7,6 +7,8 @@ import csv
 import io
 import os
 
+import pytest
+
 from saleskit.schema import TEXT_COLUMNS
 from saleskit.sources import csv_export
 
@@ -22,35 +24,25 @@ FILES = {
               "5,7,short row\n"),
     "b.csv": (HEADER + "\r\n" + GOOD.replace("1,", "6,", 1) + "\r\n"
               '7,7,Ann,ann@x.com,05/03/2024,11,Books,10.00,2,20.00,cc,Delivered,"2 High St\r\nFlat 3"\r\n'),
+    # Quotes inside bare fields are data, also where they look like a pair or end a line.
+    "d.csv": HEADER + "\n" + GOOD.replace("Books", '6" pipe') + "\n" + GOOD.replace("1,", "9,", 1).replace("1 Main St", 'Door 5"') + "\n"
+              + GOOD.replace("Ann Lee", '"Ann" Lee "A"').replace("Books", f'"{chr(34) * 20_000}"') + "\n"
+              + GOOD.replace("1 Main St", '"Floor 2\n5"" wide,"",\n\nend"') + "\n" + GOOD + "\n",
     "c.csv": HEADER + "\n" + '8,7,Ann,ann@x.com,05/03/2024,11,Books,10.00,2,20.00,cc,Delivered,"open quote\n',
 }
 
 
 def _expected(name, text):
-    """Records by Python's csv module; line numbers from the physical lines."""
-    text = text.removeprefix("﻿")
-    lines = text.split("\n")
-    out, malformed = {}, set()
-    line_no, buf, start, quotes = 0, [], None, 0
-    for line in lines:
-        line_no += 1
-        if start is None:
-            start = line_no
-        buf.append(line)
-        quotes += line.count('"')
-        if quotes % 2:
-            continue
-        record = "\n".join(buf)
-        record = record[:-1] if record.endswith("\r") else record
-        if start > 1 and record != "":
-            fields = next(csv.reader(io.StringIO(record, newline=""), strict=True))
-            if len(fields) == len(TEXT_COLUMNS):
+    """Records by Python's csv module over the whole file; one whose quotes never close is malformed."""
+    out, malformed, start = {}, set(), 1
+    reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    for fields in reader:
+        if start > 1 and fields:
+            if len(fields) == len(TEXT_COLUMNS) and not fields[-1].startswith("open quote"):
                 out[(name, start)] = tuple(f if f != "" else None for f in fields)
             else:
                 malformed.add((name, start))
-        buf, start, quotes = [], None, 0
-    if buf and "\n".join(buf) != "":
-        malformed.add((name, start))
+        start = reader.line_num + 1
     return out, malformed
 
 
@@ -126,3 +118,24 @@ def test_small_blocks_give_the_same_records(spark):
     read = csv_export.parse_export_files(files)
     got = {(r.file_name, r.line_no): tuple(r[c] for c in TEXT_COLUMNS) for r in read.records.collect()}
     assert got == _want_all()[0]
+
+
+@pytest.mark.parametrize("encoding, line_end, bom", [("UTF-16LE", "\n", "\ufeff"), ("UTF-16BE", "\r\n", ""), ("ISO-8859-1", "\r\n", "")])
+def test_other_dialects_give_the_same_values(spark, scratch, encoding, line_end, bom):
+    folder = scratch.removeprefix("file:")
+    os.makedirs(folder)
+    rows = [r for name, text in FILES.items() for r in _expected(name, text)[0].values()]
+    quoted = lambda v: '"' + v.replace('"', '""') + '"' if any(c in v for c in '\t"\r\n') else v
+    lines = ['Sales "export', "\t".join(TEXT_COLUMNS), *("\t".join(quoted(v or "") for v in r) for r in rows), "too\tfew"]
+    with open(os.path.join(folder, "x.txt"), "w", encoding=encoding, newline="") as file:
+        file.write(bom + "".join(line + line_end for line in lines))
+    read = csv_export.read_export(spark, folder, csv_export.Dialect(first_row=3, separator="\t", line_end=line_end, encoding=encoding))
+    found = read.records.orderBy("line_no").collect()
+    assert [tuple(r[c] for c in TEXT_COLUMNS) for r in found] == rows
+    assert found[0].line_no == 3
+    assert [(r.file_name, r.raw_text) for r in read.malformed.collect()] == [("x.txt", "too\tfew")]
+
+
+def test_separators_that_quotes_or_line_ends_need_are_refused():
+    with pytest.raises(ValueError):
+        csv_export.Dialect(separator='"')
