@@ -126,3 +126,8 @@ def join_lines(c: ColumnOrName, sep: str = ", ") -> Column:
 def round_money(c: ColumnOrName, precision: int, scale: int = 2) -> Column:
     """Round an exact decimal half away from zero; NULL if it does not fit."""
     return F.round(_col(c), scale).try_cast(T.DecimalType(precision, scale))
+
+
+def utc_day(c: ColumnOrName) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86_400)).cast("int"))

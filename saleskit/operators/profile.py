@@ -148,3 +148,12 @@ def primary_key_violations(df: DataFrame, key: str = "transaction_id") -> DataFr
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
+
+
+def load_delays(staged: DataFrame, loaded_at: str = "loaded_at", source: str = "source_file") -> DataFrame:
+    """Staged rows per export file and delay, the days from purchase to load in UTC."""
+    days = F.datediff(C.utc_day(loaded_at), C.safe_date("purchase_date"))
+    delay = F.when(days.isNull(), "no date").when(days < 0, "before purchase").when(days == 0, "same day")
+    for most in (30, 120, 400):
+        delay = delay.when(days <= most, f"up to {most} days")
+    return staged.groupBy(source, delay.otherwise("later").alias("delay")).agg(F.count(F.lit(1)).alias("cnt"))

@@ -7,7 +7,7 @@ to one row per map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,6 +74,39 @@ def monthly_revenue_by_category(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by(cleaned: DataFrame, column: str) -> DataFrame:
+    """Rows and net revenue per value of ``column``."""
+    return cleaned.groupBy(column).agg(F.count(F.lit(1)).alias("cnt"), F.sum("total_amount").alias("net_revenue"))
+
+
+def in_order(report: DataFrame, by_measure: bool) -> DataFrame:
+    """A report sorted by its second column, highest first, or by its first; NULL ranks below every value."""
+    label, measure = report.columns[:2]
+    by_label = F.col(label).asc_nulls_first()
+    return report.orderBy(*([F.col(measure).desc_nulls_last()] if by_measure else []), by_label)
+
+
+def positions(stored: DataFrame, name: str) -> DataFrame:
+    """(report, position, label, measure): the first two columns of a report stored in order, with each row's place.
+
+    A sorted report is stored range by range, so a row's place is its index
+    in its file after all rows of the files before. Only the files are counted
+    and nothing is sorted again.
+    """
+    label, measure = stored.columns[:2]
+    rows = stored.select(
+        F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("i"), F.col(label).alias("label"), F.col(measure).alias("measure")
+    )
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("file").count().select("file", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(files, "file").select(
+        F.lit(name).alias("report"),
+        (F.col("before") + F.col("i") + 1).alias("position"),
+        F.col("label").cast("string").alias("label"),
+        F.col("measure").cast("decimal(22,2)").alias("measure"),
+    )
+
+
 def revenue_sql(spark: SparkSession, query: str, view: str = VIEW_NAME) -> DataFrame:
     """Run one of the analysts' revenue queries over the registered view."""
     return spark.sql(query.format(view=view))

@@ -66,6 +66,13 @@ def type_rows(deduped: DataFrame, rules: Rules | None = None) -> DataFrame:
     )
 
 
+def constraint_breaks(rules: Rules) -> list[Column]:
+    """Typed rows that break each constraint, one count per constraint and named after it."""
+    missing = {f"{c} is required": F.col(c).isNull() for c in rules.required}
+    too_long = {f"{c} has at most {w} characters": F.length(c) > w for c, w in rules.widths.items()}
+    return [F.count_if(test).alias(name) for name, test in (missing | too_long).items()]
+
+
 def valid_rows(typed: DataFrame) -> DataFrame:
     """Rows that meet every constraint: _ingest_seq and the 13 typed columns."""
     ok = F.col(MISSING).isNull() & F.col(TOO_LONG).isNull()

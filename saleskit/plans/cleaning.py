@@ -23,13 +23,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from saleskit.functions import columns as C
 from saleskit.operators import repair
 from saleskit.operators.dedup import deduplicate, raw_key
-from saleskit.operators.typing import RAW, rejects, type_rows, valid_rows
+from saleskit.operators.typing import RAW, constraint_breaks, rejects, type_rows, valid_rows
 from saleskit.schema import CLEANED_COLUMNS, SEQ, TEXT_COLUMNS, Rules
 
 
@@ -43,12 +43,19 @@ class Cleaning:
     """The cleaning plan over one staged frame (``_ingest_seq`` + 13 text columns).
 
     With ``deduplicated`` set, ``raw`` already holds one row per raw id (as
-    the streaming plan delivers it) and the dedup step is skipped.
+    the streaming plan delivers it) and the dedup step is skipped. A given
+    ``violations`` counts the survivors that break each constraint while any
+    stage is computed.
+
+    The load position may be any value that orders the rows. A struct that
+    begins with the position carries further columns of the staged row
+    through the plan, without a join.
     """
 
     raw: DataFrame
     rules: Rules = Rules()
     deduplicated: bool = False
+    violations: Observation | None = None
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -60,9 +67,9 @@ class Cleaning:
         repeating the parsing.
         """
         rows = type_rows(self.raw, self.rules)
-        if self.deduplicated:
-            return rows
-        return deduplicate(rows, [raw_key(f"{RAW}.transaction_id")])
+        if not self.deduplicated:
+            rows = deduplicate(rows, [raw_key(f"{RAW}.transaction_id")])
+        return rows.observe(self.violations, *constraint_breaks(self.rules)) if self.violations else rows
 
     @cached_property
     def deduped(self) -> DataFrame:

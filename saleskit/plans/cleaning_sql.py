@@ -380,3 +380,93 @@ REJECT_REASON_COUNTS = f"""
 WITH rejected AS ({REJECTED_ROWS})
 SELECT reason, count(*) AS cnt FROM (SELECT unnest(string_split(reason, ',')) AS reason FROM rejected)
 GROUP BY reason"""
+
+
+CUSTOMER_REVENUE = STAGES + """
+SELECT customer_id, count(*) AS cnt, CAST(sum(total_amount) AS DECIMAL(22,2)) AS net_revenue FROM cleaned GROUP BY 1"""
+LOAD_DELAYS = f"""
+SELECT source_file, CASE WHEN d IS NULL THEN 'no date' WHEN d < 0 THEN 'before purchase' WHEN d = 0 THEN 'same day'
+  WHEN d <= 30 THEN 'up to 30 days' WHEN d <= 120 THEN 'up to 120 days' WHEN d <= 400 THEN 'up to 400 days' ELSE 'later' END AS delay,
+  count(*) AS cnt
+FROM (SELECT source_file, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) - {_DATE} AS d FROM sales_staging) GROUP BY 1, 2"""
+REJECTS_PER_DAY = f"""
+WITH rejected AS ({REJECTED_ROWS})
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_day, reason, count(*) AS rejected_rows
+FROM (SELECT s.loaded_at, unnest(string_split(r.reason, ',')) AS reason FROM rejected r JOIN (SELECT DISTINCT _ingest_seq, loaded_at FROM sales_staging) s USING (_ingest_seq))
+GROUP BY 1, 2"""
+TWO_LOOKUPS = STAGES + """
+SELECT 'customer' AS lookup, * FROM cleaned WHERE customer_id = 100
+UNION ALL SELECT 'dates', * FROM cleaned WHERE purchase_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"""
+UNIQUE_CLEANED_ROWS = STAGES + """
+SELECT * FROM cleaned WHERE transaction_id IN (SELECT transaction_id FROM cleaned GROUP BY 1 HAVING count(*) = 1)"""
+MERGE_CHANGES = STAGES + f""",
+batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY _ingest_seq) AS rn FROM cleaned_seq) WHERE rn = 1),
+compared AS (
+  SELECT CAST(b.transaction_id AS BIGINT) AS transaction_id, p.transaction_id IS NULL AS is_new, concat_ws(',', {
+    ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in CLEANED_COLUMNS_SQL.split(", ")[1:])}) AS names
+  FROM batch b LEFT JOIN sales_cleaned_prior p ON p.transaction_id = b.transaction_id)
+SELECT transaction_id, CASE WHEN is_new THEN 'added' ELSE 'changed' END AS change, CASE WHEN NOT is_new THEN names END AS changed_columns
+FROM compared WHERE is_new OR names <> ''"""
+
+# The stages over every staged copy instead of one per raw id.
+_COPIES = STAGES.replace(") WHERE rn = 1\n),\ntyped", ")\n),\ntyped")
+TRANSACTION_VERSIONS = _COPIES + f""",
+copies AS (
+  SELECT c.*, loaded_at AT TIME ZONE 'UTC' AS loaded_at, row_number() OVER w AS n, lag(({", ".join("c." + c for c in CLEANED_COLUMNS_SQL.split(", ")[1:])})) OVER w AS earlier
+  FROM cleaned_seq c JOIN sales_staging USING (_ingest_seq)
+  WINDOW w AS (PARTITION BY c.transaction_id ORDER BY _ingest_seq)),
+changes AS (
+  SELECT * FROM copies WHERE n = 1 OR ({", ".join(CLEANED_COLUMNS_SQL.split(", ")[1:])}) IS DISTINCT FROM earlier)
+SELECT {CLEANED_COLUMNS_SQL}, CAST(row_number() OVER v AS INTEGER) AS version, loaded_at AS valid_from, lead(loaded_at) OVER v AS valid_to
+FROM changes WINDOW v AS (PARTITION BY transaction_id ORDER BY _ingest_seq)"""
+
+_READINGS = {
+    "email": "nullif(trim(s.email, ' '), '')",
+    "category": "nullif(trim(s.category, ' '), '')",
+    "price": _money("s.price", 10),
+    "quantity": _int("s.quantity"),
+    "total_amount": _money("s.total_amount", 12),
+    "payment_method": "nullif(trim(s.payment_method, ' '), '')",
+    "delivery_status": "nullif(trim(s.delivery_status, ' '), '')",
+}
+REPAIRED_VALUES = STAGES + " UNION ALL ".join(
+    f"""
+SELECT c._ingest_seq, '{column}' AS column_name, c.transaction_id, s.{column} AS old_value, CAST(c.{column} AS VARCHAR) AS new_value
+FROM cleaned_seq c JOIN deduped s USING (_ingest_seq)
+WHERE {reading} IS DISTINCT FROM c.{column} OR ({reading} IS NULL AND c.{column} IS NULL AND trim(s.{column}, ' ') <> '')"""
+    for column, reading in _READINGS.items()
+)
+
+
+def _last_known(c: str) -> str:
+    return f"coalesce({c}, arg_max({c}, _ingest_seq) FILTER (WHERE {c} IS NOT NULL) OVER (PARTITION BY customer_id)) AS {c}"
+
+
+DETAILS_RESTORED = STAGES + f"""
+SELECT _ingest_seq, {CLEANED_COLUMNS_SQL} FROM (
+  SELECT * REPLACE ({", ".join(map(_last_known, ("customer_name", "email", "customer_address")))}) FROM cleaned_seq)"""
+
+
+def _report(name: str, source: str, label: str, measure: str, by_measure: bool, where: str = "") -> str:
+    order = f"{measure} DESC NULLS LAST, {label} NULLS FIRST" if by_measure else f"{label} NULLS FIRST"
+    return f"""
+SELECT '{name}' AS report, row_number() OVER (ORDER BY {order}) AS position, CAST({label} AS VARCHAR) AS label, CAST({measure} AS DECIMAL(22,2)) AS measure
+FROM {source} GROUP BY {label} {where}"""
+
+
+_MONTH = "CAST(date_trunc('month', purchase_date) AS DATE)"
+REPORTS_IN_ORDER = STAGES + " UNION ALL ".join(
+    [
+        _report("duplicate_keys", "sales_staging", "rtrim(transaction_id, ' ')", "count(*)", True, "HAVING count(*) > 1"),
+        _report("payment_distribution", "cleaned", "payment_method", "count(*)", True),
+        _report("status_distribution", "cleaned", "delivery_status", "count(*)", True),
+        _report("revenue_by_category", "cleaned", "category", "sum(total_amount)", True),
+        _report("category_summary", "cleaned", "category", "count(*)", True),
+        _report("raw_payment_frequencies", "sales_staging", "payment_method", "count(*)", False),
+        _report("raw_status_frequencies", "sales_staging", "delivery_status", "count(*)", False),
+        _report("raw_category_frequencies", "sales_staging", "category", "count(*)", False),
+        _report("monthly_revenue", "cleaned", _MONTH, "sum(total_amount)", False),
+    ]
+)

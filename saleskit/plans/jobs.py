@@ -4,7 +4,8 @@ Every function here takes a SparkSession and the folder that holds the
 tables (``sales_staging.parquet``, ``sales_cleaned_prior.parquet``, ...) and
 returns a DataFrame. Reports are lazy plans over the whole staged table;
 jobs that store a table write it under a fresh folder below the session's
-``spark.checkpoint.dir`` and return what they read back.
+``spark.checkpoint.dir`` and return what they read back. Tables that a later
+run replaces are published under a name (see ``saleskit.sources.tables``).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import datetime
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,12 @@ from saleskit.functions import columns as C
 from saleskit.operators import checks, profile, reports
 from saleskit.operators import repair
 from saleskit.operators.repair import drop_future
+from saleskit.operators.restore import restore_details
 from saleskit.plans.cleaning import Cleaning
-from saleskit.plans.merge import upsert
+from saleskit.plans import history, merge, repair_log
 from saleskit.schema import CLEANED_COLUMNS, SEQ, TEXT_COLUMNS, Rules
-from saleskit.sources import csv_export, sinks
-from saleskit.sources.staging import read_parquet, read_staging, read_table
+from saleskit.sources import csv_export, sinks, tables
+from saleskit.sources.staging import read_parquet, read_staging
 
 STAGING = "sales_staging.parquet"
 PRIOR = "sales_cleaned_prior.parquet"
@@ -42,45 +45,66 @@ def cleaning(spark: SparkSession, folder: str, rules: Rules | None = None) -> Cl
 # ---------------------------------------------------------------- cleaning job
 
 
-@dataclass(frozen=True)
-class CleaningOutput:
-    """Folders written by one cleaning run."""
+#: Names under which a cleaning run publishes its tables.
+CLEANED, REJECTS, COLLISIONS = "sales_cleaned", "sales_rejects", "sales_key_collisions"
 
-    cleaned: str
-    rejects: str
-    key_collisions: str
 
-
-def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, rules: Rules | None = None) -> CleaningOutput:
-    """Clean ``raw`` and store the cleaned table, the rejects and the typed-id
-    collisions under ``out_dir``, each replacing earlier output.
+def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, rules: Rules | None = None) -> None:
+    """Clean ``raw`` and publish the cleaned table, the rejects and the typed-id
+    collisions, each in place of what an earlier run published.
 
     The typed survivors feed both the rejects and the cleaned table, so they
     are persisted (memory, spilling to disk) to run the dedup shuffle once;
-    a lost block is recomputed from the scan.
+    a lost block is recomputed from the scan. Nothing is published before all
+    of it is written.
     """
     plan = Cleaning(raw, rules or Rules())
-    out = CleaningOutput(f"{out_dir}/cleaned", f"{out_dir}/rejects", f"{out_dir}/key_collisions")
+    paths = {name: f"{sinks.fresh(out_dir, name)}" for name in (CLEANED, REJECTS, COLLISIONS)}
     survivors = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.write_table(plan.rejects, out.rejects)
-        sinks.write_cleaned(plan.cleaned, out.cleaned)
+        plan.rejects.write.parquet(paths[REJECTS])
+        sinks.write_cleaned(plan.cleaned, paths[CLEANED])
     finally:
         survivors.unpersist()
-    sinks.write_table(profile.primary_key_violations(read_table(spark, out.cleaned)), out.key_collisions)
-    return out
+    profile.primary_key_violations(read_parquet(spark, paths[CLEANED])).write.parquet(paths[COLLISIONS])
+    for name, path in paths.items():
+        tables.show(spark, name, path)
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the staged rows and return the stored cleaned table."""
-    out = run_cleaning(spark, staged(spark, folder), sinks.work_folder(spark, "clean_sales"))
-    return read_table(spark, out.cleaned)
+    """Clean the staged rows and return the published cleaned table."""
+    run_cleaning(spark, staged(spark, folder), sinks.work_folder(spark, "clean_sales"))
+    return spark.table(CLEANED)
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cleaning job and return the rejects stored beside the cleaned table."""
-    out = run_cleaning(spark, staged(spark, folder), sinks.work_folder(spark, "quarantine_rejects"))
-    return read_table(spark, out.rejects)
+    """Run the cleaning job and return the rejects published beside the cleaned table."""
+    run_cleaning(spark, staged(spark, folder), sinks.work_folder(spark, "quarantine_rejects"))
+    return spark.table(REJECTS)
+
+
+def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every transaction that the exports delivered, with the time it was current."""
+    return history.transaction_versions(read_parquet(spark, os.path.join(folder, STAGING)))
+
+
+def repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the staged rows and return the log of all changed values, written beside the cleaned table."""
+    out_dir = sinks.work_folder(spark, "repair_log")
+    rows = repair_log.cleaned_with_text(staged(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_cleaned(rows, f"{out_dir}/cleaned")
+        repair_log.repair_entries(rows).write.parquet(f"{out_dir}/repair_log")
+    finally:
+        rows.unpersist()
+    return read_parquet(spark, f"{out_dir}/repair_log")
+
+
+def restore_customer_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows with missing names, emails and addresses taken from the customer's other purchases."""
+    path = f"{sinks.work_folder(spark, 'restore_customer_details')}/cleaned"
+    cleaning(spark, folder).cleaned_with_seq.select(SEQ, *CLEANED_COLUMNS).write.parquet(path)
+    return restore_details(read_parquet(spark, path))
 
 
 # ------------------------------------------------------------ CSV export jobs
@@ -94,13 +118,15 @@ class IngestOutput:
     malformed: str
 
 
-def ingest_csv(spark: SparkSession, export_dir: str, out_dir: str) -> IngestOutput:
+def ingest_csv(
+    spark: SparkSession, export_dir: str, out_dir: str, dialect: csv_export.Dialect = csv_export.Dialect()
+) -> IngestOutput:
     """Stage every export file under ``export_dir`` as text records and set the
     malformed ones aside, each with file, line and raw text."""
-    read = csv_export.read_export(spark, export_dir)
+    read = csv_export.read_export(spark, export_dir, dialect)
     out = IngestOutput(f"{out_dir}/records", f"{out_dir}/malformed")
-    sinks.write_table(read.malformed, out.malformed)
-    sinks.write_table(read.records, out.records)
+    read.malformed.write.parquet(out.malformed)
+    read.records.write.parquet(out.records)
     return out
 
 
@@ -119,15 +145,15 @@ def run_csv_cleaning(
     Records are staged with their (file_name, line_no) as load position, so
     the first-loaded copy of a repeated id is the one in the earliest file
     and line. Malformed records and rejected rows are stored beside the
-    cleaned table; every table is replaced as a whole on a rerun.
+    cleaned table. A rerun takes another ``out_dir``.
     """
     read = csv_export.read_export(spark, export_dir)
     out = CsvCleaningOutput(f"{out_dir}/cleaned", f"{out_dir}/rejects", f"{out_dir}/malformed")
-    sinks.write_table(read.malformed, out.malformed)
+    read.malformed.write.parquet(out.malformed)
     plan = Cleaning(csv_export.staged_from_export(read.records), rules or Rules())
     survivors = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.write_table(plan.rejects, out.rejects)
+        plan.rejects.write.parquet(out.rejects)
         sinks.write_by_month(plan.cleaned, out.cleaned)
     finally:
         survivors.unpersist()
@@ -136,7 +162,7 @@ def run_csv_cleaning(
 
 def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     """A month-partitioned cleaned table with its 13 columns."""
-    return read_table(spark, path).select(*CLEANED_COLUMNS)
+    return read_parquet(spark, path).select(*CLEANED_COLUMNS)
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,9 +178,9 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_profile(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
-    """Profile staged rows: the count and missing-value row plus the listings,
-    each stored under ``out_dir``. The staged rows are persisted once and
-    read by every listing."""
+    """Store the staged rows for the later cleaning, then profile them: the
+    count and missing-value row plus the listings, each stored under
+    ``out_dir``. A listing reads only the columns that it needs."""
     listings = {
         "profile": profile.load_profile,
         "duplicate_keys": profile.duplicate_keys,
@@ -165,20 +191,17 @@ def run_profile(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str,
         "raw_category_frequencies": lambda r: profile.value_frequencies(r, "category"),
         "preview_raw": lambda r: profile.preview(r, 20, [SEQ]),
     }
-    kept = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {}
-    try:
-        for name, build in listings.items():
-            paths[name] = f"{out_dir}/{name}"
-            sinks.write_table(build(kept), paths[name])
-    finally:
-        kept.unpersist()
+    paths = {name: f"{out_dir}/{name}" for name in ("staged", *listings)}
+    raw.write.parquet(paths["staged"])
+    kept = read_parquet(spark, paths["staged"])
+    for name, build in listings.items():
+        build(kept).write.parquet(paths[name])
     return paths
 
 
 def load_and_profile(spark: SparkSession, folder: str) -> DataFrame:
     paths = run_profile(spark, staged(spark, folder), sinks.work_folder(spark, "load_and_profile"))
-    return read_table(spark, paths["profile"])
+    return read_parquet(spark, paths["profile"])
 
 
 # ------------------------------------------------------ validate and report job
@@ -213,16 +236,16 @@ def validate_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, then check the written cleaned table and store the side reports."""
     raw = staged(spark, folder)
     out_dir = sinks.work_folder(spark, "validate_and_report")
-    out = run_cleaning(spark, raw, out_dir)
-    stored = read_table(spark, out.cleaned)
+    run_cleaning(spark, raw, out_dir)
+    stored = spark.table(CLEANED)
     side = {
         "category_summary": reports.category_summary(stored),
         "payment_distribution": reports.distribution(stored, "payment_method"),
         "status_distribution": reports.distribution(stored, "delivery_status"),
-        "earliest_purchases": profile.preview(stored, 20, ["purchase_date", "transaction_id"]),
+        "earliest_purchases": earliest_purchases(spark, folder),
     }
     for name, df in side.items():
-        sinks.write_table(df, f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return validation_row(raw, stored)
 
 
@@ -230,18 +253,24 @@ def validate_and_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the cleaned staged batch into the stored cleaned table.
+    """Merge the cleaned staged batch into the stored cleaned table and publish the result in its place.
 
-    The merged table is written to a new folder (a table cannot be
-    overwritten while it is being read); readers switch to it once written.
-    The batch rejects are stored beside it.
+    The batch is cleaned once; its rejects are published beside the table.
     """
     out_dir = sinks.work_folder(spark, "incremental_upsert")
     plan = cleaning(spark, folder)
-    sinks.write_table(plan.rejects, f"{out_dir}/batch_rejects")
-    merged = upsert(read_parquet(spark, os.path.join(folder, PRIOR)), plan.cleaned_with_seq)
-    sinks.write_table(merged, f"{out_dir}/merged")
-    return read_table(spark, f"{out_dir}/merged")
+    survivors = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables.publish(plan.rejects, REJECTS, out_dir)
+        stored = read_parquet(spark, os.path.join(folder, PRIOR))
+        return tables.publish(merge.upsert(stored, plan.cleaned_with_seq), CLEANED, out_dir)
+    finally:
+        survivors.unpersist()
+
+
+def merge_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that merging the staged batch into the stored table would add or alter."""
+    return merge.merge_preview(read_parquet(spark, os.path.join(folder, PRIOR)), cleaning(spark, folder).cleaned_with_seq)
 
 
 # -------------------------------------------------------------------- sinks
@@ -250,16 +279,16 @@ def incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def write_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     path = sinks.work_folder(spark, "write_cleaned")
     sinks.write_cleaned(cleaning(spark, folder).cleaned, path)
-    return read_table(spark, path)
+    return read_parquet(spark, path)
 
 
 def overwrite_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the earlier cleaned table, then rerun the cleaning write over it."""
+    """Write the earlier cleaned table to a new folder, then the cleaned rows over it."""
     path = sinks.work_folder(spark, "overwrite_rerun")
-    earlier = read_parquet(spark, os.path.join(folder, PRIOR))
-    sinks.write_cleaned(earlier, path)
-    sinks.write_cleaned(cleaning(spark, folder).cleaned, path)
-    return read_table(spark, path)
+    sinks.write_cleaned(read_parquet(spark, os.path.join(folder, PRIOR)), path)
+    # Spark removes the earlier files; this run has just made them.
+    sinks.conform(cleaning(spark, folder).cleaned).write.mode("overwrite").parquet(path)
+    return read_parquet(spark, path)
 
 
 def layout_by_customer(spark: SparkSession, folder: str, customer: int = 100) -> DataFrame:
@@ -279,6 +308,22 @@ def layout_by_date(
     return sinks.read_date_range(spark, path, date_from, date_to)
 
 
+def layout_by_customer_and_date(
+    spark: SparkSession,
+    folder: str,
+    customer: int = 100,
+    date_from: datetime.date = datetime.date(2024, 1, 1),
+    date_to: datetime.date = datetime.date(2024, 3, 31),
+) -> DataFrame:
+    """Store the cleaned rows once and look up both one customer and a range of dates in them."""
+    path = sinks.work_folder(spark, "layout_by_customer_and_date")
+    sinks.write_grid(cleaning(spark, folder).cleaned, path)
+    dated = read_parquet(spark, path).where(F.col("purchase_date").between(F.lit(date_from), F.lit(date_to)))
+    lookups = {"customer": sinks.read_one(spark, path, customer), "dates": dated}
+    first, second = (rows.select(F.lit(name).alias("lookup"), *CLEANED_COLUMNS) for name, rows in lookups.items())
+    return first.unionByName(second)
+
+
 def analytics_view(spark: SparkSession, folder: str, name: str = reports.VIEW_NAME) -> DataFrame:
     view = reports.register_view(cleaning(spark, folder).cleaned, name)
     return spark.sql(f"SELECT * FROM {view}")
@@ -609,6 +654,50 @@ def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_revenue_by_category(_cleaned(spark, folder))
 
 
+def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and net revenue of every customer."""
+    return reports.revenue_by(_cleaned(spark, folder), "customer_id")
+
+
+def late_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows per export file and time from purchase to load."""
+    return profile.load_delays(read_parquet(spark, os.path.join(folder, STAGING)))
+
+
+def reject_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per load day and failed check; a row failing two checks counts under both."""
+    rows = read_parquet(spark, os.path.join(folder, STAGING))
+    rejected = Cleaning(rows.select(F.struct(SEQ, "loaded_at").alias(SEQ), *TEXT_COLUMNS)).rejects
+    reasons = rejected.select(C.utc_day(f"{SEQ}.loaded_at").alias("load_day"), F.explode(F.split("reason", ",")).alias("reason"))
+    return reasons.groupBy("load_day", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def sorted_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine profiles and reports, each stored by itself in reading order, and all of them with their positions."""
+    out_dir = sinks.work_folder(spark, "sorted_reports")
+    path = f"{out_dir}/cleaned"
+    sinks.write_cleaned(_cleaned(spark, folder), path)
+    raw, cleaned = staged(spark, folder), read_parquet(spark, path)
+    largest_first = {
+        "duplicate_keys": profile.duplicate_keys(raw),
+        "payment_distribution": reports.distribution(cleaned, "payment_method"),
+        "status_distribution": reports.distribution(cleaned, "delivery_status"),
+        "revenue_by_category": reports.revenue_by_category(cleaned),
+        "category_summary": reports.category_summary(cleaned),
+    }
+    by_name = {
+        "raw_payment_frequencies": profile.value_frequencies(raw, "payment_method"),
+        "raw_status_frequencies": profile.value_frequencies(raw, "delivery_status"),
+        "raw_category_frequencies": profile.value_frequencies(raw, "category"),
+        "monthly_revenue": reports.monthly_revenue(cleaned),
+    }
+    delivered = []
+    for name, report in (largest_first | by_name).items():
+        reports.in_order(report, by_measure=name in largest_first).write.parquet(f"{out_dir}/{name}")
+        delivered.append(reports.positions(read_parquet(spark, f"{out_dir}/{name}"), name))
+    return reduce(DataFrame.unionByName, delivered)
+
+
 def earliest_purchases(spark: SparkSession, folder: str) -> DataFrame:
     rows = cleaning(spark, folder).cleaned_with_seq
     return profile.preview(rows, 20, ["purchase_date", "transaction_id", SEQ]).select(*CLEANED_COLUMNS)

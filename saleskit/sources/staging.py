@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saleskit.plans.cleaning import stage
-from saleskit.sources import tables
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -16,8 +15,3 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder written by another system."""
     return spark.read.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table written by this package."""
-    return tables.read(spark, path)

@@ -1,43 +1,49 @@
-"""Stored tables that are replaced or appended to without deleting anything.
-
-A table is a folder. Every write puts its rows in a new sub-folder of its
-own (``part=<commit>``) and, only once those rows are fully written, adds a
-small commit record under ``_commits``. Readers read the parts named by the
-commit records, so:
-
-- a run stopped part-way leaves an unrecorded folder that no reader sees,
-  and a restart needs no clean-up;
-- a replacing write becomes visible in one step, when its record lands, so
-  readers never see a mix of old and new rows;
-- a batch appended under an id that already has a record is skipped, which
-  makes a replayed streaming micro-batch a no-op.
-
-Nothing is ever removed. Superseded and abandoned parts stay on storage
-until an operator archives them.
+"""Published tables, and tables that a stream appends to.
+
+A published table is a view over one folder of plain Parquet files. Every run
+writes a folder of its own and then points the view at it, which the catalog
+does in one step: readers see all of the old rows or all of the new ones, a
+run stopped part-way changes nothing, and a restart needs no clean-up. Older
+folders stay until their owner archives them. With a persistent metastore the
+view outlives the session.
+
+A stream's table takes the rows of each micro-batch once: they go to a folder
+of their own (``part=<commit>``) and count from the moment a small record
+under ``_commits`` names them. A micro-batch that is replayed after a stop
+finds its record and adds nothing.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from saleskit.sources.sinks import fresh
+
 COMMITS = "_commits"
-_RECORD = T.StructType(
-    [
-        T.StructField("commit", T.StringType()),
-        T.StructField("part", T.StringType()),
-        T.StructField("batch", T.StringType()),
-        T.StructField("replace", T.BooleanType()),
-    ]
-)
+_RECORD = T.StructType([T.StructField("commit", T.StringType()), T.StructField("part", T.StringType()), T.StructField("batch", T.StringType())])
+
+
+def publish(df: DataFrame, table: str, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a new folder below ``folder`` and make it what ``table`` shows; return the rows read back."""
+    path = fresh(folder, table)
+    df.write.partitionBy(*partition_by).parquet(path)
+    show(df.sparkSession, table, path)
+    return df.sparkSession.table(table)
+
+
+def show(spark: SparkSession, table: str, path: str) -> None:
+    """Make ``table`` show the Parquet files in ``path`` from now on."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{path}`")
 
 
 def _records(spark: SparkSession, table: str) -> list:
-    """Commit records of ``table``, oldest first (one small row per write)."""
+    """Commit records of ``table``, oldest first (one small row per micro-batch)."""
     try:
         rows = spark.read.schema(_RECORD).json(f"{table}/{COMMITS}/*").collect()
     except AnalysisException as error:
@@ -47,66 +53,24 @@ def _records(spark: SparkSession, table: str) -> list:
     return sorted((r for r in rows if r.commit), key=lambda r: r.commit)
 
 
-def current_parts(spark: SparkSession, table: str) -> list[str]:
-    """Folders holding the table's current rows."""
-    parts: list[str] = []
-    batches: set[str] = set()
-    for r in _records(spark, table):
-        if r.replace:
-            parts, batches = [], set()
-        if r.batch is not None and r.batch in batches:
-            continue
-        if r.batch is not None:
-            batches.add(r.batch)
-        parts.append(f"{table}/{r.part}")
-    return parts
-
-
-def committed_batches(spark: SparkSession, table: str) -> set[str]:
-    return {r.batch for r in _records(spark, table) if r.batch is not None}
-
-
-def _write(
-    df: DataFrame, table: str, replace: bool, batch: str | None, partition_by: list[str] | None
-) -> str:
-    commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    part = f"part={commit}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table}/{part}")
-    record = df.sparkSession.createDataFrame([(commit, part, batch, replace)], _RECORD)
-    record.coalesce(1).write.mode("errorifexists").json(f"{table}/{COMMITS}/{commit}")
-    return f"{table}/{part}"
-
-
-def replace(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Make ``df`` the whole content of ``table``; earlier rows stop being read."""
-    return _write(df, table, True, None, partition_by)
-
-
-def append_batch(df: DataFrame, table: str, batch: str, partition_by: list[str] | None = None) -> bool:
+def append_batch(df: DataFrame, table: str, batch: str) -> bool:
     """Add ``df`` under ``batch`` unless that batch is already recorded.
 
     Returns False when the batch was already there (a replay).
     """
-    if batch in committed_batches(df.sparkSession, table):
+    spark = df.sparkSession
+    if any(r.batch == batch for r in _records(spark, table)):
         return False
-    _write(df, table, False, batch, partition_by)
+    commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    part = f"part={commit}"
+    df.write.parquet(f"{table}/{part}")
+    spark.createDataFrame([(commit, part, batch)], _RECORD).coalesce(1).write.json(f"{table}/{COMMITS}/{commit}")
     return True
 
 
-def read(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """The current rows of ``table``.
-
-    With ``schema`` given, a table with no committed part reads as empty.
-    """
-    parts = current_parts(spark, table)
-    if not parts:
-        if schema is None:
-            raise FileNotFoundError(f"no committed rows under {table}")
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All rows that micro-batches have added to ``table``; a table without any reads as empty."""
+    first_of_batch = {r.batch: f"{table}/{r.part}" for r in reversed(_records(spark, table))}
+    if not first_of_batch:
         return spark.createDataFrame([], schema)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    if len(parts) == 1:
-        return reader.parquet(parts[0])
-    return reader.option("basePath", table).parquet(*parts).drop("part")
+    return spark.read.schema(schema).parquet(*first_of_batch.values())

@@ -54,6 +54,9 @@ _BINARY_FILE_SCHEMA = T.StructType(
 MONTHLY_SCHEMA = T.StructType(
     [T.StructField("month_start", T.DateType()), T.StructField("net_revenue", T.DecimalType(22, 2))]
 )
+REJECTS_SCHEMA = T.StructType(
+    [T.StructField(SEQ, T.LongType())] + [T.StructField(c, T.StringType()) for c in (*TEXT_COLUMNS, "reason")]
+)
 
 
 @dataclass(frozen=True)
@@ -166,13 +169,13 @@ def start_cleaning(
 
 def cleaned_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """The cleaned rows a cleaning stream has written so far."""
-    return tables.read(spark, StreamOutput(out_root).cleaned, CLEANED_SCHEMA).select(
+    return tables.read_batches(spark, StreamOutput(out_root).cleaned, CLEANED_SCHEMA).select(
         *CLEANED_COLUMNS
     )
 
 
 def stream_rejects(spark: SparkSession, out_root: str) -> DataFrame:
-    return tables.read(spark, StreamOutput(out_root).rejects)
+    return tables.read_batches(spark, StreamOutput(out_root).rejects, REJECTS_SCHEMA)
 
 
 def monthly_revenue(spark: SparkSession, out_root: str) -> DataFrame:
@@ -181,7 +184,7 @@ def monthly_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     Sums the per-batch parts; a month touched by late rows in many batches
     gets each batch's share. The parts hold one row per month and batch.
     """
-    parts = tables.read(spark, StreamOutput(out_root).monthly, MONTHLY_SCHEMA)
+    parts = tables.read_batches(spark, StreamOutput(out_root).monthly, MONTHLY_SCHEMA)
     return parts.groupBy("month_start").agg(
         F.sum("net_revenue").try_cast(T.DecimalType(22, 2)).alias("net_revenue")
     )
@@ -242,8 +245,8 @@ def start_csv_ingest(
 
 
 def ingested_records(spark: SparkSession, out_root: str) -> DataFrame:
-    return tables.read(spark, IngestOutput(out_root).records, csv_export.RECORD_SCHEMA)
+    return tables.read_batches(spark, IngestOutput(out_root).records, csv_export.RECORD_SCHEMA)
 
 
 def ingested_malformed(spark: SparkSession, out_root: str) -> DataFrame:
-    return tables.read(spark, IngestOutput(out_root).malformed, csv_export.MALFORMED_SCHEMA)
+    return tables.read_batches(spark, IngestOutput(out_root).malformed, csv_export.MALFORMED_SCHEMA)

@@ -74,6 +74,15 @@ CASES = {
     "monthly_revenue_by_category": (jobs.monthly_revenue_by_category, sql.MONTHLY_CATEGORY_REVENUE),
     "earliest_purchases": (jobs.earliest_purchases, sql.EARLIEST_PURCHASES),
     "reject_reason_counts": (jobs.reject_reason_counts, sql.REJECT_REASON_COUNTS),
+    "transaction_history": (jobs.transaction_history, sql.TRANSACTION_VERSIONS),
+    "merge_preview": (jobs.merge_preview, sql.MERGE_CHANGES),
+    "repairs": (jobs.repairs, sql.REPAIRED_VALUES),
+    "restore_customer_details": (jobs.restore_customer_details, sql.DETAILS_RESTORED),
+    "layout_by_customer_and_date": (jobs.layout_by_customer_and_date, sql.TWO_LOOKUPS),
+    "customer_revenue": (jobs.customer_revenue, sql.CUSTOMER_REVENUE),
+    "late_load_profile": (jobs.late_load_profile, sql.LOAD_DELAYS),
+    "reject_trend": (jobs.reject_trend, sql.REJECTS_PER_DAY),
+    "sorted_reports": (jobs.sorted_reports, sql.REPORTS_IN_ORDER),
 }
 
 FOLDERS = ["sf0.001", "odd"]

@@ -1,25 +1,25 @@
-"""Replace and append semantics of stored tables."""
+"""Published tables and tables that micro-batches append to."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from saleskit.sources import tables
 
-from plan_text import plan_text
 
-
-def test_replace_hides_earlier_rows(spark, scratch):
-    path = f"{scratch}/t"
-    tables.replace(spark.range(5), path)
-    tables.replace(spark.range(3).withColumn("id", F.col("id") + 100), path)
-    assert sorted(r.id for r in tables.read(spark, path).collect()) == [100, 101, 102]
+def test_publishing_replaces_the_rows_and_keeps_older_files(spark, scratch):
+    tables.publish(spark.range(5), "published_numbers", scratch)
+    earlier = spark.table("published_numbers").inputFiles()
+    again = tables.publish(spark.range(3).withColumn("id", F.col("id") + 100), "published_numbers", scratch)
+    assert again.columns == ["id"]
+    assert sorted(r.id for r in spark.table("published_numbers").collect()) == [100, 101, 102]
+    assert spark.read.parquet(*earlier).count() == 5
 
 
-def test_unrecorded_part_is_invisible(spark, scratch):
-    path = f"{scratch}/t"
-    tables.replace(spark.range(2), path)
-    # Rows written without a commit record, as a stopped run leaves them.
-    spark.range(50).write.parquet(f"{path}/part=stopped-run")
-    assert sorted(r.id for r in tables.read(spark, path).collect()) == [0, 1]
+def test_a_stopped_write_changes_nothing(spark, scratch):
+    tables.publish(spark.range(2), "stopped_numbers", scratch)
+    with pytest.raises(Exception, match="stopped here"):
+        tables.publish(spark.range(50).select(F.when(F.col("id") == 40, F.raise_error(F.lit("stopped here")).cast("long")).otherwise(F.col("id")).alias("id")), "stopped_numbers", scratch)
+    assert sorted(r.id for r in spark.table("stopped_numbers").collect()) == [0, 1]
 
 
 def test_replayed_batch_is_skipped(spark, scratch):
@@ -27,15 +27,10 @@ def test_replayed_batch_is_skipped(spark, scratch):
     assert tables.append_batch(spark.range(2), path, "0")
     assert tables.append_batch(spark.range(2, 4), path, "1")
     assert not tables.append_batch(spark.range(2, 4), path, "1")
-    assert sorted(r.id for r in tables.read(spark, path).collect()) == [0, 1, 2, 3]
+    # Rows written without a record, as a stopped micro-batch leaves them.
+    spark.range(50).write.parquet(f"{path}/part=stopped")
+    assert sorted(r.id for r in tables.read_batches(spark, path, spark.range(1).schema).collect()) == [0, 1, 2, 3]
 
 
-def test_partitioned_parts_keep_partition_pruning(spark, scratch):
-    path = f"{scratch}/t"
-    df = spark.range(10).withColumn("m", F.col("id") % 3)
-    tables.append_batch(df.where("id < 5"), path, "0", ["m"])
-    tables.append_batch(df.where("id >= 5"), path, "1", ["m"])
-    read = tables.read(spark, path).where(F.col("m") == 1)
-    assert sorted(r.id for r in read.collect()) == [1, 4, 7]
-    plan = plan_text(read)
-    assert "PartitionFilters: [isnotnull(m" in plan
+def test_a_table_without_batches_is_empty(spark, scratch):
+    assert tables.read_batches(spark, f"{scratch}/none", spark.range(1).schema).collect() == []
