@@ -34,14 +34,22 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: in
             yield batch.slice(start)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 
     Later steps then read files instead of computing ``df`` again, also after
     an executor is lost.
     """
     folder = work_folder(df.sparkSession, name)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -7,12 +7,12 @@ corrected for the filter's false positives, and the largest count decides.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +21,7 @@ from saleskit.llm.common import small_batches
 
 #: Result for texts that are NULL or hold no letter.
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: ASCII letters in lower case; other bytes of UTF-8 letters stay; all else is a space.
 FOLDED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
 SLOT_BITS = 20

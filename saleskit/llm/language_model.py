@@ -5,7 +5,8 @@ words before it. Contexts of up to three words are candidates; one is retained
 if its next-word distribution diverges enough from what its own suffix
 predicts. Every distribution keeps part of its mass for words it has not seen
 often and hands it to the next shorter state, down to the word counts of the
-whole corpus, where one symbol stands for all unknown words.
+whole corpus. What those keep for unknown words is shared out by spelling: a
+word gets the part that its letters are likely to follow each other.
 
 The tree grows with the corpus, so it stays in tables. Texts are scored in
 blocks: the runs of words in a block meet their entries of the tree in a join.
@@ -73,6 +74,34 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> U(6)] >> (place & U(63)) & U(1)).astype(bool)
 
 
+def spelling_chances(train: DataFrame) -> np.ndarray:
+    """Log10 chance of each byte to follow each other one in the words of all texts, as a flat table of 256 x 256; a space stands around words."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(1 << 16, np.int64)
+        for batch in small_batches(batches, "text"):
+            pairs += np.bincount(_byte_pairs([w for t in batch.column("text").to_pylist() for w in ascii_lower_words(t)]), minlength=1 << 16)
+        at = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], names=["pair", "n"])
+
+    found = train.select(F.col("text").cast("string").alias("text")).mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.full(1 << 16, 0.01)
+    counts[found["pair"].to_numpy()] += found["n"].to_numpy()
+    counts = counts.reshape(256, 256)
+    return np.log10(counts / counts.sum(axis=1, keepdims=True)).ravel()
+
+
+def _byte_pairs(words: list[bytes]) -> np.ndarray:
+    raw = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.int64)
+    return raw[:-1] << 8 | raw[1:]
+
+
+def spelled(words: list[bytes], chances: np.ndarray) -> np.ndarray:
+    """Log10 chance of each word's spelling, its end included."""
+    starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
+    return np.add.reduceat(chances[_byte_pairs(words)], starts)
+
+
 def count_runs(train: DataFrame, length: int, shorter: Broadcast | None = None) -> DataFrame:
     """(key, context, suffix, n) of the runs of ``length`` words in whole texts.
 
@@ -161,6 +190,7 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
     tree = words.select(*entry("n", "n"))
     shorter = words.where(F.col("n") >= least).withColumn("p", (F.col("n") - discount) / float(max(tokens, 1)))
     filters = [send(key_filter(shorter))]
+    chances = send(spelling_chances(train))
     for length in range(2, DEPTH + 2):
         runs = count_runs(train, length, filters[-1]).where(F.col("n") >= least)
         shorter, states = retained_states(runs, shorter, divergence, length)
@@ -204,7 +234,11 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
             own = found("log_p", levels[depth][1][at])
             log_p[at] += np.where(np.isnan(own), fall_back, own)
             to_root[at[~np.isnan(own)]] = False
-        log_p[to_root] += np.log10(np.where(n > 0, (n - discount) / max(tokens, 1), unknown))[to_root]
+        by_count = np.log10(np.where(n > 0, (n - discount) / max(tokens, 1), unknown))
+        if (n == 0).any():
+            words = [w for t in texts["text"].to_pylist() for w in [*ascii_lower_words(t), END]]
+            by_count += np.where(n > 0, 0, spelled(words, chances.value))
+        log_p[to_root] += by_count[to_root]
         doc = np.repeat(np.arange(len(sizes)), sizes)
         total = lambda each: np.bincount(doc, each, len(sizes))
         columns = [texts["doc_id"], sizes, total(n > 0).astype(np.int64), np.full(len(sizes), tokens), total(np.log10(n + 0.5)) - sizes * divisor, total(log_p)]

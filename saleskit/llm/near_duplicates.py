@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from saleskit.llm.common import ascii_lower_words, small_batches, stored
+from saleskit.llm.common import ascii_lower_words, small_batches, stored, unused_name
 from saleskit.llm.components import connected_components
 
 #: Most fingerprints in one tree; a larger shard is searched as several trees, each pair of them once.
@@ -160,7 +160,8 @@ def near_duplicate_groups(df: DataFrame, words: int = 3, radius: int = 3) -> Dat
 
 def one_of_each_group(df: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """One row of each near-duplicate group, with all its columns: the first in the order of the stored rows."""
-    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, radius)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").drop("_row")
+    number = unused_name(df, "row_number")
+    rows = stored(df.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
+    groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text"), words, radius)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(number))
+    return rows.join(first, number, "left_semi").drop(number)

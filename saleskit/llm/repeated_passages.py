@@ -28,13 +28,15 @@ from saleskit.llm.common import small_batches, stored
 WINDOW = 100
 GRAM = 32
 #: Bytes of a text that are cut into segments at a time.
-PIECE = 4 << 20
+PIECE = 1 << 20
 #: Bytes of segments that share a gram and are sorted together at most; more are dealt out by their strings.
 TOGETHER = 1 << 19
 #: Bytes of segments from which on a suffix array takes no further gram.
 ARRAY_BYTES = 1 << 19
 #: Symbols that a suffix array has fewer than, so that three names fit 64 bits.
 MOST_SYMBOLS = 1 << 20
+#: Tasks among which the segments of one gram are dealt.
+SALTS = 16
 NO_ID = -(2**63)
 U = np.uint64
 
@@ -308,20 +310,23 @@ def remove_repeats(df: DataFrame, text: str = "text") -> DataFrame:
     in. NULL texts count as empty. NULL ids come before all others. Rows with
     the same id, or with none, follow each other in the order they are stored.
     """
-    numbered = stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
-    rows = numbered.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "_row", F.col(text).cast("binary").alias("text"))
+    names = ("n_bytes", "n_removed", "n_spans", "kept")
+    others = [f for f in df.schema.fields if f.name not in (text, *names)]
+    row = F.struct(*[f.name for f in others]).alias("row")
+    whole = stored(df.select(F.monotonically_increasing_id().alias("_row"), F.col(text).cast("binary").alias("text"), row), "numbered-texts", "zstd")
+    rows = whole.select(F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "_row", "text")
     found = rows.mapInArrow(_all_segments, "gram long, content long, doc_id long, _row long, at long, copy boolean")
     order = ("gram", "content", "doc_id", "_row", "at")
     compared = stored(found.repartition("gram").sortWithinPartitions(*order).mapInArrow(_compared, "gram long, _row long, at long, found boolean"), "segments")
     opened = compared.where("NOT found")
     size = F.col("at").bitwiseAND(F.lit(127)) + WINDOW + 1
     common = opened.groupBy("gram").agg(F.sum(size).alias("size")).where(F.col("size") > TOGETHER).select("gram", F.lit(True).alias("common"))
-    listed = opened.join(common, "gram", "left").groupBy("_row").agg(F.collect_list(F.struct("gram", "at", F.coalesce("common", F.lit(False)).alias("common"))).alias("listed"))
+    # Common grams have many segments each, so these are spread over several tasks.
+    common = common.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    salted = opened.withColumn("salt", F.pmod(F.xxhash64("_row", "at"), F.lit(SALTS)))
+    listed = salted.join(common, ["gram", "salt"], "left").groupBy("_row").agg(F.collect_list(F.struct("gram", "at", F.coalesce("common", F.lit(False)).alias("common"))).alias("listed"))
     pieces = rows.join(listed, "_row").mapInArrow(_with_bytes, "gram long, part long, doc_id long, _row long, at long, piece binary")
     shared = pieces.repartition("gram", "part").sortWithinPartitions("gram", "part", "piece", "doc_id", "_row", "at").mapInArrow(_sorted_suffixes, "_row long, at long")
     repeats = compared.where("found").select("_row", "at").union(shared).groupBy("_row").agg(F.collect_list("at").alias("listed"))
-    names = ("n_bytes", "n_removed", "n_spans", "kept")
-    others = [f for f in df.schema.fields if f.name not in (text, *names)]
-    whole = numbered.select("_row", F.col(text).cast("binary").alias("text"), F.struct(*[f.name for f in others]).alias("row"))
     schema = T.StructType([T.StructField("row", T.StructType(others)), *[T.StructField(n, T.LongType()) for n in names[:3]], T.StructField("kept", T.BinaryType())])
     return whole.join(repeats, "_row", "left").mapInArrow(_without, schema).select("row.*", *names)

@@ -22,10 +22,10 @@ def test_held_out_languages_are_recognised(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, lang), lang) for i, lang in enumerate(sorted(SYLLABLES) * 60)]
     train = spark.createDataFrame([*rows[:120], (900, None, "xa"), (901, "text", None)], "doc_id long, text string, lang string")
-    odd = [(1000, None, "xa"), (1001, "", "xa"), (1002, "12 34 !?", "xa")]
+    odd = [(1000, None, "xa"), (1001, "", "xa"), (1002, "12 34 !?", "xa"), (1003, "½ ² ① Ⅷ", "xa")]
     test = spark.createDataFrame([*rows[120:], *odd], "doc_id long, text string, lang string")
     found = language_id.identify_languages(test, language_id.learn_languages(train)).collect()
-    assert len(found) == 63
+    assert len(found) == 64
     assert all(0 <= r.score <= 1 for r in found)
     assert all(r.lang_pred == ("und" if r.doc_id >= 1000 else r.lang) for r in found)
 
@@ -94,6 +94,21 @@ def test_base_scores_equal_brute_force_and_contexts_help(spark):
     assert sum(r.score for r in known) > 0.6 * sum(r.base_score for r in known)
 
 
+def test_random_letters_score_below_texts_with_unknown_words(spark):
+    rng = random.Random(8)
+    train = spark.createDataFrame([(i, sentence(rng, "xb", 60)) for i in range(200)], "doc_id long, text string")
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60))
+    # "bauich" and its like are words that the corpus happens to lack, spelled as its words are.
+    texts = [(1, sentence(rng, "xb", 60)), (2, " ".join("bauichund" * k for k in (2, 3, 4))), (3, noise)]
+    found = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), train).collect()}
+    assert found[3] < min(found[1], found[2]) - 3
+
+
+def test_the_spelling_of_a_word_is_a_chance():
+    chances = language_model.np.log10(language_model.np.full(1 << 16, 1 / 256))
+    assert language_model.spelled([b"ab", b"", b"c"], chances) == pytest.approx([-3 * math.log10(256), -math.log10(256), -2 * math.log10(256)])
+
+
 def test_scores_without_training_rows(spark):
     rows = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(rows, rows.where("false")).collect()}
