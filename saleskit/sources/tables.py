@@ -7,17 +7,17 @@ run stopped part-way changes nothing, and a restart needs no clean-up. Older
 folders stay until their owner archives them. With a persistent metastore the
 view outlives the session.
 
-A stream's table takes the rows of each micro-batch once: they go to a folder
-of their own (``part=<commit>``) and count from the moment a small record
-under ``_commits`` names them. A micro-batch that is replayed after a stop
-finds its record and adds nothing.
+A stream's tables lie below one folder and take the rows of each micro-batch
+once: they go to folders of their own (``part=<commit>``), and those of all
+tables count from the moment one small record under ``_commits`` names them.
+A micro-batch that is replayed after a stop finds its record and adds nothing.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +42,10 @@ def show(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{path}`")
 
 
-def _records(spark: SparkSession, table: str) -> list:
-    """Commit records of ``table``, oldest first (one small row per micro-batch)."""
+def _records(spark: SparkSession, folder: str) -> list:
+    """Commit records of a stream's folder, oldest first (one small row per micro-batch)."""
     try:
-        rows = spark.read.schema(_RECORD).json(f"{table}/{COMMITS}/*").collect()
+        rows = spark.read.schema(_RECORD).json(f"{folder}/{COMMITS}/*").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -53,24 +53,24 @@ def _records(spark: SparkSession, table: str) -> list:
     return sorted((r for r in rows if r.commit), key=lambda r: r.commit)
 
 
-def append_batch(df: DataFrame, table: str, batch: str) -> bool:
-    """Add ``df`` under ``batch`` unless that batch is already recorded.
+def recorded(spark: SparkSession, folder: str, batch: str) -> bool:
+    """Whether a micro-batch has added its rows."""
+    return any(r.batch == batch for r in _records(spark, folder))
 
-    Returns False when the batch was already there (a replay).
-    """
-    spark = df.sparkSession
-    if any(r.batch == batch for r in _records(spark, table)):
-        return False
+
+def append_batch(frames: Mapping[str, DataFrame], folder: str, batch: str) -> None:
+    """Add the rows of a micro-batch to the tables below ``folder`` that ``frames`` names; they become visible together."""
     commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     part = f"part={commit}"
-    df.write.parquet(f"{table}/{part}")
-    spark.createDataFrame([(commit, part, batch)], _RECORD).coalesce(1).write.json(f"{table}/{COMMITS}/{commit}")
-    return True
+    for table, df in frames.items():
+        df.write.parquet(f"{folder}/{table}/{part}")
+    spark = next(iter(frames.values())).sparkSession
+    spark.createDataFrame([(commit, part, batch)], _RECORD).coalesce(1).write.json(f"{folder}/{COMMITS}/{commit}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All rows that micro-batches have added to ``table``; a table without any reads as empty."""
-    first_of_batch = {r.batch: f"{table}/{r.part}" for r in reversed(_records(spark, table))}
+def read_batches(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
+    """All rows that micro-batches have added to ``table``; without any it is empty."""
+    first_of_batch = {r.batch: f"{folder}/{table}/{r.part}" for r in reversed(_records(spark, folder))}
     if not first_of_batch:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*first_of_batch.values())

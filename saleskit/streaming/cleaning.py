@@ -11,8 +11,9 @@ again, so it cannot add a second row. Since the stream arrives in load
 order, the first batch that sees an id also holds its earliest copy.
 
 Each micro-batch writes its cleaned rows, its rejects and its per-month
-revenue under the batch id (``saleskit.sources.tables``). A batch replayed
-after a restart finds its id recorded and writes nothing, and the query's
+revenue under the batch id (``saleskit.sources.tables``), and one record makes
+them visible together. Only the first batch after a start can be a replay; if
+its id is recorded, it writes nothing. The query's
 checkpoint holds the source offsets and the state, so a restart neither
 loses nor repeats rows. Late rows need no watermark: no state is ever
 dropped, and monthly revenue is summed over every batch's part.
@@ -20,7 +21,7 @@ dropped, and monthly revenue is summed over every batch's part.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,27 +60,23 @@ REJECTS_SCHEMA = T.StructType(
 )
 
 
-@dataclass(frozen=True)
-class StreamOutput:
-    """Tables a cleaning stream appends to, and its checkpoint."""
+#: Tables below a cleaning stream's folder.
+CLEANED, REJECTS, MONTHLY = "cleaned", "rejects", "monthly_revenue_parts"
+#: Tables below a CSV ingest's folder.
+RECORDS, MALFORMED = "records", "malformed"
 
-    root: str
 
-    @property
-    def cleaned(self) -> str:
-        return f"{self.root}/cleaned"
+def once_each(write: Callable[[DataFrame, int], None], out_root: str) -> Callable[[DataFrame, int], None]:
+    """Make a function for micro-batches skip the one that was written before the stream stopped."""
+    started = False
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def monthly(self) -> str:
-        return f"{self.root}/monthly_revenue_parts"
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal started
+        if started or not tables.recorded(batch.sparkSession, out_root, str(batch_id)):
+            write(batch, batch_id)
+        started = True
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+    return each_batch
 
 
 #: Files dated further back than this from the newest one are skipped, and their names forgotten;
@@ -115,23 +112,18 @@ def new_survivors(updated: DataFrame) -> DataFrame:
     return updated.where(F.col(_FIRST) == F.col(_LAST)).select(f"{_ROW}.*")
 
 
-def clean_batch(deduped: DataFrame, out: StreamOutput, batch_id: int, rules: Rules) -> None:
-    """Clean one micro-batch of new survivors and append its three parts.
+def clean_batch(deduped: DataFrame, out_root: str, batch_id: int, rules: Rules) -> None:
+    """Clean one micro-batch of new survivors and add its rows to the three tables.
 
     The survivors are persisted once; rejects, cleaned rows and the month
     totals are projections and one small aggregation over them.
     """
-    batch = str(batch_id)
     kept = deduped.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         plan = Cleaning(kept, rules, deduplicated=True)
         cleaned = sinks.conform(plan.cleaned)
-        tables.append_batch(plan.rejects, out.rejects, batch)
-        monthly = cleaned.groupBy(month_start().alias("month_start")).agg(
-            F.sum("total_amount").alias("net_revenue")
-        )
-        tables.append_batch(monthly, out.monthly, batch)
-        tables.append_batch(cleaned, out.cleaned, batch)
+        monthly = cleaned.groupBy(month_start().alias("month_start")).agg(F.sum("total_amount").alias("net_revenue"))
+        tables.append_batch({REJECTS: plan.rejects, MONTHLY: monthly, CLEANED: cleaned}, out_root, str(batch_id))
     finally:
         kept.unpersist()
 
@@ -149,16 +141,15 @@ def start_cleaning(
     query runs until stopped, one micro-batch per ``processing_time``.
     """
     rules = rules or Rules()
-    out = StreamOutput(out_root)
 
-    def each_batch(updated: DataFrame, batch_id: int) -> None:
-        clean_batch(new_survivors(updated), out, batch_id, rules)
+    def write(updated: DataFrame, batch_id: int) -> None:
+        clean_batch(new_survivors(updated), out_root, batch_id, rules)
 
     writer = (
         survivors(staged)
         .writeStream.outputMode("update")
-        .option("checkpointLocation", out.checkpoint)
-        .foreachBatch(each_batch)
+        .option("checkpointLocation", f"{out_root}/_checkpoint")
+        .foreachBatch(once_each(write, out_root))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -169,13 +160,11 @@ def start_cleaning(
 
 def cleaned_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """The cleaned rows a cleaning stream has written so far."""
-    return tables.read_batches(spark, StreamOutput(out_root).cleaned, CLEANED_SCHEMA).select(
-        *CLEANED_COLUMNS
-    )
+    return tables.read_batches(spark, out_root, CLEANED, CLEANED_SCHEMA).select(*CLEANED_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, out_root: str) -> DataFrame:
-    return tables.read_batches(spark, StreamOutput(out_root).rejects, REJECTS_SCHEMA)
+    return tables.read_batches(spark, out_root, REJECTS, REJECTS_SCHEMA)
 
 
 def monthly_revenue(spark: SparkSession, out_root: str) -> DataFrame:
@@ -184,7 +173,7 @@ def monthly_revenue(spark: SparkSession, out_root: str) -> DataFrame:
     Sums the per-batch parts; a month touched by late rows in many batches
     gets each batch's share. The parts hold one row per month and batch.
     """
-    parts = tables.read_batches(spark, StreamOutput(out_root).monthly, MONTHLY_SCHEMA)
+    parts = tables.read_batches(spark, out_root, MONTHLY, MONTHLY_SCHEMA)
     return parts.groupBy("month_start").agg(
         F.sum("net_revenue").try_cast(T.DecimalType(22, 2)).alias("net_revenue")
     )
@@ -193,23 +182,6 @@ def monthly_revenue(spark: SparkSession, out_root: str) -> DataFrame:
 # ------------------------------------------------------------ CSV export files
 
 
-@dataclass(frozen=True)
-class IngestOutput:
-    root: str
-
-    @property
-    def records(self) -> str:
-        return f"{self.root}/records"
-
-    @property
-    def malformed(self) -> str:
-        return f"{self.root}/malformed"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
-
-
 def start_csv_ingest(
     spark: SparkSession, landing: str, out_root: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
@@ -220,7 +192,6 @@ def start_csv_ingest(
     holds whole files (read as bytes and decoded as UTF-8) and is parsed
     with the batch reader.
     """
-    out = IngestOutput(out_root)
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -233,20 +204,19 @@ def start_csv_ingest(
         )
     )
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         read = csv_export.parse_export_files(batch)
-        tables.append_batch(read.malformed, out.malformed, str(batch_id))
-        tables.append_batch(read.records, out.records, str(batch_id))
+        tables.append_batch({MALFORMED: read.malformed, RECORDS: read.records}, out_root, str(batch_id))
 
-    writer = files.writeStream.option("checkpointLocation", out.checkpoint).foreachBatch(each_batch)
+    writer = files.writeStream.option("checkpointLocation", f"{out_root}/_checkpoint").foreachBatch(once_each(write, out_root))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def ingested_records(spark: SparkSession, out_root: str) -> DataFrame:
-    return tables.read_batches(spark, IngestOutput(out_root).records, csv_export.RECORD_SCHEMA)
+    return tables.read_batches(spark, out_root, RECORDS, csv_export.RECORD_SCHEMA)
 
 
 def ingested_malformed(spark: SparkSession, out_root: str) -> DataFrame:
-    return tables.read_batches(spark, IngestOutput(out_root).malformed, csv_export.MALFORMED_SCHEMA)
+    return tables.read_batches(spark, out_root, MALFORMED, csv_export.MALFORMED_SCHEMA)

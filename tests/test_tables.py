@@ -22,15 +22,16 @@ def test_a_stopped_write_changes_nothing(spark, scratch):
     assert sorted(r.id for r in spark.table("stopped_numbers").collect()) == [0, 1]
 
 
-def test_replayed_batch_is_skipped(spark, scratch):
-    path = f"{scratch}/t"
-    assert tables.append_batch(spark.range(2), path, "0")
-    assert tables.append_batch(spark.range(2, 4), path, "1")
-    assert not tables.append_batch(spark.range(2, 4), path, "1")
+def test_unrecorded_and_doubly_recorded_batches_count_once(spark, scratch):
+    tables.append_batch({"t": spark.range(2), "u": spark.range(1)}, scratch, "0")
+    tables.append_batch({"t": spark.range(2, 4), "u": spark.range(1)}, scratch, "1")
+    tables.append_batch({"t": spark.range(2, 4), "u": spark.range(1)}, scratch, "1")
     # Rows written without a record, as a stopped micro-batch leaves them.
-    spark.range(50).write.parquet(f"{path}/part=stopped")
-    assert sorted(r.id for r in tables.read_batches(spark, path, spark.range(1).schema).collect()) == [0, 1, 2, 3]
+    spark.range(50).write.parquet(f"{scratch}/t/part=stopped")
+    assert sorted(r.id for r in tables.read_batches(spark, scratch, "t", spark.range(1).schema).collect()) == [0, 1, 2, 3]
+    assert tables.read_batches(spark, scratch, "u", spark.range(1).schema).count() == 2
+    assert tables.recorded(spark, scratch, "1") and not tables.recorded(spark, scratch, "2")
 
 
 def test_a_table_without_batches_is_empty(spark, scratch):
-    assert tables.read_batches(spark, f"{scratch}/none", spark.range(1).schema).collect() == []
+    assert tables.read_batches(spark, f"{scratch}/none", "t", spark.range(1).schema).collect() == []
