@@ -159,9 +159,17 @@ def near_duplicate_groups(df: DataFrame, words: int = 3, radius: int = 3) -> Dat
 
 
 def one_of_each_group(df: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
-    """One row of each near-duplicate group, with all its columns: the first in the order of the stored rows."""
-    number = unused_name(df, "row_number")
-    rows = stored(df.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
+    """One row of each near-duplicate group, with all its columns: the one with the smallest doc_id.
+
+    Where ids repeat or are missing, rows are numbered in a stored copy, and
+    the first in that order stays.
+    """
+    total, different = df.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    rows, number = df, "doc_id"
+    if different < total:
+        number = unused_name(df, "row_number")
+        rows = stored(df.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
     groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text"), words, radius)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(number))
-    return rows.join(first, number, "left_semi").drop(number)
+    left = rows.join(first, number, "left_semi")
+    return left if number == "doc_id" else left.drop(number)

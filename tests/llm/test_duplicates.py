@@ -113,7 +113,7 @@ def test_removed_repeats_equal_brute_force(spark):
 
 def test_columns_that_look_like_row_numbers_stay(spark):
     same = "the same text of nine words in three rows"
-    df = spark.createDataFrame([(i, same, 10 - i, -i) for i in range(3)], "doc_id long, text string, _row long, row_number long")
+    df = spark.createDataFrame([(i // 2, same, 10 - i, -i) for i in range(3)], "doc_id long, text string, _row long, row_number long")
     assert [(r._row, r.row_number) for r in near_duplicates.one_of_each_group(df.coalesce(1)).collect()] == [(10, 0)]
     assert sorted((r._row, r.row_number) for r in repeated_passages.remove_repeats(df).collect()) == [(8, -2), (9, -1), (10, 0)]
 
