@@ -4,33 +4,42 @@ Every paragraph's digest is added to one cell in each of four tables; a cell
 keeps a count and the XOR of its digests. Two sketches subtract cell by cell,
 what both texts share cancels out, and peeling cells that hold one digest
 recovers the paragraphs that differ. Where too many differ for one sketch, the
-digests are dealt to more sketches and peeled again. Everything is built from
-Spark's own functions.
+digests are dealt to more sketches and peeled again, until all are recovered.
+Everything is built from Spark's own functions, row by row, so no digest
+crosses a shuffle but those of the next document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleskit.llm.common import stored
 
-#: Where a paragraph ends: at a line end and after a sentence of any script.
-PARAGRAPH_END = r"(?<=\n|[.!?…؟۔।॥።։]\s|[。！？｡])"
-#: Characters from which on a paragraph is cut by its content, and of how many places one is chosen.
-LONG, EVERY = 160, 32
-#: A cut comes at least after so many characters of a paragraph, also where its content repeats.
-LONGEST = 512
+#: A cut by content: after four bytes that leave 0, 1, 2 and 0 when divided by 3.
+#: Such bytes occur in every script, and the cuts come back soon after any change.
+CUT = "".join("[" + "".join(f"\\x{b:02x}" for b in range(rest, 256, 3)) + "]" for rest in (0, 1, 2, 0))
+#: A paragraph in bytes: up to the end of a line or a cut by content, or 256 bytes where none comes.
+PARAGRAPH = rf"(?s).{{0,252}}?(?:\n|{CUT})|.{{1,256}}"
 TABLES, SLOTS = 4, 16
 CHECK_BITS = 24
 ROUNDS = 12
 #: Digests that one sketch of TABLES * SLOTS cells holds when a retry deals them out.
-PER_SKETCH = 20
+PER_SKETCH = 24
+#: Retries, each of which deals the digests out anew. The first ones double the number of sketches.
+RETRIES, DOUBLED = 32, 6
 NO_ID = -(2**63)
 
 
-def _bits(digest: Column, shift: Column | int, mask: int) -> Column:
-    return F.call_function("shiftrightunsigned", digest, F.lit(shift) if isinstance(shift, int) else shift).bitwiseAND(F.lit(mask))
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _bits(digest: Column, shift: int, mask: int) -> Column:
+    return F.call_function("shiftrightunsigned", digest, F.lit(shift)).bitwiseAND(F.lit(mask))
 
 
 def _check(digest: Column) -> Column:
@@ -38,46 +47,39 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(_bits(digest, CHECK_BITS, -1)).bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
 
 
-def _cut_by_content(paragraph: Column) -> Column:
-    """Cut a long paragraph where the hash of the four characters before says so, which needs no words or spaces."""
-
-    def chosen(c: Column, i: Column) -> Column:
-        return (F.pmod(F.xxhash64(*[F.get(c, i - k) for k in (4, 3, 2, 1)]), F.lit(EVERY)) == 0) | (i % LONGEST == 0)
-
-    def pieces(c: Column) -> Column:
-        ends = F.concat(F.filter(F.sequence(F.lit(4), F.size(c) - 1), lambda i: chosen(c, i)), F.array(F.size(c)))
-        piece = lambda ends: F.transform(ends, lambda end, k: F.array_join(F.slice(c, F.coalesce(F.get(ends, k - 1), F.lit(0)) + 1, end - F.coalesce(F.get(ends, k - 1), F.lit(0))), ""))
-        return F.transform(F.array(ends), piece)[0]
-
-    return F.transform(F.array(F.split(paragraph, "")), pieces)[0]
+def paragraphs(text: Column) -> Column:
+    """A text's paragraphs in order, each byte of their UTF-8 as one character."""
+    return F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(PARAGRAPH), F.lit(0))
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's paragraphs; an empty text has none."""
-    whole = F.filter(F.split(text, PARAGRAPH_END), lambda p: p != "")
-    parts = F.flatten(F.transform(whole, lambda p: F.when(F.length(p) < LONG, F.array(p)).otherwise(_cut_by_content(p))))
     own = lambda p: F.xxhash64(p).bitwiseAND(F.lit(-1 << CHECK_BITS))
-    return F.array_distinct(F.transform(F.transform(parts, own), lambda d: d.bitwiseOR(_check(d))))
+    return F.transform(F.array_distinct(F.transform(paragraphs(text), own)), lambda d: d.bitwiseOR(_check(d)))
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether a digest belongs to a cell: its table takes four bits of the digest as the slot."""
-    return _bits(digest, CHECK_BITS + 4 * F.shiftright(cell, 4), SLOTS - 1) == cell.bitwiseAND(F.lit(SLOTS - 1))
+def _slot(digest: Column, shift: Column | int) -> Column:
+    """Slot of a digest in the table that takes the four bits from ``shift`` on."""
+    shift = F.lit(shift) if isinstance(shift, int) else shift
+    return F.call_function("shiftrightunsigned", digest, shift).bitwiseAND(F.lit(SLOTS - 1))
 
 
-def _cell(n: Column, digests: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), digests.alias("x"))
+def _cell(n: Column, digests: Column, *place: Column) -> Column:
+    return F.struct(n.cast("int").alias("n"), digests.alias("x"), *place)
 
 
-def _added(start: Column, entries: Column) -> Column:
-    return F.aggregate(entries, start, lambda a, e: _cell(a["n"] - e["n"], a["x"].bitwiseXOR(e["x"])))
+def signed(digests: Column, sign: int) -> Column:
+    """Digests as entries of a sketch: 1 adds them, -1 takes them away."""
+    return F.transform(digests, lambda d: _cell(F.lit(sign), d))
 
 
-def sketch(digests: Column) -> Column:
-    """Cells of a set of digests."""
+def sketch(entries: Column) -> Column:
+    """Cells of a set of entries, table after table."""
     none = _cell(F.lit(0), F.lit(0).cast("long"))
-    add = lambda a, d: _cell(a["n"] + 1, a["x"].bitwiseXOR(d))
-    return F.transform(F.sequence(F.lit(0), F.lit(TABLES * SLOTS - 1)), lambda c: F.aggregate(F.filter(digests, lambda d: _in_cell(d, c)), none, add))
+    add = lambda a, e: _cell(a["n"] + e["n"], a["x"].bitwiseXOR(e["x"]))
+    slots = F.sequence(F.lit(0).cast("long"), F.lit(SLOTS - 1).cast("long"))
+    table = lambda own, shift: F.transform(slots, lambda s: F.aggregate(F.filter(own, lambda e: _slot(e["x"], shift) == s), none, add))
+    return _once(entries, lambda own: F.concat(*[table(own, CHECK_BITS + 4 * t) for t in range(TABLES)]))
 
 
 def subtract(one: Column, other: Column) -> Column:
@@ -87,18 +89,46 @@ def subtract(one: Column, other: Column) -> Column:
 
 def peel(cells: Column) -> Column:
     """Number of digests recovered from a difference, or NULL if some stay hidden."""
-
-    def single(cell: Column, place: Column) -> Column:
-        return (F.abs(cell["n"]) == 1) & (cell["x"].bitwiseAND(F.lit((1 << CHECK_BITS) - 1)) == _check(cell["x"])) & _in_cell(cell["x"], place)
+    placed = lambda c, i: _cell(c["n"], c["x"], (F.shiftright(i, 4) * 4 + CHECK_BITS).alias("shift"), (i % SLOTS).cast("long").alias("slot"))
+    filled = lambda cells: F.filter(cells, lambda c: (c["n"] != 0) | (c["x"] != 0))
+    single = lambda c: (F.abs(c["n"]) == 1) & (c["x"].bitwiseAND(F.lit((1 << CHECK_BITS) - 1)) == _check(c["x"]))
+    minus = lambda c, e: _cell(c["n"] - e["n"], c["x"].bitwiseXOR(e["x"]), c["shift"], c["slot"])
 
     def step(state: Column, _: Column) -> Column:
-        found = F.array_distinct(F.filter(state["cells"], single))
-        without = lambda own: F.transform(state["cells"], lambda c, i: _added(c, F.filter(own, lambda e: _in_cell(e["x"], i))))
-        return F.transform(F.array(found), lambda own: F.struct(without(own).alias("cells"), (state["found"] + F.size(own)).alias("found")))[0]
+        without = lambda own: filled(F.transform(state["cells"], lambda c: F.aggregate(F.filter(own, lambda e: _slot(e["x"], c["shift"]) == c["slot"]), c, minus)))
+        next_state = lambda own: F.struct(without(own).alias("cells"), (state["found"] + F.size(own)).alias("found"), (F.size(own) > 0).alias("more"))
+        found = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: _cell(c["n"], c["x"])))
+        return F.when(state["more"], _once(found, next_state)).otherwise(state)
+
+    start = F.struct(filled(F.transform(cells, placed)).alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("more"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
+
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    end = lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["x"] == 0)), s["found"])
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, end)
+def peel_dealt(one: Column, other: Column, attempt: Column) -> Column:
+    """Number of digests that only one of two sets holds, by as many sketches as they may need, or NULL if some stay hidden.
+
+    The digests are dealt to groups of sketches first and to the sketches of
+    each group then, so that long texts do not pass all their digests once a sketch.
+    """
+    wanted = F.ceil((F.size(one) + F.size(other)) * F.pow(F.lit(2), F.least(attempt, F.lit(DOUBLED))) / PER_SKETCH)
+
+    def deal(many: Column) -> Column:
+        groups = F.ceil(F.sqrt(many))
+        place = lambda e: F.pmod(F.xxhash64(e["x"], attempt), many)
+        of_group = lambda g: _once(
+            F.filter(F.concat(signed(one, 1), signed(other, -1)), lambda e: place(e) % groups == g),
+            lambda own: F.transform(F.sequence(g, many - 1, groups), lambda s: peel(sketch(F.filter(own, lambda e: place(e) == s)))),
+        )
+        found = F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), groups - 1), of_group))
+        return F.aggregate(found, F.lit(0), lambda a, n: a + n)
+
+    return _once(wanted, deal)
+
+
+def differing(one: Column, other: Column, one_cells: Column, other_cells: Column) -> Column:
+    """Number of digests that only one of two texts has: from their fingerprints, or from more sketches where these hold too few cells."""
+    retries = F.sequence(F.lit(0), F.lit(RETRIES - 1))
+    return F.aggregate(retries, peel(subtract(one_cells, other_cells)), lambda found, attempt: F.coalesce(found, peel_dealt(one, other, attempt)))
 
 
 def sketch_text(cells: Column) -> Column:
@@ -142,67 +172,19 @@ def compare_with_edited(df: DataFrame) -> DataFrame:
         .agg(F.min("after").alias("after"))
     )
     edited = F.expr("concat(left(text, length(text) - length(text) div 4), left(after.head, length(text) div 4))")
-    texts = docs.join(heads, "doc_id").select("doc_id", F.monotonically_increasing_id().alias("row"), "text", edited.alias("edited"), F.col("after.next").alias("next"))
+    texts = docs.join(heads, "doc_id").select("doc_id", "text", edited.alias("edited"), F.col("after.next").alias("next"))
     digests = texts.select(
-        "doc_id", "row", F.length("text").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("edited"), "next"
+        "doc_id", F.length("text").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("edited"), "next"
     )
-    drawn = stored(digests, "paragraph-digests").withColumns({f"{c}_cells": sketch(F.col(c)) for c in ("own", "edited", "next")})
-    peeled = drawn.withColumns({f"{c}_found": peel(subtract(F.col("own_cells"), F.col(f"{c}_cells"))) for c in ("edited", "next")})
+    drawn = digests.withColumns({f"{c}_cells": sketch(signed(F.col(c), 1)) for c in ("own", "edited", "next")})
     total = lambda c: F.size("own") + F.size(c)
-    first = stored(
-        peeled.select(
-            "doc_id",
-            "row",
-            "n_chars",
-            "edited_sha256",
-            sketch_text(F.col("own_cells")).alias("fingerprint"),
-            sketch_text(F.col("edited_cells")).alias("edited_fingerprint"),
-            *[F.col(f"{c}_found") for c in ("edited", "next")],
-            *[total(c).alias(f"{c}_total") for c in ("edited", "next")],
-            *[F.when(F.col(f"{c}_found").isNull(), F.struct(F.col("own").alias("one"), F.col(c).alias("other"))).alias(f"{c}_pair") for c in ("edited", "next")],
-        ),
-        "sketches",
-    )
-    hidden = [first.where(f"{c}_found IS NULL").select("row", F.lit(c).alias("kind"), f"{c}_pair.*") for c in ("edited", "next")]
-    found = larger_sketches(hidden[0].union(hidden[1]))
-    again = found.groupBy("row").agg(*[F.max(F.when(F.col("kind") == c, F.col("found"))).alias(f"{c}_again") for c in ("edited", "next")])
-    near = lambda c: F.when(F.col(f"{c}_total") == 0, 1.0).otherwise(1 - F.coalesce(f"{c}_found", f"{c}_again") / F.col(f"{c}_total"))
-    return first.join(again, "row", "left").select(
+    near = lambda c: F.when(total(c) == 0, 1.0).otherwise(1 - differing(F.col("own"), F.col(c), F.col("own_cells"), F.col(f"{c}_cells")) / total(c))
+    return drawn.select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"),
         "n_chars",
         "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
+        sketch_text(F.col("own_cells")).alias("fingerprint"),
+        sketch_text(F.col("edited_cells")).alias("edited_fingerprint"),
         near("edited").alias("near_edited"),
         near("next").alias("near_next"),
     )
-
-
-def larger_sketches(pairs: DataFrame) -> DataFrame:
-    """(row, kind, found) for pairs (row, kind, one, other) of digest sets too different for one sketch.
-
-    The digests of both sides are dealt to as many sketches as they may need.
-    Pairs of which some digests stay hidden are dealt out anew, to twice as
-    many, until none is left.
-    """
-    results, attempt = None, 0
-    while True:
-        sides = F.concat(F.transform("one", lambda d: _cell(F.lit(1), d)), F.transform("other", lambda d: _cell(F.lit(-1), d)))
-        many = F.ceil((F.size("one") + F.size("other")) * (2**attempt) / PER_SKETCH)
-        dealt = pairs.select("row", "kind", many.alias("many"), F.inline(sides))
-        place = F.pmod(F.xxhash64("x", F.lit(attempt)), "many")
-        entries = dealt.groupBy("row", "kind", place.alias("sketch")).agg(F.collect_list(F.struct("n", "x")).alias("entries"))
-        cells = F.transform(
-            F.sequence(F.lit(0), F.lit(TABLES * SLOTS - 1)),
-            lambda c: F.aggregate(
-                F.filter("entries", lambda e: _in_cell(e["x"], c)), _cell(F.lit(0), F.lit(0).cast("long")), lambda a, e: _cell(a["n"] + e["n"], a["x"].bitwiseXOR(e["x"]))
-            ),
-        )
-        peeled = entries.select("row", "kind", cells.alias("cells")).select("row", "kind", peel(F.col("cells")).alias("found"))
-        summed = stored(peeled.groupBy("row", "kind").agg(F.sum("found").alias("found"), F.count_if(F.col("found").isNull()).alias("hidden")), "larger-sketches")
-        done = summed.where("hidden = 0").select("row", "kind", "found")
-        results = results.union(done) if results else done
-        left = summed.where("hidden > 0")
-        if left.isEmpty():
-            return results
-        pairs, attempt = pairs.join(left.select("row", "kind"), ["row", "kind"], "left_semi"), attempt + 1

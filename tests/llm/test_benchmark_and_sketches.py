@@ -85,8 +85,28 @@ def test_unchanged_parts_show_in_any_script_and_in_long_lines(spark):
     found = document_sketches.compare_with_edited(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
     assert len(found) == len(texts)
     assert all(r.near_edited > 0.5 for r in found)
-    pieces = spark.createDataFrame([*texts.items()], "doc_id long, text string").select("text", document_sketches._cut_by_content(F.col("text")).alias("pieces"))
-    assert all("".join(r.pieces) == r.text for r in pieces.collect())
+    pieces = spark.createDataFrame([*texts.items()], "doc_id long, text string").select("text", document_sketches.paragraphs(F.col("text")).alias("pieces"))
+    assert all("".join(r.pieces).encode("latin-1").decode() == r.text for r in pieces.collect())
+
+
+def test_likeness_equals_that_of_the_plain_digest_sets(spark):
+    rng = random.Random(12)
+    some = lambda n: "".join(rng.choices("abcdefghijklmnoprstuvwy  ", k=n)) + ". "
+    shared = "".join(some(50) for _ in range(400))
+    texts = {0: shared, 1: shared[:9000] + some(900), 2: some(30_000), 3: None, 4: "", 5: "ab" * 3000, 6: some(200), 7: shared[5000:] + some(9)}
+    ids = [*texts]
+    pairs = []
+    for doc_id, after in zip(ids, [*ids[1:], ids[0]], strict=True):
+        text, other = texts[doc_id] or "", texts[after] or ""
+        pairs.append((doc_id, text, text[: len(text) - len(text) // 4] + other[: len(text) // 4], other))
+    plain = spark.createDataFrame(pairs, "doc_id long, own string, edited string, next string")
+    expected = {}
+    for row in plain.select("doc_id", *[document_sketches.paragraph_digests(F.col(c)).alias(c) for c in ("own", "edited", "next")]).collect():
+        likeness = lambda a, b: 1 - len({*a} ^ {*b}) / (len(a) + len(b)) if a or b else 1.0
+        expected[row.doc_id] = likeness(row.own, row.edited), likeness(row.own, row.next)
+    found = document_sketches.compare_with_edited(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    assert {r.doc_id: (r.near_edited, r.near_next) for r in found} == {i: pytest.approx(e) for i, e in expected.items()}
 
 
 def test_no_documents_have_no_sketches(spark):
