@@ -7,11 +7,11 @@ to one row per map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saleskit.functions.columns import round_money
+from saleskit.functions.columns import round_money, utc_day
 
 VIEW_NAME = "vw_sales_analytics"
 
@@ -79,6 +79,30 @@ def revenue_by(cleaned: DataFrame, column: str) -> DataFrame:
     return cleaned.groupBy(column).agg(F.count(F.lit(1)).alias("cnt"), F.sum("total_amount").alias("net_revenue"))
 
 
+def product_returns(cleaned: DataFrame, returned: Column) -> DataFrame:
+    """Units and money sold and returned per product; ``returned`` tells the returns among the rows.
+
+    Cleaning makes returns positive, so the other revenue reports add them;
+    here they are subtracted.
+    """
+    total = lambda column, rows, kind: F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0)).cast(kind)
+    sums = {
+        "sold_units": total("quantity", ~returned, "long"),
+        "returned_units": total("quantity", returned, "long"),
+        "sold_amount": total("total_amount", ~returned, "decimal(22,2)"),
+        "returned_amount": total("total_amount", returned, "decimal(22,2)"),
+    }
+    found = cleaned.groupBy("product_id").agg(*[measure.alias(name) for name, measure in sums.items()])
+    return found.withColumn("net_amount", (F.col("sold_amount") - F.col("returned_amount")).cast("decimal(22,2)"))
+
+
+def revenue_restatement(cleaned: DataFrame, loaded_at: Column) -> DataFrame:
+    """Revenue that each load month added to each purchase month, and the month's revenue up to then."""
+    added = cleaned.groupBy(month_start().alias("month_start"), F.trunc(utc_day(loaded_at), "month").alias("load_month")).agg(F.sum("total_amount").alias("added_revenue"))
+    to_date = F.sum("added_revenue").over(Window.partitionBy("month_start").orderBy("load_month"))
+    return added.withColumn("revenue_to_date", to_date.cast("decimal(22,2)"))
+
+
 def in_order(report: DataFrame, by_measure: bool) -> DataFrame:
     """A report sorted by its second column, highest first, or by its first; NULL ranks below every value."""
     label, measure = report.columns[:2]

@@ -394,6 +394,43 @@ WITH rejected AS ({REJECTED_ROWS})
 SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_day, reason, count(*) AS rejected_rows
 FROM (SELECT s.loaded_at, unnest(string_split(r.reason, ',')) AS reason FROM rejected r JOIN (SELECT DISTINCT _ingest_seq, loaded_at FROM sales_staging) s USING (_ingest_seq))
 GROUP BY 1, 2"""
+_SIGNED_ROWS = STAGES + ", signs AS (SELECT c.*, coalesce(t.quantity < 0, false) AS returned FROM cleaned_seq c JOIN typed t USING (_ingest_seq))"
+PRODUCT_RETURNS = _SIGNED_ROWS + """
+SELECT *, CAST(sold_amount - returned_amount AS DECIMAL(22,2)) AS net_amount FROM (
+  SELECT product_id,
+    CAST(coalesce(sum(quantity) FILTER (NOT returned), 0) AS BIGINT) AS sold_units,
+    CAST(coalesce(sum(quantity) FILTER (returned), 0) AS BIGINT) AS returned_units,
+    CAST(coalesce(sum(total_amount) FILTER (NOT returned), 0) AS DECIMAL(22,2)) AS sold_amount,
+    CAST(coalesce(sum(total_amount) FILTER (returned), 0) AS DECIMAL(22,2)) AS returned_amount
+  FROM signs GROUP BY product_id)"""
+REVENUE_AS_LOADED = STAGES + """
+, added AS (
+  SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS month_start,
+    CAST(date_trunc('month', s.loaded_at AT TIME ZONE 'UTC') AS DATE) AS load_month, CAST(sum(c.total_amount) AS DECIMAL(22,2)) AS added_revenue
+  FROM cleaned_seq c JOIN (SELECT _ingest_seq, loaded_at FROM sales_staging) s USING (_ingest_seq) GROUP BY 1, 2)
+SELECT a.month_start, a.load_month, a.added_revenue, CAST(sum(b.added_revenue) AS DECIMAL(22,2)) AS revenue_to_date
+FROM added a JOIN added b ON a.month_start = b.month_start AND b.load_month <= a.load_month GROUP BY ALL"""
+VALUE_FORMS = f"""
+WITH texts AS (SELECT _ingest_seq, {RAW_COLUMNS_SQL} FROM sales_staging),
+cells AS (SELECT _ingest_seq, unnest(['{RAW_COLUMNS_SQL.replace(", ", "', '")}']) AS column_name, unnest([{RAW_COLUMNS_SQL}]) AS value FROM texts)
+SELECT column_name, regexp_replace(regexp_replace(value, '[0-9]', '9', 'g'), '\\p{{L}}+', 'A', 'g') AS form, count(*) AS cnt, arg_min_null(value, _ingest_seq) AS example
+FROM cells GROUP BY 1, 2"""
+UNIFIED_SPELLINGS = STAGES + """
+, counts AS (
+  SELECT column_name, value, count(*) AS cnt
+  FROM (SELECT unnest(['category', 'payment_method', 'delivery_status']) AS column_name, unnest([category, payment_method, delivery_status]) AS value FROM cleaned)
+  GROUP BY 1, 2),
+folded AS (SELECT *, regexp_replace(lower(value), '[\\s\\pZ[:punct:]]', '', 'g') AS k FROM counts),
+ranked AS (SELECT *, first_value(value) OVER (PARTITION BY column_name, k, CASE WHEN k = '' THEN value END ORDER BY cnt DESC, value) AS most FROM folded)
+SELECT column_name, value, cnt,
+  CASE WHEN k = 'unknown' THEN 'Unknown'
+    WHEN column_name = 'delivery_status' AND k = 'returned' THEN 'Returned'
+    WHEN column_name = 'payment_method' AND k = 'creditcard' THEN 'Credit Card'
+    WHEN column_name = 'payment_method' AND k = 'debitcard' THEN 'Debit Card'
+    WHEN column_name = 'payment_method' AND k = 'paypal' THEN 'PayPal'
+    WHEN column_name = 'payment_method' AND k = 'banktransfer' THEN 'Bank Transfer'
+    ELSE most END AS unified
+FROM ranked"""
 TWO_LOOKUPS = STAGES + """
 SELECT 'customer' AS lookup, * FROM cleaned WHERE customer_id = 100
 UNION ALL SELECT 'dates', * FROM cleaned WHERE purchase_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"""

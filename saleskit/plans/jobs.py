@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleskit.functions import columns as C
-from saleskit.operators import checks, profile, reports
+from saleskit.operators import checks, profile, reports, spellings
 from saleskit.operators import repair
 from saleskit.operators.repair import drop_future
 from saleskit.operators.restore import restore_details
@@ -659,6 +659,41 @@ def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by(_cleaned(spark, folder), "customer_id")
 
 
+def _cleaned_with(spark: SparkSession, folder: str, **carried) -> DataFrame:
+    """Cleaned rows with further columns of their staged row, as fields of the load position."""
+    rows = read_parquet(spark, os.path.join(folder, STAGING))
+    position = F.struct(SEQ, *[c.alias(name) for name, c in carried.items()])
+    return Cleaning(rows.select(position.alias(SEQ), *TEXT_COLUMNS)).cleaned_with_seq
+
+
+def product_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and money sold and returned per product."""
+    negative = F.coalesce(C.safe_int("quantity") < 0, F.lit(False))
+    return reports.product_returns(_cleaned_with(spark, folder, returned=negative), F.col(f"{SEQ}.returned"))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each purchase month's revenue grew as exports were loaded."""
+    return reports.revenue_restatement(_cleaned_with(spark, folder, loaded_at=F.col("loaded_at")), F.col(f"{SEQ}.loaded_at"))
+
+
+def format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Forms in which the values of every staged column are written."""
+    return spellings.value_forms(staged(spark, folder))
+
+
+def unify_spellings(spark: SparkSession, folder: str, rules: Rules | None = None) -> DataFrame:
+    """Store the cleaned rows with one spelling for each category, payment method and status; return what became of each value."""
+    out_dir = sinks.work_folder(spark, "unify_spellings")
+    sinks.write_cleaned(cleaning(spark, folder, rules).cleaned, f"{out_dir}/as_cleaned")
+    cleaned = read_parquet(spark, f"{out_dir}/as_cleaned")
+    labels = spellings.labels_of(rules or Rules())
+    spellings.unified_spellings(cleaned, labels).write.parquet(f"{out_dir}/spellings")
+    found = read_parquet(spark, f"{out_dir}/spellings")
+    sinks.write_cleaned(spellings.with_unified(cleaned, found, [*labels]), f"{out_dir}/cleaned")
+    return found
+
+
 def late_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows per export file and time from purchase to load."""
     return profile.load_delays(read_parquet(spark, os.path.join(folder, STAGING)))

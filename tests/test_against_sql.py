@@ -80,6 +80,10 @@ CASES = {
     "restore_customer_details": (jobs.restore_customer_details, sql.DETAILS_RESTORED),
     "layout_by_customer_and_date": (jobs.layout_by_customer_and_date, sql.TWO_LOOKUPS),
     "customer_revenue": (jobs.customer_revenue, sql.CUSTOMER_REVENUE),
+    "product_returns": (jobs.product_returns, sql.PRODUCT_RETURNS),
+    "revenue_restatement": (jobs.revenue_restatement, sql.REVENUE_AS_LOADED),
+    "format_profile": (jobs.format_profile, sql.VALUE_FORMS),
+    "unify_spellings": (jobs.unify_spellings, sql.UNIFIED_SPELLINGS),
     "late_load_profile": (jobs.late_load_profile, sql.LOAD_DELAYS),
     "reject_trend": (jobs.reject_trend, sql.REJECTS_PER_DAY),
     "sorted_reports": (jobs.sorted_reports, sql.REPORTS_IN_ORDER),
