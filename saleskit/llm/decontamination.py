@@ -5,7 +5,7 @@ windows that hold one of the benchmark's five-word shingles can be similar
 enough, so only these get a SimHash fingerprint. Fingerprints within the
 radius agree with an item's in one of nine blocks but for two bits at most, so
 one table per block returns all such items. The exact weighted similarity of
-the shingles then decides.
+the shingles then decides. Items of fewer words are found word by word.
 """
 
 from __future__ import annotations
@@ -84,8 +84,10 @@ class Benchmark:
         for _, length, own in self.items:
             for s in own:
                 self.of[s].add(length)
-        runs = {self._run([self.number[w] for w in words[i : i + SHINGLE]]) for _, text in items for words in [words_of(text)] for i in range(len(words) - SHINGLE + 1)}
+        run = lambda words: self._run([self.number[w] for w in words])
+        runs = {run(words[i : i + SHINGLE]) for _, text in items for words in [words_of(text)] for i in range(len(words) - SHINGLE + 1)}
         self.runs = np.array(sorted(runs), np.uint64)
+        self.short = {n: np.array(sorted(run(words) for words in self.exact if len(words) == n), np.uint64) for n in {len(words) for words in self.exact}}
         self.index = {}
         for length in {n for _, n, _ in self.items}:
             own = [i for i, item in enumerate(self.items) if item[1] == length]
@@ -94,28 +96,41 @@ class Benchmark:
 
     @staticmethod
     def _run(numbers):
-        """One 64-bit key of five word numbers; works on lists and on arrays."""
+        """One 64-bit key of some word numbers in a row."""
         return reduce(lambda key, n: (key * 0x9E3779B97F4A7C15 + n) & 0xFFFFFFFFFFFFFFFF, numbers, 0)
 
-    def hits(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Text and place of every run of five words that the benchmark has too."""
-        sizes = np.array([len(t) for t in texts])
+    def numbers(self, texts: list[list[str]]) -> np.ndarray:
+        """Numbers of all words in a row, 0 for words that the benchmark lacks."""
         get = self.number.get
-        ids = np.array([get(w, 0) for t in texts for w in t], np.uint64)
-        if len(ids) < SHINGLE or not len(self.runs):
-            return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.array([get(w, 0) for t in texts for w in t], np.uint64)
+
+    @staticmethod
+    def hits(ids: np.ndarray, sizes: np.ndarray, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, place and index in ``runs`` of every run of ``length`` words that is among ``runs``."""
+        if len(ids) < length or not len(runs):
+            return (np.empty(0, np.int64),) * 3
         known = ids > 0
-        n = len(ids) - SHINGLE + 1
-        at = np.flatnonzero(reduce(np.logical_and, (known[i : i + n] for i in range(SHINGLE))))
+        n = len(ids) - length + 1
+        at = np.flatnonzero(reduce(np.logical_and, (known[i : i + n] for i in range(length))))
         key = np.zeros(len(at), np.uint64)
-        for i in range(SHINGLE):
+        for i in range(length):
             key = key * np.uint64(0x9E3779B97F4A7C15) + ids[at + i]
-        found = np.minimum(np.searchsorted(self.runs, key), len(self.runs) - 1)
-        at = at[self.runs[found] == key]
+        found = np.minimum(np.searchsorted(runs, key), len(runs) - 1)
+        same = runs[found] == key
+        at, found = at[same], found[same]
         ends = np.cumsum(sizes)
         text = np.searchsorted(ends, at, "right")
-        inside = at + SHINGLE <= ends[text]
-        return text[inside], (at - ends[text] + sizes[text])[inside]
+        inside = at + length <= ends[text]
+        return text[inside], (at - ends[text] + sizes[text])[inside], found[inside]
+
+    def short_items(self, texts: list[list[str]], ids: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+        """(text, item_id, 1.0, first word, words) of the first place of each item of fewer words than a shingle."""
+        for length, runs in self.short.items():
+            text, place, run = self.hits(ids, sizes, runs, length)
+            _, firsts = np.unique(text * len(runs) + run, return_index=True)
+            for t, p in zip(text[firsts].tolist(), place[firsts].tolist(), strict=True):
+                for item_id in self.exact.get(tuple(texts[t][p : p + length]), ()):
+                    yield t, item_id, 1.0, p, length
 
     def matches(self, words: list[str], hits: list[int], similarity: float) -> list[tuple[int, float, int, int]]:
         """(item_id, similarity, first word, words) of the best window of each item that is similar enough."""
@@ -164,12 +179,14 @@ def _passes(benchmark: DataFrame) -> Iterator[Broadcast]:
 def _found(known: Benchmark, texts: list[str | None], similarity: float) -> list[tuple]:
     """(place of the text, item_id, similarity, first word, words) of every item found."""
     cut = [words_of(t) for t in texts]
-    rows = [(i, item_id, 1.0, 0, len(t)) for i, t in enumerate(cut) if 0 < len(t) < SHINGLE for item_id in known.exact.get(tuple(t), ())]
-    text, place = known.hits(cut)
+    ids, sizes = known.numbers(cut), np.array([len(t) for t in cut], np.int64)
+    rows = [*known.short_items(cut, ids, sizes)]
+    text, place, _ = known.hits(ids, sizes, known.runs, SHINGLE)
     starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))[: len(text)].tolist()
     for a, b in zip(starts, [*starts[1:], len(text)], strict=False):
         rows += [(int(text[a]), *m) for m in known.matches(cut[text[a]], place[a:b].tolist(), similarity)]
-    return rows
+    best = {row[:2]: row for row in sorted(rows, key=lambda row: (row[2], -row[3]))}
+    return [*best.values()]
 
 
 def find_items(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -178,8 +195,8 @@ def find_items(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8) ->
     An item counts as contained if some window of its length in words has a
     weighted Jaccard similarity of five-word shingles of ``similarity`` or
     more, each shingle weighted by how often it occurs; the row tells the
-    best window. Items of fewer than five words are found only in documents
-    that consist of them. NULL and empty texts match nothing, repeated item
+    best window. Items of fewer than five words count as
+    contained where their words follow each other in the text. NULL and empty texts match nothing, repeated item
     ids count as one item, and rows that repeat a doc_id each give their rows.
     """
     docs = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -44,6 +44,15 @@ def test_benchmark_items_equal_brute_force(spark):
     assert {r.doc_id for r in left.collect()} == texts.keys() - {d for d, _ in expected}
 
 
+def test_short_items_are_found_inside_texts(spark):
+    texts = {1: "It is said: the Blue, whale! sings. The blue whale", 2: "the blue", 3: "whale the blue", 4: "blue whale", 5: "Answer", 6: "no answers here", 7: None, 8: "the answer, then"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "the blue whale"), (2, "answer"), (3, "the blue whale"), (2, "answer"), (2, "the answer then")], "item_id long, text string")
+    found = sorted(tuple(r) for r in decontamination.find_items(docs, items).collect())
+    assert found == [(1, 1, 1.0, 3, 3), (1, 3, 1.0, 3, 3), (5, 2, 1.0, 0, 1), (8, 2, 1.0, 0, 3)]
+    assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [2, 3, 4, 6, 7]
+
+
 def test_empty_benchmark_or_corpus(spark):
     docs = spark.createDataFrame([(1, "some words that stand here alone")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "some words that stand here alone")], "item_id long, text string")
