@@ -9,7 +9,8 @@ whole corpus. What those keep for unknown words is shared out by spelling: a
 word gets the part that its letters are likely to follow each other.
 
 The tree grows with the corpus, so it stays in tables. Texts are scored in
-blocks: the runs of words in a block meet their entries of the tree in a join.
+blocks. Every task holds the entries that are used most, up to a fixed number;
+the rarer ones that a block needs come to it by a join.
 """
 
 from __future__ import annotations
@@ -31,19 +32,29 @@ DEPTH = 3
 END = b"\n"
 #: Runs that are counted together before they leave a task.
 TOGETHER = 4_000_000
+#: Tokens of training text for each group of runs that one task counts.
+GROUP_TOKENS = 1_000_000
 #: Bits of a key that choose its place in a filter.
 FILTER_BITS = 27
+#: Entries of the tree that every task holds at most.
+MOST_USED = 1 << 20
+#: Kinds of entries: a word's count, log10 chance after a state, log10 weight of handing over.
+COUNT, CHANCE, FALL_BACK = range(3)
 U = np.uint64
 
 
+def joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of the runs that ``context`` starts and ``suffix`` ends, each one word shorter."""
+    key = (context ^ context >> U(31)) * U(0x94D049BB133111EB) + suffix
+    return key ^ key >> U(30)
+
+
 def sequence_keys(own: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For runs of 1 to DEPTH + 1 words: whether the run that ends at each place is within one text, and its key."""
     levels = [(np.ones(len(own), bool), own * U(0xBF58476D1CE4E5B9))]
     for _ in range(DEPTH):
-        before_valid, before = np.roll(levels[-1][0], 1), np.roll(levels[-1][1], 1)
-        key = (before ^ before >> U(31)) * U(0x94D049BB133111EB) + own
-        key ^= key >> U(30)
-        levels.append((before_valid & ~first, key))
+        valid, key = levels[-1]
+        levels.append((np.roll(valid, 1) & ~first, joined_key(np.roll(key, 1), key)))
     return levels
 
 
@@ -102,44 +113,82 @@ def spelled(words: list[bytes], chances: np.ndarray) -> np.ndarray:
     return np.add.reduceat(chances[_byte_pairs(words)], starts)
 
 
-def count_runs(train: DataFrame, length: int, shorter: Broadcast | None = None) -> DataFrame:
-    """(key, context, suffix, n) of the runs of ``length`` words in whole texts.
+def count_words(train: DataFrame) -> DataFrame:
+    """(key, n) of the words of whole texts and of their ends."""
 
-    ``context`` is the key without the last word and ``suffix`` the one without
-    the first. Runs of which either is not in the filter ``shorter`` are left out.
-    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _held(runs_of(batch.column("text").to_pylist())[0][0][1][None] for batch in small_batches(batches, "text")):
+            keys, n = np.unique(held[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    def counted(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        rows = np.concatenate(held, axis=1)
-        _, where, n = np.unique(rows[0], return_index=True, return_counts=True)
-        for i in range(0, len(n), 1 << 17):
-            part = slice(i, i + (1 << 17))
-            columns = [*rows[:, where[part]].view(np.int64), n[part].astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "context", "suffix", "n"])
+    found = train.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, n long")
+    return found.groupBy("key").agg(F.sum("n").alias("n"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in small_batches(batches, "text"):
-            levels, _ = runs_of(batch.column("text").to_pylist())
-            valid, key = levels[length - 1]
-            at = np.flatnonzero(valid)
-            if length == 1:
-                rows = np.stack([key, key, key])
-            else:
-                before = levels[length - 2][1]
-                at = at[may_hold(shorter.value, before[at])]
-                at = at[may_hold(shorter.value, before[at - 1])]
-                rows = np.stack([key[at], before[at - 1], before[at]])
-            held.append(rows)
-            size += rows.shape[1]
-            if size >= TOGETHER:
-                yield from counted(held)
-                held, size = [], 0
-        if held:
-            yield from counted(held)
-
-    found = train.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, context long, suffix long, n long")
-    return found.groupBy("key").agg(F.first("context").alias("context"), F.first("suffix").alias("suffix"), F.sum("n").alias("n"))
+
+def _held(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join arrays of columns until they hold ``TOGETHER`` entries."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.shape[1]
+        if size >= TOGETHER:
+            yield np.concatenate(held, axis=1)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held, axis=1)
+
+
+def count_runs(train: DataFrame, length: int, shorter: DataFrame, known: Broadcast, tokens: int, least: int) -> DataFrame:
+    """(key, context, suffix, n) of the runs of ``length`` words that occur ``least`` times in whole texts.
+
+    ``context`` is the key without the last word and ``suffix`` the one without
+    the first; runs of which either is not in the filter ``known`` are left out.
+    Most runs occur once, so what a task has counted is sent as packed arrays
+    in which a context stands once before all its suffixes. Runs are grouped by
+    context; those of contexts that would fill a group alone go by suffix.
+    """
+    groups = tokens // GROUP_TOKENS + 1
+    # at most ``groups`` contexts can be as frequent as this
+    frequent = shorter.where(F.col("n") >= tokens / groups).select("key").toArrow()["key"].to_numpy().view(U)
+
+    def runs(texts: list[str | None]) -> np.ndarray:
+        levels, _ = runs_of(texts)
+        before = levels[length - 2][1]
+        held = may_hold(known.value, before)
+        at = np.flatnonzero(levels[length - 1][0] & held & np.roll(held, 1))
+        return np.stack([levels[length - 1][1][at], before[at - 1], before[at]])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, context, suffix in _held(runs(batch.column("text").to_pylist()) for batch in small_batches(batches, "text")):
+            _, where, n = np.unique(keys, return_index=True, return_counts=True)
+            context, suffix = context[where], suffix[where]
+            by = np.where(np.isin(context, frequent), suffix, context)
+            group = ((by * U(0x9E3779B97F4A7C15) >> U(32)) % U(groups)).astype(np.int64)
+            order = np.lexsort((context, group))
+            context, suffix, n, group = context[order], suffix[order], n[order].astype(np.int32), group[order]
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+            for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+                own = context[start:stop]
+                first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                sizes = np.diff(np.append(first, len(own))).astype(np.int32)
+                arrays = [pa.array([x.tobytes()], pa.binary()) for x in (own[first], sizes, suffix[start:stop], n[start:stop])]
+                yield pa.RecordBatch.from_arrays([pa.array(group[start : start + 1]), *arrays], names=["group", "contexts", "sizes", "suffixes", "counts"])
+
+    def merge(packed: pa.Table) -> pa.Table:
+        whole = lambda name, kind: np.frombuffer(b"".join(packed[name].to_pylist()), kind)
+        context, suffix = np.repeat(whole("contexts", U), whole("sizes", np.int32)), whole("suffixes", U)
+        keys = joined_key(context, suffix)
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
+        n = np.add.reduceat(whole("counts", np.int32)[order].astype(np.int64), first)
+        at = order[first[n >= least]]
+        columns = [keys[at].view(np.int64), context[at].view(np.int64), suffix[at].view(np.int64), n[n >= least]]
+        return pa.table(columns, names=["key", "context", "suffix", "n"])
+
+    packed = train.select(F.col("text").cast("string").alias("text")).mapInArrow(
+        pack, "group long, contexts binary, sizes binary, suffixes binary, counts binary"
+    )
+    return packed.groupBy("group").applyInArrow(merge, "key long, context long, suffix long, n long")
 
 
 def retained_states(runs: DataFrame, shorter: DataFrame, divergence: float, length: int) -> tuple[DataFrame, DataFrame]:
@@ -163,12 +212,44 @@ def retained_states(runs: DataFrame, shorter: DataFrame, divergence: float, leng
         F.sum(F.expr("total * own * ln(own / shorter)")).alias("nats"),
     )
     kept = sums.where(F.expr("nats + total * rest * ln(rest / rest_shorter)") >= divergence)
-    states = stored(kept.select(F.col("context").alias("key"), F.expr("log10(rest / rest_shorter)").alias("fall_back")), f"states-of-{length - 1}")
-    known = table.join(states.withColumnRenamed("key", "context"), "context", "left")
+    states = stored(kept.select(F.col("context").alias("key"), F.col("total").alias("n"), F.expr("log10(rest / rest_shorter)").alias("fall_back")), f"states-of-{length - 1}")
+    known = table.join(states.select(F.col("key").alias("context"), "fall_back"), "context", "left")
     p = F.when(F.col("fall_back").isNotNull(), F.col("own"))
     return stored(known.select("key", "n", F.coalesce(p, "shorter").alias("p"), F.log10(p).alias("log_p")), f"chances-of-{length}"), states
 
 
+def most_used(tree: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a tree into its entries of highest ``n``, up to ``MOST_USED``, and all others."""
+    step = F.floor(F.log2("n") * 8)
+    sizes = dict(tree.groupBy(step.alias("step")).count().collect())
+    held, lowest = 0, max(sizes, default=0) + 1
+    for at in sorted(sizes, reverse=True):
+        held += sizes[at]
+        if held > MOST_USED:
+            break
+        lowest = at
+    return tree.where(step >= lowest), tree.where(step < lowest)
+
+
+def by_kind(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Keys in order and their values, for each kind of entry."""
+    kinds, keys, values = entries["kind"].to_numpy(), entries["key"].to_numpy().view(U), entries["value"].to_numpy()
+    order = np.lexsort((keys, kinds))
+    cuts = np.searchsorted(kinds[order], range(FALL_BACK + 2))
+    return [(keys[order[a:b]], values[order[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def look_up(wanted: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The value of each key in the table that has it, NaN where none has."""
+    found = np.full(len(wanted), np.nan)
+    for keys, values in tables:
+        if len(keys):
+            i = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            hit = np.flatnonzero(keys[i] == wanted)
+            found[hit] = values[i[hit]]
+    return found
+
+
 def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: float = 20.0) -> DataFrame:
     """Score whole texts of ``df`` by a tree and word counts learned from all of ``train``.
 
@@ -179,23 +260,24 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
     empty: one end. Rows that repeat a doc_id each get a row.
     """
     send = df.sparkSession.sparkContext.broadcast
-    words = stored(count_runs(train, 1).select("key", "n"), "word-counts")
+    words = stored(count_words(train), "word-counts")
     tokens, distinct, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first()
     divisor = float(np.log10(tokens + 0.5 * (distinct + 1)))
     # absolute discounting: each known word gives up a part of one count to the unknown
     discount = once / (once + 2 * twice) if once and twice else 0.5
     unknown = max(discount * distinct, 0.5) / max(tokens, 1)
 
-    entry = lambda kind, value: (F.lit(kind).alias("kind"), "key", F.col(value).cast("double").alias("value"))
-    tree = words.select(*entry("n", "n"))
+    entry = lambda kind, value: (F.lit(kind).alias("kind"), "key", "n", F.col(value).cast("double").alias("value"))
+    tree = words.select(*entry(COUNT, "n"))
     shorter = words.where(F.col("n") >= least).withColumn("p", (F.col("n") - discount) / float(max(tokens, 1)))
-    filters = [send(key_filter(shorter))]
     chances = send(spelling_chances(train))
     for length in range(2, DEPTH + 2):
-        runs = count_runs(train, length, filters[-1]).where(F.col("n") >= least)
+        runs = count_runs(train, length, shorter, send(key_filter(shorter)), tokens, least)
         shorter, states = retained_states(runs, shorter, divergence, length)
-        filters.append(send(key_filter(shorter)))
-        tree = tree.union(shorter.where("log_p IS NOT NULL").select(*entry("log_p", "log_p"))).union(states.select(*entry("fall_back", "fall_back")))
+        tree = tree.union(shorter.where("log_p IS NOT NULL").select(*entry(CHANCE, "log_p"))).union(states.select(*entry(FALL_BACK, "fall_back")))
+    often, seldom = most_used(tree)
+    held = send(by_kind(often.select("kind", "key", "value").toArrow()))
+    others = send(key_filter(seldom.where(F.col("kind") != COUNT)))
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, batch in enumerate(small_batches(batches, "text")):
@@ -207,37 +289,30 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
             blocks, texts = batch.column("block").to_numpy(), batch.column("text")
             for block in np.unique(blocks):
                 levels, _ = runs_of(texts.filter(pa.array(blocks == block)).to_pylist())
-                for depth, (valid, keys) in enumerate(levels):
-                    keys = np.unique(keys[valid])
-                    keys = keys[may_hold(filters[depth].value, keys)] if depth else keys
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys.view(np.int64))], names=["block", "key"])
+                words = np.unique(levels[0][1])
+                words = words[np.isnan(look_up(words, held.value[COUNT]))]
+                runs = [keys[valid & may_hold(others.value, keys)] for valid, keys in levels]
+                keys = np.unique(np.concatenate([words, *runs]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys.view(np.int64))], names=["block", "key"])
 
     def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
         levels, sizes = runs_of(texts["text"].to_pylist())
-        kinds, keys, values = entries["kind"].to_numpy(), entries["key"].to_numpy().view(U), entries["value"].to_numpy()
-
-        def found(kind: str, wanted: np.ndarray) -> np.ndarray:
-            """The tree's value for each key, NaN where it has none."""
-            own = np.flatnonzero(kinds == kind)
-            if not len(own):
-                return np.full(len(wanted), np.nan)
-            own = own[np.argsort(keys[own])]
-            i = np.minimum(np.searchsorted(keys[own], wanted), len(own) - 1)
-            return np.where(keys[own][i] == wanted, values[own][i], np.nan)
-
-        n = np.nan_to_num(found("n", levels[0][1]))
+        own = by_kind(entries)
+        found = lambda kind, keys: look_up(keys, held.value[kind], own[kind])
+        n = np.nan_to_num(found(COUNT, levels[0][1]))
         log_p, to_root = np.zeros(len(n)), np.ones(len(n), bool)
         for depth in range(DEPTH, 0, -1):
             at = np.flatnonzero(levels[depth][0] & to_root)
-            fall_back = found("fall_back", levels[depth - 1][1][at - 1])
+            fall_back = found(FALL_BACK, levels[depth - 1][1][at - 1])
             at, fall_back = at[~np.isnan(fall_back)], fall_back[~np.isnan(fall_back)]
-            own = found("log_p", levels[depth][1][at])
-            log_p[at] += np.where(np.isnan(own), fall_back, own)
-            to_root[at[~np.isnan(own)]] = False
+            chance = found(CHANCE, levels[depth][1][at])
+            log_p[at] += np.where(np.isnan(chance), fall_back, chance)
+            to_root[at[~np.isnan(chance)]] = False
         by_count = np.log10(np.where(n > 0, (n - discount) / max(tokens, 1), unknown))
-        if (n == 0).any():
+        new = np.flatnonzero(n == 0)
+        if len(new):
             words = [w for t in texts["text"].to_pylist() for w in [*ascii_lower_words(t), END]]
-            by_count += np.where(n > 0, 0, spelled(words, chances.value))
+            by_count[new] += spelled([words[i] for i in new.tolist()], chances.value)
         log_p[to_root] += by_count[to_root]
         doc = np.repeat(np.arange(len(sizes)), sizes)
         total = lambda each: np.bincount(doc, each, len(sizes))
@@ -245,7 +320,7 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
         return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     rows = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = stored(rows.mapInArrow(in_blocks, "block long, doc_id long, text string"), "text-blocks")
-    entries = blocks.mapInArrow(wanted, "block long, key long").join(tree, "key").select("block", "kind", "key", "value")
+    blocks = stored(rows.mapInArrow(in_blocks, "block long, doc_id long, text string"), "text-blocks", "zstd")
+    entries = blocks.mapInArrow(wanted, "block long, key long").join(seldom, "key").select("block", "kind", "key", "value")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, schema)

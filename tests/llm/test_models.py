@@ -122,3 +122,53 @@ def test_runs_count_however_large_and_scattered_the_corpus_is(spark):
     [row] = language_model.score_texts(spark.createDataFrame([(1, "seldom seen words")], "doc_id long, text string"), train).collect()
     p_seldom = math.log10((6 - 0.5) / row.train_tokens)
     assert row.score == pytest.approx(p_seldom + 3 * math.log10(5.5 / 6), abs=0.01)
+
+
+def plain_tree(texts, least, divergence):
+    """Score function of the same tree, built from dictionaries of word tuples."""
+    cut = [[*t.split(), "\n"] for t in texts]
+    n = Counter(tuple(t[i : i + k]) for t in cut for k in range(1, 5) for i in range(len(t) - k + 1))
+    once, twice = (sum(len(r) == 1 and c == k for r, c in n.items()) for k in (1, 2))
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    tokens = sum(map(len, cut))
+    root = {r[0]: (c - discount) / tokens for r, c in n.items() if len(r) == 1}
+    p, states = {(w,): v for w, v in root.items()}, {}
+    for length in (2, 3, 4):
+        follow = {}
+        for run, count in n.items():
+            if len(run) == length and count >= least:
+                follow.setdefault(run[:-1], []).append((run, (count - 0.5) / n[run[:-1]], p[run[1:]]))
+        for context, runs in follow.items():
+            rest, rest_shorter = 1 - sum(r[1] for r in runs), max(1 - sum(r[2] for r in runs), 1e-9)
+            nats = sum(own * math.log(own / shorter) for _, own, shorter in runs) + rest * math.log(rest / rest_shorter)
+            if n[context] * nats >= divergence:
+                states[context] = rest / rest_shorter, {run[-1]: own for run, own, _ in runs}
+            p |= {run: own if context in states else shorter for run, own, shorter in runs}
+
+    def score(text):
+        words, total = [*text.split(), "\n"], 0
+        for i, word in enumerate(words):
+            for depth in (3, 2, 1):
+                fall_back, own = states.get(tuple(words[i - depth : i]), (1, {})) if i >= depth else (1, {})
+                total += math.log10(own.get(word, fall_back))
+                if word in own:
+                    break
+            else:
+                total += math.log10(root[word])
+        return total
+
+    return score, {len(c) for c in states}, len(states) < sum(len(r) < 4 for r in n)
+
+
+@pytest.mark.parametrize("most_used", [0, 40, 1 << 20])
+def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch, most_used):
+    monkeypatch.setattr(language_model, "MOST_USED", most_used)
+    monkeypatch.setattr(language_model, "GROUP_TOKENS", 500)
+    rng = random.Random(5)
+    phrases = [" ".join(rng.choices("abcdefghijkl", k=4)) for _ in range(12)]
+    texts = [" ".join(rng.choice([*phrases, *"abcdefghijkl", *"abcdefghijkl"]) for _ in range(30)) for _ in range(80)]
+    score, depths, some_left_out = plain_tree(texts, 4, 20.0)
+    assert depths == {1, 2, 3} and some_left_out
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(rows, rows).collect()}
+    assert found == {i: pytest.approx(score(t)) for i, t in enumerate(texts)}
