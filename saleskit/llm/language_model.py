@@ -16,13 +16,13 @@ the rarer ones that a block needs come to it by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from saleskit.llm.common import ascii_lower_words, small_batches, stored
 
@@ -30,8 +30,8 @@ from saleskit.llm.common import ascii_lower_words, small_batches, stored
 DEPTH = 3
 #: Symbol that ends a text. Words never hold it.
 END = b"\n"
-#: Runs that are counted together before they leave a task.
-TOGETHER = 4_000_000
+#: Keys that a task holds before it counts them and sends them on.
+TOGETHER = 3_000_000
 #: Tokens of training text for each group of runs that one task counts.
 GROUP_TOKENS = 1_000_000
 #: Bits of a key that choose its place in a filter.
@@ -63,8 +63,8 @@ def runs_of(texts: list[str | None]) -> tuple[list[tuple[np.ndarray, np.ndarray]
     cut = [[*ascii_lower_words(t), END] for t in texts]
     sizes = np.array([len(words) for words in cut], np.int64)
     coded = pa.array([w for words in cut for w in words], pa.binary()).dictionary_encode()
-    digests = b"".join(blake2b(w, digest_size=8).digest() for w in coded.dictionary.to_pylist())
-    own = np.frombuffer(digests, U)[coded.indices.to_numpy()]
+    words = coded.dictionary.to_pylist()
+    own = np.fromiter(map(xxh3_64_intdigest, words), U, len(words))[coded.indices.to_numpy()]
     first = np.zeros(len(own), bool)
     first[np.cumsum(sizes) - sizes] = True
     return sequence_keys(own, first), sizes
@@ -85,24 +85,17 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> U(6)] >> (place & U(63)) & U(1)).astype(bool)
 
 
-def spelling_chances(train: DataFrame) -> np.ndarray:
-    """Log10 chance of each byte to follow each other one in the words of all texts, as a flat table of 256 x 256; a space stands around words."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(1 << 16, np.int64)
-        for batch in small_batches(batches, "text"):
-            pairs += np.bincount(_byte_pairs([w for t in batch.column("text").to_pylist() for w in ascii_lower_words(t)]), minlength=1 << 16)
-        at = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(pairs[at])], names=["pair", "n"])
-
-    found = train.select(F.col("text").cast("string").alias("text")).mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+def spelling_chances(pairs: DataFrame) -> np.ndarray:
+    """Log10 chance of each byte to follow each other one in a word, as a flat table of 256 x 256, from the ``n`` of pairs named by ``key``."""
+    found = pairs.select("key", "n").toArrow()
     counts = np.full(1 << 16, 0.01)
-    counts[found["pair"].to_numpy()] += found["n"].to_numpy()
+    counts[found["key"].to_numpy()] += found["n"].to_numpy()
     counts = counts.reshape(256, 256)
     return np.log10(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
 
 def _byte_pairs(words: list[bytes]) -> np.ndarray:
+    """Each byte of the words with the one before it, a space around each word included."""
     raw = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.int64)
     return raw[:-1] << 8 | raw[1:]
 
@@ -114,15 +107,28 @@ def spelled(words: list[bytes], chances: np.ndarray) -> np.ndarray:
 
 
 def count_words(train: DataFrame) -> DataFrame:
-    """(key, n) of the words of whole texts and of their ends."""
+    """(letters, key, n) of whole texts: words and ends by their key, and where ``letters`` is set, pairs of bytes in words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _held(runs_of(batch.column("text").to_pylist())[0][0][1][None] for batch in small_batches(batches, "text")):
-            keys, n = np.unique(held[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+        pairs = np.zeros(1 << 16, np.int64)
+
+        def counted(letters: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(n), letters)), pa.array(keys.view(np.int64)), pa.array(n)], names=["letters", "key", "n"])
+
+        def keys() -> Iterator[np.ndarray]:
+            nonlocal pairs
+            for batch in small_batches(batches, "text"):
+                texts = batch.column("text").to_pylist()
+                pairs += np.bincount(_byte_pairs([w for t in texts for w in ascii_lower_words(t)]), minlength=1 << 16)
+                yield runs_of(texts)[0][0][1][None]
+
+        for held in _held(keys()):
+            yield counted(False, *np.unique(held[0], return_counts=True))
+        found = np.flatnonzero(pairs)
+        yield counted(True, found, pairs[found])
 
-    found = train.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "key long, n long")
-    return found.groupBy("key").agg(F.sum("n").alias("n"))
+    found = train.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "letters boolean, key long, n long")
+    return found.groupBy("letters", "key").agg(F.sum("n").alias("n"))
 
 
 def _held(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
@@ -130,7 +136,7 @@ def _held(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for part in parts:
         held.append(part)
-        size += part.shape[1]
+        size += part.size
         if size >= TOGETHER:
             yield np.concatenate(held, axis=1)
             held, size = [], 0
@@ -156,11 +162,11 @@ def count_runs(train: DataFrame, length: int, shorter: DataFrame, known: Broadca
         before = levels[length - 2][1]
         held = may_hold(known.value, before)
         at = np.flatnonzero(levels[length - 1][0] & held & np.roll(held, 1))
-        return np.stack([levels[length - 1][1][at], before[at - 1], before[at]])
+        return np.stack([before[at - 1], before[at]])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, context, suffix in _held(runs(batch.column("text").to_pylist()) for batch in small_batches(batches, "text")):
-            _, where, n = np.unique(keys, return_index=True, return_counts=True)
+        for context, suffix in _held(runs(batch.column("text").to_pylist()) for batch in small_batches(batches, "text")):
+            _, where, n = np.unique(joined_key(context, suffix), return_index=True, return_counts=True)
             context, suffix = context[where], suffix[where]
             by = np.where(np.isin(context, frequent), suffix, context)
             group = ((by * U(0x9E3779B97F4A7C15) >> U(32)) % U(groups)).astype(np.int64)
@@ -242,11 +248,13 @@ def by_kind(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
 def look_up(wanted: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The value of each key in the table that has it, NaN where none has."""
     found = np.full(len(wanted), np.nan)
+    order = np.argsort(wanted)  # a search in order finds its neighbours in the cache
+    wanted = wanted[order]
     for keys, values in tables:
         if len(keys):
             i = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             hit = np.flatnonzero(keys[i] == wanted)
-            found[hit] = values[i[hit]]
+            found[order[hit]] = values[i[hit]]
     return found
 
 
@@ -260,7 +268,8 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
     empty: one end. Rows that repeat a doc_id each get a row.
     """
     send = df.sparkSession.sparkContext.broadcast
-    words = stored(count_words(train), "word-counts")
+    counts = stored(count_words(train), "word-counts")
+    words = counts.where("NOT letters").select("key", "n")
     tokens, distinct, once, twice = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.expr("n = 1")), F.count_if(F.expr("n = 2"))).first()
     divisor = float(np.log10(tokens + 0.5 * (distinct + 1)))
     # absolute discounting: each known word gives up a part of one count to the unknown
@@ -270,7 +279,7 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
     entry = lambda kind, value: (F.lit(kind).alias("kind"), "key", "n", F.col(value).cast("double").alias("value"))
     tree = words.select(*entry(COUNT, "n"))
     shorter = words.where(F.col("n") >= least).withColumn("p", (F.col("n") - discount) / float(max(tokens, 1)))
-    chances = send(spelling_chances(train))
+    chances = send(spelling_chances(counts.where("letters")))
     for length in range(2, DEPTH + 2):
         runs = count_runs(train, length, shorter, send(key_filter(shorter)), tokens, least)
         shorter, states = retained_states(runs, shorter, divergence, length)
