@@ -507,3 +507,20 @@ REPORTS_IN_ORDER = STAGES + " UNION ALL ".join(
         _report("monthly_revenue", "cleaned", _MONTH, "sum(total_amount)", False),
     ]
 )
+_SAME_PERSON = """,
+signs AS (
+  SELECT customer_id, [email] AS sign FROM cleaned WHERE regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+')
+  UNION SELECT customer_id, [lower(customer_name), lower(customer_address)] FROM cleaned WHERE customer_name IS NOT NULL AND customer_address IS NOT NULL
+),
+firsts AS (SELECT customer_id AS a, min(customer_id) OVER (PARTITION BY sign) AS b FROM signs WHERE customer_id <> 100),
+links AS (SELECT a, b FROM firsts WHERE a <> b UNION SELECT b, a FROM firsts WHERE a <> b),
+reached AS (
+  SELECT DISTINCT customer_id, customer_id AS other FROM cleaned
+  UNION SELECT r.customer_id, l.b FROM reached r JOIN links l ON r.other = l.a
+)
+SELECT customer_id, min(other) AS person_id FROM reached GROUP BY 1"""
+LINKED_CUSTOMERS = STAGES.replace("WITH staged", "WITH RECURSIVE staged", 1) + _SAME_PERSON
+_OTHER_FILES = """FROM (
+  SELECT * FROM sales_staging WHERE source_file IS NULL OR source_file NOT IN (
+    SELECT source_file FROM sales_staging WHERE source_file IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, source_file LIMIT 20))"""
+WITHOUT_LARGEST_FILES = CLEANED_ROWS.replace("FROM sales_staging", _OTHER_FILES)

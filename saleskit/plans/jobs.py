@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from saleskit.functions import columns as C
 from saleskit.operators import checks, profile, reports, spellings
 from saleskit.operators import repair
+from saleskit.operators.linking import link_customers as linked_customers
 from saleskit.operators.repair import drop_future
 from saleskit.operators.restore import restore_details
-from saleskit.plans.cleaning import Cleaning
-from saleskit.plans import history, merge, repair_log
+from saleskit.plans.cleaning import Cleaning, stage
+from saleskit.plans import history, merge, repair_log, withdrawal
 from saleskit.schema import CLEANED_COLUMNS, SEQ, TEXT_COLUMNS, Rules
 from saleskit.sources import csv_export, sinks, tables
 from saleskit.sources.staging import read_parquet, read_staging
@@ -107,6 +109,44 @@ def restore_customer_details(spark: SparkSession, folder: str) -> DataFrame:
     return restore_details(read_parquet(spark, path))
 
 
+def link_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The person that every customer with a cleaned row is, so that people entered more than once count once."""
+    path = f"{sinks.work_folder(spark, 'link_customers')}/cleaned"
+    _cleaned(spark, folder).select("customer_id", "customer_name", "email", "customer_address").write.parquet(path)
+    return linked_customers(read_parquet(spark, path))
+
+
+#: Names the files that were taken out of the published tables.
+WITHDRAWN = "sales_withdrawn_files"
+
+
+def withdraw(spark: SparkSession, raw: DataFrame, files: Sequence[str], out_dir: str) -> None:
+    """Publish the cleaning tables anew as if ``files`` had never been loaded.
+
+    ``raw`` holds all staged rows with their ``source_file``. Where a withdrawn
+    file held the first copy of a transaction, the first one of the others
+    takes its place. Files withdrawn earlier stay out, so repeating a
+    withdrawal, or naming a file that was never loaded, changes nothing.
+    """
+    named = spark.createDataFrame([(f,) for f in files], "source_file string")
+    if spark.catalog.tableExists(WITHDRAWN):
+        named = named.union(spark.table(WITHDRAWN)).distinct()
+    path = sinks.fresh(out_dir, WITHDRAWN)
+    named.write.parquet(path)
+    run_cleaning(spark, stage(withdrawal.without_files(raw, read_parquet(spark, path))), out_dir)
+    tables.show(spark, WITHDRAWN, path)
+
+
+def withdraw_exports(spark: SparkSession, folder: str, source_files: Sequence[str] | None = None) -> DataFrame:
+    """Clean all staged rows, then take faulty export files (by default the 20 largest) back out; return the published cleaned table."""
+    out_dir = sinks.work_folder(spark, "withdraw_exports")
+    raw = read_parquet(spark, os.path.join(folder, STAGING))
+    run_cleaning(spark, stage(raw), out_dir)
+    tables.publish(spark.createDataFrame([], "source_file string"), WITHDRAWN, out_dir)  # this load is whole
+    withdraw(spark, raw, withdrawal.largest_files(raw) if source_files is None else source_files, out_dir)
+    return spark.table(CLEANED)
+
+
 # ------------------------------------------------------------ CSV export jobs
 
 

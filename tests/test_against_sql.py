@@ -86,6 +86,8 @@ CASES = {
     "unify_spellings": (jobs.unify_spellings, sql.UNIFIED_SPELLINGS),
     "late_load_profile": (jobs.late_load_profile, sql.LOAD_DELAYS),
     "reject_trend": (jobs.reject_trend, sql.REJECTS_PER_DAY),
+    "link_customers": (jobs.link_customers, sql.LINKED_CUSTOMERS),
+    "withdraw_exports": (jobs.withdraw_exports, sql.WITHOUT_LARGEST_FILES),
     "sorted_reports": (jobs.sorted_reports, sql.REPORTS_IN_ORDER),
 }
 
