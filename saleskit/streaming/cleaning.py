@@ -1,22 +1,21 @@
 """Continuous cleaning of staged rows and of arriving CSV export files.
 
-Staged rows: the one piece of state the cleaning needs across micro-batches
-is the surviving row per raw id. A streaming aggregation keeps it in Spark's
-state store: per raw id the row with the lowest ``_ingest_seq`` (``min_by``)
-and the first and last micro-batch that touched the id. In update mode each
-micro-batch emits the ids it touched; an id whose first and last batch are
-the current one is new, and its survivor is cleaned with the batch plan and
-appended. A re-send seen later updates the id's state but is never cleaned
-again, so it cannot add a second row. Since the stream arrives in load
-order, the first batch that sees an id also holds its earliest copy.
-
-Each micro-batch writes its cleaned rows, its rejects and its per-month
-revenue under the batch id (``saleskit.sources.tables``), and one record makes
-them visible together. Only the first batch after a start can be a replay; if
-its id is recorded, it writes nothing. The query's
-checkpoint holds the source offsets and the state, so a restart neither
-loses nor repeats rows. Late rows need no watermark: no state is ever
-dropped, and monthly revenue is summed over every batch's part.
+Staged rows: each micro-batch keeps the earliest-loaded row of every raw id in
+it, leaves out the ids that earlier micro-batches held, and cleans the rest
+with the batch plan. What it needs to know of the past is the ids alone, so
+they are kept as a table beside the results and no row stays in memory. Since
+the stream arrives in load order, the first batch that sees an id also holds
+its earliest copy, and a re-send seen later cannot add a second row. Every
+micro-batch reads the ids once, one narrow column, so a few large batches cost
+less than many small ones.
+
+Each micro-batch writes its cleaned rows, its rejects, its per-month revenue
+and its new ids under the batch id (``saleskit.sources.tables``), and one record
+makes them visible together. Only the first batch after a start can be a
+replay; if its id is recorded, it writes nothing. The query's checkpoint holds
+the source offsets, so a restart neither loses nor repeats rows. Late rows need
+no watermark: no id is ever dropped, and monthly revenue is summed over every
+batch's part.
 """
 
 from __future__ import annotations
@@ -24,20 +23,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from saleskit.operators.dedup import raw_key
+from saleskit.operators.dedup import deduplicate, raw_key
 from saleskit.operators.reports import month_start
+from saleskit.operators.typing import RAW
 from saleskit.plans.cleaning import Cleaning
 from saleskit.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, SEQ, TEXT_COLUMNS, Rules
 from saleskit.sources import csv_export, sinks, tables
 
-_ROW = "_row"
-_FIRST = "_first_batch"
-_LAST = "_last_batch"
+_KEY = "_key"
 
 STAGED_STREAM_SCHEMA = T.StructType(
     [T.StructField(SEQ, T.LongType())]
@@ -58,10 +56,11 @@ MONTHLY_SCHEMA = T.StructType(
 REJECTS_SCHEMA = T.StructType(
     [T.StructField(SEQ, T.LongType())] + [T.StructField(c, T.StringType()) for c in (*TEXT_COLUMNS, "reason")]
 )
+SEEN_SCHEMA = T.StructType([T.StructField(_KEY, T.StringType())])
 
 
 #: Tables below a cleaning stream's folder.
-CLEANED, REJECTS, MONTHLY = "cleaned", "rejects", "monthly_revenue_parts"
+CLEANED, REJECTS, MONTHLY, SEEN = "cleaned", "rejects", "monthly_revenue_parts", "seen_ids"
 #: Tables below a CSV ingest's folder.
 RECORDS, MALFORMED = "records", "malformed"
 
@@ -82,50 +81,50 @@ def once_each(write: Callable[[DataFrame, int], None], out_root: str) -> Callabl
 #: Files dated further back than this from the newest one are skipped, and their names forgotten;
 #: far above any real delay, so late files are read and no file is read twice.
 MAX_FILE_AGE = "36500d"
+#: Bytes of export files that one micro-batch takes, however many files hold them.
+BATCH_BYTES = 256 << 20
 
 
-def read_staged_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Staged Parquet files under ``path`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(STAGED_STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(path)
-    )
+def read_staged_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Staged Parquet files under ``path`` as a stream, oldest file first.
 
+    Without ``files_per_batch`` a micro-batch takes all files that have
+    arrived. Files of one delivery that were written side by side need this,
+    as their rows come in load order only together.
+    """
+    reader = spark.readStream.schema(STAGED_STREAM_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
-def survivors(staged: DataFrame) -> DataFrame:
-    """Per raw id: the earliest-loaded row so far and the batches that saw it.
 
-    Works on a stream (kept in the state store) or on a batch frame.
-    """
-    stamped = staged.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy(raw_key().alias("_key")).agg(
-        F.min_by(F.struct(SEQ, *TEXT_COLUMNS), F.col(SEQ)).alias(_ROW),
-        F.min("_batch_time").alias(_FIRST),
-        F.max("_batch_time").alias(_LAST),
-    )
+def _seen_key(raw_id: str) -> Column:
+    """The grouping key of a raw id as text that is never NULL, so that ids without text are joined as well."""
+    return F.coalesce(F.concat(F.lit("="), raw_key(raw_id)), F.lit(""))
 
 
-def new_survivors(updated: DataFrame) -> DataFrame:
-    """Of the ids a micro-batch touched, the survivors of ids first seen in it."""
-    return updated.where(F.col(_FIRST) == F.col(_LAST)).select(f"{_ROW}.*")
+def new_survivors(staged: DataFrame, seen: DataFrame) -> DataFrame:
+    """The earliest-loaded row of every raw id in ``staged`` whose key is not in ``seen``."""
+    keyed = staged.select(SEQ, *TEXT_COLUMNS, _seen_key("transaction_id").alias(_KEY))
+    return deduplicate(keyed, [F.col(_KEY)]).join(seen, _KEY, "left_anti").drop(_KEY)
 
 
-def clean_batch(deduped: DataFrame, out_root: str, batch_id: int, rules: Rules) -> None:
-    """Clean one micro-batch of new survivors and add its rows to the three tables.
+def clean_batch(staged: DataFrame, out_root: str, batch_id: int, rules: Rules) -> None:
+    """Clean the new ids of one micro-batch and add its rows to the four tables.
 
-    The survivors are persisted once; rejects, cleaned rows and the month
-    totals are projections and one small aggregation over them.
+    The typed survivors are persisted once; ids, rejects, cleaned rows and the
+    month totals are projections and one small aggregation over them.
     """
-    kept = deduped.persist(StorageLevel.MEMORY_AND_DISK)
+    seen = tables.read_batches(staged.sparkSession, out_root, SEEN, SEEN_SCHEMA)
+    plan = Cleaning(new_survivors(staged, seen), rules, deduplicated=True)
+    typed = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        plan = Cleaning(kept, rules, deduplicated=True)
         cleaned = sinks.conform(plan.cleaned)
         monthly = cleaned.groupBy(month_start().alias("month_start")).agg(F.sum("total_amount").alias("net_revenue"))
-        tables.append_batch({REJECTS: plan.rejects, MONTHLY: monthly, CLEANED: cleaned}, out_root, str(batch_id))
+        ids = typed.select(_seen_key(f"{RAW}.transaction_id").alias(_KEY))
+        tables.append_batch({SEEN: ids, REJECTS: plan.rejects, MONTHLY: monthly, CLEANED: cleaned}, out_root, str(batch_id))
     finally:
-        kept.unpersist()
+        typed.unpersist()
 
 
 def start_cleaning(
@@ -142,15 +141,10 @@ def start_cleaning(
     """
     rules = rules or Rules()
 
-    def write(updated: DataFrame, batch_id: int) -> None:
-        clean_batch(new_survivors(updated), out_root, batch_id, rules)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        clean_batch(batch, out_root, batch_id, rules)
 
-    writer = (
-        survivors(staged)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_root}/_checkpoint")
-        .foreachBatch(once_each(write, out_root))
-    )
+    writer = staged.writeStream.option("checkpointLocation", f"{out_root}/_checkpoint").foreachBatch(once_each(write, out_root))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

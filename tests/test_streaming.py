@@ -106,3 +106,14 @@ def test_csv_files_are_read_once(spark, scratch):
     assert _multiset(streams.ingested_records(spark, out)) == _multiset(batch.records)
     assert streams.ingested_records(spark, out).count() == 2
     assert [(r.file_name, r.line_no) for r in streams.ingested_malformed(spark, out).collect()] == [("export_a.csv", 4)]
+
+
+def test_cleaning_holds_no_rows_in_memory_between_batches(spark, scratch):
+    frames = _arrivals(spark, *BATCHES)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(frames, landing)
+    query = streams.start_cleaning(streams.read_staged_stream(spark, landing), out)
+    query.awaitTermination()
+    assert [p["stateOperators"] for p in query.recentProgress] == [[]] * len(query.recentProgress)
+    whole = frames[0].unionByName(frames[1]).unionByName(frames[2]).drop("source_file", "loaded_at")
+    assert _multiset(streams.cleaned_rows(spark, out)) == _multiset(Cleaning(whole).cleaned)
