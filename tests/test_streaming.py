@@ -117,3 +117,16 @@ def test_cleaning_holds_no_rows_in_memory_between_batches(spark, scratch):
     assert [p["stateOperators"] for p in query.recentProgress] == [[]] * len(query.recentProgress)
     whole = frames[0].unionByName(frames[1]).unionByName(frames[2]).drop("source_file", "loaded_at")
     assert _multiset(streams.cleaned_rows(spark, out)) == _multiset(Cleaning(whole).cleaned)
+
+
+def test_files_of_one_delivery_are_cleaned_together(spark, scratch):
+    frames = _arrivals(spark, *BATCHES)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    # The files of the first delivery were not finished in load order.
+    for delivery in ([frames[1], frames[0]], [frames[2]]):
+        _land(delivery, landing)
+        streams.start_cleaning(streams.read_staged_stream(spark, landing, files_per_batch=None), out).awaitTermination()
+    whole = frames[0].unionByName(frames[1]).unionByName(frames[2]).drop("source_file", "loaded_at")
+    batch = Cleaning(whole)
+    assert _multiset(streams.cleaned_rows(spark, out)) == _multiset(batch.cleaned)
+    assert _multiset(streams.monthly_revenue(spark, out)) == _multiset(reports.monthly_revenue(batch.cleaned))
