@@ -177,19 +177,27 @@ def monthly_revenue(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def start_csv_ingest(
-    spark: SparkSession, landing: str, out_root: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession,
+    landing: str,
+    out_root: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Stage export files as they land in ``landing``.
 
     The file source records every file it has handed out in the checkpoint,
     so each file name is read once, even across restarts. Each micro-batch
     holds whole files (read as bytes and decoded as UTF-8) and is parsed
-    with the batch reader.
+    with the batch reader. Exports are many small files, so a micro-batch takes
+    files up to ``bytes_per_batch``, however many they are, unless
+    ``files_per_batch`` limits their number instead.
     """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("maxFileAge", MAX_FILE_AGE)
         .load(landing)
         .select(
@@ -199,8 +207,12 @@ def start_csv_ingest(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        read = csv_export.parse_export_files(batch)
-        tables.append_batch({MALFORMED: read.malformed, RECORDS: read.records}, out_root, str(batch_id))
+        records = csv_export.split_records(csv_export.numbered_lines(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            read = csv_export.parse_records(records)
+            tables.append_batch({MALFORMED: read.malformed, RECORDS: read.records}, out_root, str(batch_id))
+        finally:
+            records.unpersist()
 
     writer = files.writeStream.option("checkpointLocation", f"{out_root}/_checkpoint").foreachBatch(once_each(write, out_root))
     if available_now:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from saleskit.operators import reports
 from saleskit.plans.cleaning import Cleaning
-from saleskit.schema import SEQ
+from saleskit.schema import SEQ, TEXT_COLUMNS
 from saleskit.sources import csv_export
 from saleskit.streaming import cleaning as streams
 
@@ -108,6 +108,19 @@ def test_csv_files_are_read_once(spark, scratch):
     assert [(r.file_name, r.line_no) for r in streams.ingested_malformed(spark, out).collect()] == [("export_a.csv", 4)]
 
 
+def test_many_small_csv_files_share_a_micro_batch(spark, scratch):
+    landing, out = f"{scratch}/landing".removeprefix("file:"), f"{scratch}/out"
+    os.makedirs(landing)
+    for i in range(6):
+        with open(os.path.join(landing, f"export_{i}.csv"), "w", newline="") as fh:
+            # Made-up records for the test.
+            fh.write(",".join(TEXT_COLUMNS) + f"\n{i},7,Ann,ann@x.com,05/03/2024,11,Books,10.00,2,20.00,cc,Delivered,1 Main St\n")
+    query = streams.start_csv_ingest(spark, landing, out)
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert {(r.file_name, r.transaction_id) for r in streams.ingested_records(spark, out).collect()} == {(f"export_{i}.csv", str(i)) for i in range(6)}
+
+
 def test_cleaning_holds_no_rows_in_memory_between_batches(spark, scratch):
     frames = _arrivals(spark, *BATCHES)
     landing, out = f"{scratch}/landing", f"{scratch}/out"
