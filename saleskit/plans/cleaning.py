@@ -42,8 +42,8 @@ def stage(df: DataFrame, columns: tuple[str, ...] = TEXT_COLUMNS, seq: str = SEQ
 class Cleaning:
     """The cleaning plan over one staged frame (``_ingest_seq`` + 13 text columns).
 
-    With ``deduplicated`` set, ``raw`` already holds one row per raw id (as
-    the streaming plan delivers it) and the dedup step is skipped. A given
+    With ``deduplicated`` set, ``raw`` already holds the rows to clean and the
+    dedup step is skipped. A given
     ``violations`` counts the survivors that break each constraint while any
     stage is computed.
 

@@ -21,6 +21,8 @@ batch's part.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saleskit.operators.dedup import deduplicate, raw_key
 from saleskit.operators.reports import month_start
-from saleskit.operators.typing import RAW
+from saleskit.operators.typing import MISSING, RAW, TOO_LONG, type_rows
 from saleskit.plans.cleaning import Cleaning
 from saleskit.schema import CLEANED_COLUMNS, CLEANED_SCHEMA, SEQ, TEXT_COLUMNS, Rules
 from saleskit.sources import csv_export, sinks, tables
@@ -103,10 +105,24 @@ def _seen_key(raw_id: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), raw_key(raw_id)), F.lit(""))
 
 
-def new_survivors(staged: DataFrame, seen: DataFrame) -> DataFrame:
-    """The earliest-loaded row of every raw id in ``staged`` whose key is not in ``seen``."""
-    keyed = staged.select(SEQ, *TEXT_COLUMNS, _seen_key("transaction_id").alias(_KEY))
-    return deduplicate(keyed, [F.col(_KEY)]).join(seen, _KEY, "left_anti").drop(_KEY)
+@dataclass(frozen=True)
+class NewIds(Cleaning):
+    """The cleaning plan over one micro-batch, without the ids whose keys are in ``seen``.
+
+    Rows are typed where they are read. Only rows that break a constraint keep
+    their raw text after that, as rejects alone show it; so little text is
+    sorted, shuffled and held, and ``deduped`` has none for the other rows.
+    """
+
+    seen: DataFrame | None = None
+
+    @cached_property
+    def typed(self) -> DataFrame:
+        failed = F.col(MISSING).isNotNull() | F.col(TOO_LONG).isNotNull()
+        rows = type_rows(self.raw, self.rules).withColumns(
+            {_KEY: _seen_key(f"{RAW}.transaction_id"), RAW: F.when(failed, F.col(RAW))}
+        )
+        return deduplicate(rows, [F.col(_KEY)]).join(self.seen, _KEY, "left_anti")
 
 
 def clean_batch(staged: DataFrame, out_root: str, batch_id: int, rules: Rules) -> None:
@@ -116,13 +132,12 @@ def clean_batch(staged: DataFrame, out_root: str, batch_id: int, rules: Rules) -
     month totals are projections and one small aggregation over them.
     """
     seen = tables.read_batches(staged.sparkSession, out_root, SEEN, SEEN_SCHEMA)
-    plan = Cleaning(new_survivors(staged, seen), rules, deduplicated=True)
+    plan = NewIds(staged, rules, seen=seen)
     typed = plan.typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cleaned = sinks.conform(plan.cleaned)
         monthly = cleaned.groupBy(month_start().alias("month_start")).agg(F.sum("total_amount").alias("net_revenue"))
-        ids = typed.select(_seen_key(f"{RAW}.transaction_id").alias(_KEY))
-        tables.append_batch({SEEN: ids, REJECTS: plan.rejects, MONTHLY: monthly, CLEANED: cleaned}, out_root, str(batch_id))
+        tables.append_batch({SEEN: typed.select(_KEY), REJECTS: plan.rejects, MONTHLY: monthly, CLEANED: cleaned}, out_root, str(batch_id))
     finally:
         typed.unpersist()
 

@@ -143,3 +143,11 @@ def test_files_of_one_delivery_are_cleaned_together(spark, scratch):
     batch = Cleaning(whole)
     assert _multiset(streams.cleaned_rows(spark, out)) == _multiset(batch.cleaned)
     assert _multiset(streams.monthly_revenue(spark, out)) == _multiset(reports.monthly_revenue(batch.cleaned))
+
+
+def test_a_micro_batch_carries_raw_text_of_rejects_only(spark):
+    seen = spark.createDataFrame([("=3",)], streams.SEEN_SCHEMA)
+    rows = staged(spark, *BATCHES[0], *BATCHES[1])
+    typed = streams.NewIds(rows, seen=seen).typed.collect()
+    # ids 1 and 2 can be cleaned; the NULL id and TX4 are rejected; 3 was seen before
+    assert {r[SEQ]: r["_raw"] and r["_raw"].customer_name for r in typed} == {1: None, 2: None, 4: rows.where(f"{SEQ} = 4").first().customer_name, 6: rows.where(f"{SEQ} = 6").first().customer_name}
