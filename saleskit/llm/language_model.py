@@ -9,13 +9,15 @@ whole corpus. What those keep for unknown words is shared out by spelling: a
 word gets the part that its letters are likely to follow each other.
 
 The tree grows with the corpus, so it stays in tables. Texts are scored in
-blocks. Every task holds the entries that are used most, up to a fixed number;
-the rarer ones that a block needs come to it by a join.
+blocks. Every task holds the entries that are used most, up to a fixed number.
+For the rarer ones a block asks each part of the tree with one sorted list of
+keys, and gets back one list of values in the same order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from saleskit.llm.common import ascii_lower_words, small_batches, stored
+from saleskit.llm.common import small_batches, stored
 
 #: Words of context at most.
 DEPTH = 3
-#: Symbol that ends a text. Words never hold it.
-END = b"\n"
+#: Symbol that ends a text. UTF-8 never holds this byte.
+END = b"\xff"
 #: Keys that a task holds before it counts them and sends them on.
 TOGETHER = 3_000_000
 #: Tokens of training text for each group of runs that one task counts.
@@ -38,9 +40,19 @@ GROUP_TOKENS = 1_000_000
 FILTER_BITS = 27
 #: Entries of the tree that every task holds at most.
 MOST_USED = 1 << 20
+#: Rarer entries in each part of the tree, about.
+PART_ENTRIES = 500_000
 #: Kinds of entries: a word's count, log10 chance after a state, log10 weight of handing over.
 COUNT, CHANCE, FALL_BACK = range(3)
 U = np.uint64
+#: Bytes whose words are hashed at a time.
+PIECE = 1 << 20
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Turns white space and ends into spaces.
+TO_SPACE = bytes.maketrans(b"\t\n\v\f\r" + END, b" " * 6)
+#: A random number for each byte, none for white space, and the base of the polynomial that hashes a word with them.
+BYTE_KEYS = np.where(SPACES, U(0), np.array([xxh3_64_intdigest(bytes([b])) for b in range(256)], U))
+BASE = 0x9E3779B97F4A7C15
 
 
 def joined_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -58,16 +70,38 @@ def sequence_keys(own: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray,
     return levels
 
 
-def runs_of(texts: list[str | None]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """``sequence_keys`` of all words of the texts in a row, each text followed by ``END``, and each text's number of tokens."""
-    cut = [[*ascii_lower_words(t), END] for t in texts]
-    sizes = np.array([len(words) for words in cut], np.int64)
-    coded = pa.array([w for words in cut for w in words], pa.binary()).dictionary_encode()
-    words = coded.dictionary.to_pylist()
-    own = np.fromiter(map(xxh3_64_intdigest, words), U, len(words))[coded.indices.to_numpy()]
-    first = np.zeros(len(own), bool)
-    first[np.cumsum(sizes) - sizes] = True
-    return sequence_keys(own, first), sizes
+def cut_words(texts: list[str | None]) -> tuple[bytes, np.ndarray]:
+    """All texts in a row, with only A-Z put in lower case and ``END`` after each, and where each word starts; NULL has no words."""
+    raw = b"".join([b" ", *((t or "").encode().lower() + b" " + END + b" " for t in texts)])
+    space = SPACES[np.frombuffer(raw, np.uint8)]
+    return raw, np.flatnonzero(space[:-1] & ~space[1:]) + 1
+
+
+def word_keys(raw: bytes, starts: np.ndarray) -> np.ndarray:
+    """A hash of each word, by a polynomial over its bytes."""
+    data, edges = np.frombuffer(raw, np.uint8), np.append(starts, len(raw))
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(raw), PIECE)), len(starts)))
+    longest = np.diff(edges[cuts]).max(initial=0)
+    up, down = (np.cumprod(np.full(longest, base, U)) for base in (BASE, pow(BASE, -1, 1 << 64)))
+    own = np.empty(len(starts), U)
+    for a, b in pairwise(cuts.tolist()):
+        piece, at = data[edges[a] : edges[b]], starts[a:b] - starts[a]
+        own[a:b] = np.add.reduceat(BYTE_KEYS[piece] * up[: len(piece)], at) * down[at]
+    own = (own ^ own >> U(32)) * U(0xD6E8FEB86659FD93)
+    return own ^ own >> U(32)
+
+
+def runs_of(raw: bytes, starts: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """``sequence_keys`` of the words that ``cut_words`` found, and each text's number of tokens."""
+    ends = np.frombuffer(raw, np.uint8)[starts] == END[0]
+    sizes = np.diff(np.flatnonzero(ends), prepend=-1)
+    return sequence_keys(word_keys(raw, starts), np.roll(ends, 1)), sizes
+
+
+def sorted_set(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order."""
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=~keys[:1]) != 0]
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -106,6 +140,14 @@ def spelled(words: list[bytes], chances: np.ndarray) -> np.ndarray:
     return np.add.reduceat(chances[_byte_pairs(words)], starts)
 
 
+def _letter_pairs(raw: bytes) -> np.ndarray:
+    """``_byte_pairs`` of all words in texts that ``cut_words`` put in a row, without their ends."""
+    data = np.frombuffer(raw.translate(TO_SPACE), np.uint8)
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    # without the pairs of two spaces, all others are those of words one space apart
+    return pairs[pairs != 0x2020]
+
+
 def count_words(train: DataFrame) -> DataFrame:
     """(letters, key, n) of whole texts: words and ends by their key, and where ``letters`` is set, pairs of bytes in words."""
 
@@ -118,9 +160,9 @@ def count_words(train: DataFrame) -> DataFrame:
         def keys() -> Iterator[np.ndarray]:
             nonlocal pairs
             for batch in small_batches(batches, "text"):
-                texts = batch.column("text").to_pylist()
-                pairs += np.bincount(_byte_pairs([w for t in texts for w in ascii_lower_words(t)]), minlength=1 << 16)
-                yield runs_of(texts)[0][0][1][None]
+                raw, starts = cut_words(batch.column("text").to_pylist())
+                pairs += np.bincount(_letter_pairs(raw), minlength=1 << 16)
+                yield runs_of(raw, starts)[0][0][1][None]
 
         for held in _held(keys()):
             yield counted(False, *np.unique(held[0], return_counts=True))
@@ -158,7 +200,7 @@ def count_runs(train: DataFrame, length: int, shorter: DataFrame, known: Broadca
     frequent = shorter.where(F.col("n") >= tokens / groups).select("key").toArrow()["key"].to_numpy().view(U)
 
     def runs(texts: list[str | None]) -> np.ndarray:
-        levels, _ = runs_of(texts)
+        levels, _ = runs_of(*cut_words(texts))
         before = levels[length - 2][1]
         held = may_hold(known.value, before)
         at = np.flatnonzero(levels[length - 1][0] & held & np.roll(held, 1))
@@ -224,17 +266,17 @@ def retained_states(runs: DataFrame, shorter: DataFrame, divergence: float, leng
     return stored(known.select("key", "n", F.coalesce(p, "shorter").alias("p"), F.log10(p).alias("log_p")), f"chances-of-{length}"), states
 
 
-def most_used(tree: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a tree into its entries of highest ``n``, up to ``MOST_USED``, and all others."""
+def most_used(tree: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Split a tree into its entries of highest ``n``, up to ``MOST_USED``, and all others; also return how many others there are."""
     step = F.floor(F.log2("n") * 8)
     sizes = dict(tree.groupBy(step.alias("step")).count().collect())
     held, lowest = 0, max(sizes, default=0) + 1
     for at in sorted(sizes, reverse=True):
-        held += sizes[at]
-        if held > MOST_USED:
+        if held + sizes[at] > MOST_USED:
             break
+        held += sizes[at]
         lowest = at
-    return tree.where(step >= lowest), tree.where(step < lowest)
+    return tree.where(step >= lowest), tree.where(step < lowest), sum(sizes.values()) - held
 
 
 def by_kind(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -246,7 +288,7 @@ def by_kind(entries: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def look_up(wanted: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The value of each key in the table that has it, NaN where none has."""
+    """The value of each key in the last table that has it, NaN where none has."""
     found = np.full(len(wanted), np.nan)
     order = np.argsort(wanted)  # a search in order finds its neighbours in the cache
     wanted = wanted[order]
@@ -258,6 +300,25 @@ def look_up(wanted: np.ndarray, *tables: tuple[np.ndarray, np.ndarray]) -> np.nd
     return found
 
 
+def packed_rows(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, all first bytes before all second ones, since high bytes are mostly alike."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked_numbers(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
 def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: float = 20.0) -> DataFrame:
     """Score whole texts of ``df`` by a tree and word counts learned from all of ``train``.
 
@@ -284,34 +345,59 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
         runs = count_runs(train, length, shorter, send(key_filter(shorter)), tokens, least)
         shorter, states = retained_states(runs, shorter, divergence, length)
         tree = tree.union(shorter.where("log_p IS NOT NULL").select(*entry(CHANCE, "log_p"))).union(states.select(*entry(FALL_BACK, "fall_back")))
-    often, seldom = most_used(tree)
+    often, seldom, size = most_used(tree)
     held = send(by_kind(often.select("kind", "key", "value").toArrow()))
     others = send(key_filter(seldom.where(F.col("kind") != COUNT)))
+    contexts = send(key_filter(tree.where(F.col("kind") == FALL_BACK)))
+    # the first bits of a key name its part of the tree, so a sorted list of keys is in order of parts
+    shift = 64 - max(1, (size // PART_ENTRIES).bit_length())
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, batch in enumerate(small_batches(batches, "text")):
-            block = np.full(batch.num_rows, TaskContext.get().partitionId() << 32 | i, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(block), *batch.columns], names=["block", "doc_id", "text"])
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks, texts = batch.column("block").to_numpy(), batch.column("text")
-            for block in np.unique(blocks):
-                levels, _ = runs_of(texts.filter(pa.array(blocks == block)).to_pylist())
-                words = np.unique(levels[0][1])
-                words = words[np.isnan(look_up(words, held.value[COUNT]))]
-                runs = [keys[valid & may_hold(others.value, keys)] for valid, keys in levels]
-                keys = np.unique(np.concatenate([words, *runs]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys.view(np.int64))], names=["block", "key"])
-
-    def score(texts: pa.Table, entries: pa.Table) -> pa.Table:
-        levels, sizes = runs_of(texts["text"].to_pylist())
-        own = by_kind(entries)
-        found = lambda kind, keys: look_up(keys, held.value[kind], own[kind])
+            block = TaskContext.get().partitionId() << 32 | i
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "rows": pa.array([packed_rows(batch)], pa.binary())})
+
+    def rows_of(block: pa.Table) -> pa.Table:
+        return pa.ipc.open_stream(block["rows"][0].as_buffer()).read_all()
+
+    def wanted(levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Keys in order that the rarer entries may have: a run's chance needs a state before it."""
+        words = sorted_set(levels[0][1])
+        keys, after_state = [words[np.isnan(look_up(words, held.value[COUNT]))]], np.zeros(len(levels[0][1]), bool)
+        for valid, key in levels:
+            state = valid & may_hold(contexts.value, key)
+            at = np.flatnonzero(valid & (state | after_state))
+            keys.append(key[at[may_hold(others.value, key[at])]])
+            after_state = np.roll(state, 1)
+        return sorted_set(np.concatenate(keys))
+
+    def ask(block: pa.Table) -> pa.Table:
+        keys = wanted(runs_of(*cut_words(rows_of(block)["text"].to_pylist()))[0])
+        parts, first = np.unique(keys >> U(shift), return_index=True)
+        lists = [packed_numbers(np.diff(keys[a:b], prepend=U(0))) for a, b in pairwise([*first.tolist(), len(keys)])]
+        return pa.table({"part": parts.astype(np.int64), "block": np.full(len(parts), block["block"][0].as_py()), "keys": pa.array(lists, pa.binary())})
+
+    def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+        count, chance, fall_back = by_kind(entries)
+        values = []
+        for packed in asked["keys"]:
+            keys = np.cumsum(unpacked_numbers(packed.as_py(), U))
+            values.append([packed_numbers(look_up(keys, *tables)) for tables in ((count, chance), (fall_back,))])
+        columns = [pa.array([v[i] for v in values], pa.binary()) for i in range(2)]
+        return pa.table([asked["block"], asked["part"], *columns], names=["block", "part", "own", "fall_back"])
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = rows_of(block)
+        raw, starts = cut_words(texts["text"].to_pylist())
+        levels, sizes = runs_of(raw, starts)
+        keys, answers = wanted(levels), answers.sort_by("part")
+        own, fall_backs = ((keys, np.concatenate([np.empty(0), *(unpacked_numbers(x.as_py(), float) for x in answers[c])])) for c in ("own", "fall_back"))
+        found = lambda kind, keys: look_up(keys, fall_backs if kind == FALL_BACK else own, held.value[kind])
         n = np.nan_to_num(found(COUNT, levels[0][1]))
         log_p, to_root = np.zeros(len(n)), np.ones(len(n), bool)
         for depth in range(DEPTH, 0, -1):
             at = np.flatnonzero(levels[depth][0] & to_root)
+            at = at[may_hold(contexts.value, levels[depth - 1][1][at - 1])]
             fall_back = found(FALL_BACK, levels[depth - 1][1][at - 1])
             at, fall_back = at[~np.isnan(fall_back)], fall_back[~np.isnan(fall_back)]
             chance = found(CHANCE, levels[depth][1][at])
@@ -320,8 +406,7 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
         by_count = np.log10(np.where(n > 0, (n - discount) / max(tokens, 1), unknown))
         new = np.flatnonzero(n == 0)
         if len(new):
-            words = [w for t in texts["text"].to_pylist() for w in [*ascii_lower_words(t), END]]
-            by_count[new] += spelled([words[i] for i in new.tolist()], chances.value)
+            by_count[new] += spelled([raw[a:b].rstrip() for a, b in zip(starts[new].tolist(), np.append(starts, len(raw))[new + 1].tolist(), strict=True)], chances.value)
         log_p[to_root] += by_count[to_root]
         doc = np.repeat(np.arange(len(sizes)), sizes)
         total = lambda each: np.bincount(doc, each, len(sizes))
@@ -329,7 +414,10 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
         return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     rows = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = stored(rows.mapInArrow(in_blocks, "block long, doc_id long, text string"), "text-blocks", "zstd")
-    entries = blocks.mapInArrow(wanted, "block long, key long").join(seldom, "key").select("block", "kind", "key", "value")
+    # both uses of the blocks group them alike, so Spark shuffles them once
+    blocks = rows.mapInArrow(in_blocks, "block long, rows binary").groupBy("block")
+    asked = blocks.applyInArrow(ask, "part long, block long, keys binary")
+    parts = seldom.select(F.call_function("shiftrightunsigned", "key", F.lit(shift)).alias("part"), "kind", "key", "value")
+    answers = asked.groupBy("part").cogroup(parts.groupBy("part")).applyInArrow(answer, "block long, part long, own binary, fall_back binary")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, schema)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, schema)
