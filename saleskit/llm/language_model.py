@@ -186,6 +186,39 @@ def _held(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(held, axis=1)
 
 
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers, all first bytes before all second ones, since high bytes are mostly alike."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked_numbers(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
+
+
+def packed_sorted(numbers: np.ndarray) -> bytes:
+    """Compressed unsigned numbers, each as its distance from the one before it."""
+    return packed_numbers(np.diff(numbers, prepend=U(0)))
+
+
+def unpacked_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpacked_numbers(packed, U))
+
+
+def packed_repeats(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers of which many are equal: each different one once, and where it stands."""
+    different, places = np.unique(numbers, return_inverse=True)
+    table = packed_sorted(different.view(U))
+    return len(table).to_bytes(8, "little") + table + packed_numbers(places.astype(np.int64))
+
+
+def unpacked_repeats(packed: bytes, kind: type) -> np.ndarray:
+    end = 8 + int.from_bytes(packed[:8], "little")
+    return unpacked_sorted(packed[8:end]).view(kind)[unpacked_numbers(packed[end:], np.int64)]
+
+
 def count_runs(train: DataFrame, length: int, shorter: DataFrame, known: Broadcast, tokens: int, least: int) -> DataFrame:
     """(key, context, suffix, n) of the runs of ``length`` words that occur ``least`` times in whole texts.
 
@@ -213,22 +246,24 @@ def count_runs(train: DataFrame, length: int, shorter: DataFrame, known: Broadca
             by = np.where(np.isin(context, frequent), suffix, context)
             group = ((by * U(0x9E3779B97F4A7C15) >> U(32)) % U(groups)).astype(np.int64)
             order = np.lexsort((context, group))
-            context, suffix, n, group = context[order], suffix[order], n[order].astype(np.int32), group[order]
+            context, suffix, n, group = context[order], suffix[order], n[order], group[order]
             cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
             for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
                 own = context[start:stop]
                 first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                sizes = np.diff(np.append(first, len(own))).astype(np.int32)
-                arrays = [pa.array([x.tobytes()], pa.binary()) for x in (own[first], sizes, suffix[start:stop], n[start:stop])]
+                sizes = np.diff(np.append(first, len(own)))
+                packed = packed_sorted(own[first]), packed_numbers(sizes), packed_repeats(suffix[start:stop]), packed_numbers(n[start:stop])
+                arrays = [pa.array([x], pa.binary()) for x in packed]
                 yield pa.RecordBatch.from_arrays([pa.array(group[start : start + 1]), *arrays], names=["group", "contexts", "sizes", "suffixes", "counts"])
 
     def merge(packed: pa.Table) -> pa.Table:
-        whole = lambda name, kind: np.frombuffer(b"".join(packed[name].to_pylist()), kind)
-        context, suffix = np.repeat(whole("contexts", U), whole("sizes", np.int32)), whole("suffixes", U)
+        whole = lambda name, unpacked, *kind: np.concatenate([unpacked(x, *kind) for x in packed[name].to_pylist()])
+        context = np.repeat(whole("contexts", unpacked_sorted), whole("sizes", unpacked_numbers, np.int64))
+        suffix = whole("suffixes", unpacked_repeats, U)
         keys = joined_key(context, suffix)
         order = np.argsort(keys)
         first = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]]))
-        n = np.add.reduceat(whole("counts", np.int32)[order].astype(np.int64), first)
+        n = np.add.reduceat(whole("counts", unpacked_numbers, np.int64)[order], first)
         at = order[first[n >= least]]
         columns = [keys[at].view(np.int64), context[at].view(np.int64), suffix[at].view(np.int64), n[n >= least]]
         return pa.table(columns, names=["key", "context", "suffix", "n"])
@@ -307,18 +342,6 @@ def packed_rows(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def packed_numbers(numbers: np.ndarray) -> bytes:
-    """Compressed 64-bit numbers, all first bytes before all second ones, since high bytes are mostly alike."""
-    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def unpacked_numbers(packed: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(packed[:8], "little")
-    planes = np.frombuffer(pa.decompress(packed[8:], size * 8, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, -1).T).view(kind).ravel()
-
-
 def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: float = 20.0) -> DataFrame:
     """Score whole texts of ``df`` by a tree and word counts learned from all of ``train``.
 
@@ -374,15 +397,15 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
     def ask(block: pa.Table) -> pa.Table:
         keys = wanted(runs_of(*cut_words(rows_of(block)["text"].to_pylist()))[0])
         parts, first = np.unique(keys >> U(shift), return_index=True)
-        lists = [packed_numbers(np.diff(keys[a:b], prepend=U(0))) for a, b in pairwise([*first.tolist(), len(keys)])]
+        lists = [packed_sorted(keys[a:b]) for a, b in pairwise([*first.tolist(), len(keys)])]
         return pa.table({"part": parts.astype(np.int64), "block": np.full(len(parts), block["block"][0].as_py()), "keys": pa.array(lists, pa.binary())})
 
     def answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
         count, chance, fall_back = by_kind(entries)
         values = []
         for packed in asked["keys"]:
-            keys = np.cumsum(unpacked_numbers(packed.as_py(), U))
-            values.append([packed_numbers(look_up(keys, *tables)) for tables in ((count, chance), (fall_back,))])
+            keys = unpacked_sorted(packed.as_py())
+            values.append([packed_repeats(look_up(keys, *tables)) for tables in ((count, chance), (fall_back,))])
         columns = [pa.array([v[i] for v in values], pa.binary()) for i in range(2)]
         return pa.table([asked["block"], asked["part"], *columns], names=["block", "part", "own", "fall_back"])
 
@@ -391,7 +414,7 @@ def score_texts(df: DataFrame, train: DataFrame, least: int = 4, divergence: flo
         raw, starts = cut_words(texts["text"].to_pylist())
         levels, sizes = runs_of(raw, starts)
         keys, answers = wanted(levels), answers.sort_by("part")
-        own, fall_backs = ((keys, np.concatenate([np.empty(0), *(unpacked_numbers(x.as_py(), float) for x in answers[c])])) for c in ("own", "fall_back"))
+        own, fall_backs = ((keys, np.concatenate([np.empty(0), *(unpacked_repeats(x.as_py(), float) for x in answers[c])])) for c in ("own", "fall_back"))
         found = lambda kind, keys: look_up(keys, fall_backs if kind == FALL_BACK else own, held.value[kind])
         n = np.nan_to_num(found(COUNT, levels[0][1]))
         log_p, to_root = np.zeros(len(n)), np.ones(len(n), bool)

@@ -109,6 +109,27 @@ def test_the_spelling_of_a_word_is_a_chance():
     assert language_model.spelled([b"ab", b"", b"c"], chances) == pytest.approx([-3 * math.log10(256), -math.log10(256), -2 * math.log10(256)])
 
 
+def test_packed_numbers_come_back_whole_and_small():
+    np = language_model.np
+    rng = np.random.default_rng(3)
+    keys = np.sort(rng.integers(0, 2**64, 50_000, np.uint64))
+    packed = language_model.packed_sorted(keys)
+    assert (language_model.unpacked_sorted(packed) == keys).all() and len(packed) < 0.85 * keys.nbytes
+    values = rng.choice([*np.log10(rng.random(200)), np.nan, 0.0], 50_000)
+    packed = language_model.packed_repeats(values)
+    assert np.array_equal(language_model.unpacked_repeats(packed, float), values, equal_nan=True) and len(packed) < 0.2 * values.nbytes
+
+
+def test_words_are_cut_and_hashed_alike_wherever_they_stand(monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE", 7)
+    texts = ["  A  b\n\nlonger-than-a-piece\t", None, "", "é É a b", "\n"]
+    raw, starts = language_model.cut_words(texts)
+    [(_, keys), *_], sizes = language_model.runs_of(raw, starts)
+    words = [w for t in texts for w in [*(t or "").encode().lower().split(), language_model.END]]
+    assert sizes.tolist() == [4, 1, 1, 5, 1]
+    assert len({*zip(words, keys.tolist(), strict=True)}) == len({*words}) == len({*keys.tolist()})
+
+
 def test_scores_without_training_rows(spark):
     rows = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(rows, rows.where("false")).collect()}
