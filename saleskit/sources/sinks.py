layout_by_customer_and_date: work out each row's place on the curve once

Symptom: storing 1.3 million cleaned rows by customer and date took 26 s and 1426 CPU seconds per GB of input, most of it in the sort before the write.
Evidence: the sort key was an expression of several hundred comparisons, which the sort worked out again for every two rows that it compared; that stage took 75 of the CPU seconds.
Fix: the place on the curve is a column, so the range partitioning and the sort compare stored numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1682 -> 892 s, shuffle 3.32 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.44 GB, longest task 57 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7152 -> 2698 s, shuffle 19.74 -> 19.90 GB, spill 0.00 -> 0.00 GB, read 20.34 -> 20.35 GB, longest task 95 -> 36 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1243 -> 1164 s, shuffle 3.29 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.40 GB, longest task 39 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -18,6 +18,7 @@ from saleskit.schema import CLEANED_SCHEMA
 MONTH = "purchase_month"
 #: Ranges that customers and dates are each cut into; a power of two.
 GRID = 32
+CELL = "_cell"
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -111,14 +112,24 @@ def write_grid(
     """
     rows = conform(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        axes = [F.col(number), F.unix_date(date)]
-        shares = [i / GRID for i in range(1, GRID)]
-        cuts = rows.agg(*[F.percentile_approx(a, shares).alias(f"cuts_{i}") for i, a in enumerate(axes)]).first()
-        ranges = [sum((F.coalesce(a > b, F.lit(False)).cast("int") for b in sorted({*(found or [])})), F.lit(0)) for a, found in zip(axes, cuts, strict=True)]
-        bits = range(GRID.bit_length() - 1)
-        curve = sum((F.shiftleft(F.shiftright(r, i).bitwiseAND(F.lit(1)), 2 * i + k) for i in bits for k, r in enumerate(ranges)), F.lit(0))
-        order = [curve, F.col(number), F.col(date), F.col(tiebreak)]
-        laid_out = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
-        laid_out.sortWithinPartitions(*order).write.parquet(path)
+        in_grid_order(rows, number, date, tiebreak, files).drop(CELL).write.parquet(path)
     finally:
         rows.unpersist()
+
+
+def in_grid_order(rows: DataFrame, number: str, date: str, tiebreak: str, files: int | None = None) -> DataFrame:
+    """``rows`` in the order of ``write_grid``, with their cell's place on the curve.
+
+    The place is a column of its own, as a sort works out a key that is an
+    expression again for every two rows that it compares.
+    """
+    axes = [F.col(number), F.unix_date(date)]
+    shares = [i / GRID for i in range(1, GRID)]
+    cuts = rows.agg(*[F.percentile_approx(a, shares).alias(f"cuts_{i}") for i, a in enumerate(axes)]).first()
+    ranges = [sum((F.coalesce(a > b, F.lit(False)).cast("int") for b in sorted({*(found or [])})), F.lit(0)) for a, found in zip(axes, cuts, strict=True)]
+    bits = range(GRID.bit_length() - 1)
+    curve = sum((F.shiftleft(F.shiftright(r, i).bitwiseAND(F.lit(1)), 2 * i + k) for i in bits for k, r in enumerate(ranges)), F.lit(0))
+    order = [CELL, number, date, tiebreak]
+    placed = rows.withColumn(CELL, curve)
+    laid_out = placed.repartitionByRange(files, *order) if files else placed.repartitionByRange(*order)
+    return laid_out.sortWithinPartitions(*order)

@@ -3,8 +3,12 @@
 import datetime
 import os
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from saleskit.plans import jobs
+from saleskit.schema import CLEANED_COLUMNS
 from saleskit.sources import sinks
 
 from plan_text import plan_text
@@ -45,3 +49,25 @@ def test_customer_layout_pushes_the_lookup_into_the_scan(spark, data_dir, scratc
     read = sinks.read_one(spark, scratch, 100)
     assert "EqualTo(customer_id,100)" in plan_text(read)
     assert read.count() == cleaned.where("customer_id = 100").count()
+
+
+def test_grid_layout_sorts_by_stored_columns(spark, data_dir):
+    cleaned = jobs.cleaning(spark, os.path.join(data_dir, "sf0.001")).cleaned
+    laid_out = sinks.in_grid_order(cleaned, "customer_id", "purchase_date", "transaction_id", files=4)
+    by_range = re.findall(r"rangepartitioning\((.*?), 4\)", plan_text(laid_out))
+    sorts = re.findall(r"^Arguments: \[(.*?)\], false, 0$", plan_text(laid_out), re.M)
+    keys = ["_cell", "customer_id", "purchase_date", "transaction_id"]
+    assert [re.sub(r"#\d+| ASC NULLS FIRST", "", found).split(", ") for found in (*by_range, sorts[-1])] == [keys, keys]
+
+
+def test_grid_layout_keeps_rows_without_values_and_repeated_ones(spark, scratch):
+    days = [datetime.date(2024, 1, 1), None, datetime.date(2024, 2, 1)]
+    rows = [(i % 4 or None, [None, 100, 7][i % 3], days[i // 3 % 3]) for i in range(36)]
+    columns = ("transaction_id", "customer_id", "purchase_date")
+    given = spark.createDataFrame(rows, "transaction_id int, customer_id int, purchase_date date")
+    for at, df in enumerate((given, given.where("false"))):
+        sinks.write_grid(df.select("*", *[F.lit(None).alias(c) for c in CLEANED_COLUMNS if c not in columns]), f"{scratch}/{at}")
+    stored = spark.read.parquet(f"{scratch}/0")
+    assert tuple(stored.columns) == tuple(CLEANED_COLUMNS)
+    assert Counter(map(tuple, stored.select(*columns).collect())) == Counter(rows)
+    assert spark.read.parquet(f"{scratch}/1").count() == 0
